@@ -90,15 +90,28 @@ def _two_places(x: Column) -> Column:
 
 
 def _plain_number(c: Column) -> Column:
-    """The parsed value of text that is a plain number below 2^53, else null."""
     x = coerce_number(c)
     return F.when(F.abs(x) < F.lit(EXACT_LIMIT), x)
 
 
-def excel_serial_date(c) -> Column:
-    """Day serial (from 1899-12-30, fraction dropped) to ``yyyy-MM-dd``; other text unchanged."""
+def serial_value(c) -> Column:
+    """The day serial of text made only of digits and one optional point, else null."""
     c = _c(c)
-    x = F.when(c.rlike(SERIAL), c.try_cast("double"))
+    return F.when(c.rlike(SERIAL), c.try_cast("double"))
+
+
+def plain_number(c) -> Column:
+    """The parsed value of text that is a plain number below 2^53, else null."""
+    return _plain_number(_c(c))
+
+
+def excel_serial_date(c, x=None) -> Column:
+    """Day serial (from 1899-12-30, fraction dropped) to ``yyyy-MM-dd``; other text unchanged.
+
+    ``x`` may carry the already parsed :func:`serial_value` of ``c``.
+    """
+    c = _c(c)
+    x = serial_value(c) if x is None else x
     days = F.floor(x).cast("int")
     as_date = F.date_format(F.date_add(F.lit("1899-12-30").cast("date"), days), "yyyy-MM-dd")
     return (F.when(c.isNull() | (c == ""), F.lit(""))
@@ -106,28 +119,31 @@ def excel_serial_date(c) -> Column:
             .otherwise(c))
 
 
-def normalize_number(c) -> Column:
-    """Whole numbers as integers, others with two decimals; non-numbers unchanged."""
+def normalize_number(c, x=None) -> Column:
+    """Whole numbers as integers, others with two decimals; non-numbers unchanged.
+
+    ``x`` may carry the already parsed :func:`plain_number` of ``c``.
+    """
     c = _c(c)
-    x = _plain_number(c)
+    x = _plain_number(c) if x is None else x
     return (F.when(c.isNull() | (c == ""), F.lit(""))
             .when(x.isNull(), c)
             .when(_is_whole(x), x.cast("long").cast("string"))
             .otherwise(_two_places(x)))
 
 
-def normalize_currency(c) -> Column:
+def normalize_currency(c, x=None) -> Column:
     """Two decimals, ties to even on the binary value; non-numbers unchanged."""
     c = _c(c)
-    x = _plain_number(c)
+    x = _plain_number(c) if x is None else x
     return (F.when(c.isNull() | (c == ""), F.lit(""))
             .when(x.isNull(), c)
             .otherwise(_two_places(x)))
 
 
-def normalize_percent(c) -> Column:
+def normalize_percent(c, x=None) -> Column:
     """Two decimals without scaling; ``25%`` and other text unchanged."""
-    return normalize_currency(c)
+    return normalize_currency(c, x)
 
 
 def flag_lenient(c) -> Column:
@@ -263,6 +279,22 @@ def formatter(cls: str, email_rule: str = "lower"):
     return FORMATTERS.get(cls, clean_text)
 
 
+def format_by_class(cls: Column, v: Column, num: Column, serial: Column, email_rule: str = "lower") -> Column:
+    """The class formatter chosen per cell by a class column.
+
+    ``num`` and ``serial`` carry the parsed :func:`plain_number` and
+    :func:`serial_value` of ``v`` so neither regular expression runs twice.
+    """
+    email = trim_email(v) if email_rule == "trim" else normalize_email(v)
+    return (F.when(cls == "date", excel_serial_date(v, serial))
+            .when(cls == "number", normalize_number(v, num))
+            .when(cls.isin("currency", "percent"), normalize_currency(v, num))
+            .when(cls == "flag", flag_lenient(v))
+            .when(cls == "phone", normalize_phone(v))
+            .when(cls == "email", email)
+            .otherwise(clean_text(v)))
+
+
 def passes_through(cls: str, c) -> Column:
     """True when the class formatter returns the non-missing text unparsed."""
     c = _c(c)
