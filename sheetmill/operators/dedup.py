@@ -131,22 +131,22 @@ def cross_file_dedup_of(kept: DataFrame, target: DataFrame) -> DataFrame:
     """One row per feed and item key across all files: the row of the latest file.
 
     Files are ordered by name, which carries the drop date; within a file the
-    kept row is already unique.  Rows without a key stay as they are.  Each row
-    says whether the key is already in the feed's target.
+    kept row is already unique.  Rows without a key ('' after cleansing) stay
+    one per file.  One partial aggregation does both.  Each row says whether
+    its key is already in the feed's target.
     """
-    keyed = kept.filter(F.col("mdm_sort") != "")
-    best = (keyed.groupBy("feed", "mdm_sort")
+    scope = F.when(F.col("mdm_sort") == "", F.col("source_file"))
+    best = (kept.withColumn("_scope", scope)
+            .groupBy("feed", "mdm_sort", "_scope")
             .agg(F.max(F.struct("source_file", F.negative("row_no").alias("neg_row"), "fields")).alias("b"),
                  F.count("*").alias("n_files"))
             .select("feed", F.col("b.source_file").alias("source_file"),
                     F.negative(F.col("b.neg_row")).alias("row_no"), "mdm_sort", F.col("b.fields").alias("fields"),
                     "n_files"))
-    unkeyed = kept.filter(F.col("mdm_sort") == "").select(
-        "feed", "source_file", "row_no", "mdm_sort", "fields", F.lit(1).cast("long").alias("n_files"))
     in_target = (target.filter(F.col("mdm_sort").isNotNull())
                  .select("feed", F.col("mdm_sort").alias("key_value")).distinct()
                  .withColumn("in_target", F.lit(True)))
-    out = best.unionByName(unkeyed).withColumn("key_value", F.col("mdm_sort").try_cast("double"))
+    out = best.withColumn("key_value", F.col("mdm_sort").try_cast("double"))
     return (out.join(in_target, ["feed", "key_value"], "left")
             .select("feed", "source_file", "row_no", "mdm_sort", "fields", "n_files",
                     F.coalesce("in_target", F.lit(False)).alias("in_target")))

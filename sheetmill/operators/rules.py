@@ -8,6 +8,8 @@ per cell, and nothing here touches rows in Python.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,38 +33,44 @@ def _early(col: LayoutColumn) -> str | None:
 
 
 def _lits(values) -> Column:
-    return F.array(*[F.lit(v).cast("string") for v in values])
+    """A constant array<string> as one literal (nulls allowed)."""
+    return F.lit([v for v in values]).cast("array<string>") if any(v is not None for v in values) else \
+        F.array_repeat(F.lit(None).cast("string"), len(values))
 
 
-def printed_frame(rows: DataFrame, spec: FeedSpec, keep=("source_file", "row_no"),
-                  cells: str = "cells", kinds: str = "kinds", columns=None) -> DataFrame:
-    """``keep`` plus ``_p``: each chosen cell as its class formatter sees it.
+def pick(arr: str, positions) -> Column:
+    """The elements of array column ``arr`` at ``positions`` (ascending), as one small expression."""
+    positions = list(positions)
+    head = F.slice(F.col(arr), 1, positions[-1] + 1)
+    if positions == list(range(len(positions))):
+        return head
+    return F.filter(head, lambda x, i: F.array_contains(F.lit(positions), i))
 
-    Missing cells become ''; the key and typed101's early columns are parsed
-    and printed back as text ('' when they do not parse).  Stages are narrow
-    projections over arrays, driven by a per-position array of early
-    coercions, so each parse runs once per cell and the plan has the same
-    small size for an 8-column and a 105-column layout.
-    """
-    cols = spec.loaded if columns is None else columns
+
+def _session_key() -> str:
+    from pyspark import SparkContext
+    sc = SparkContext._active_spark_context
+    return sc.applicationId if sc is not None else ""
+
+
+@lru_cache(maxsize=64)
+def _printed_stages(spec: FeedSpec, keep: tuple, cells: str, kinds: str, cols: tuple, session: str):
     names = list(keep)
     early = _lits([_early(c) for c in cols])
     has_early = any(_early(c) for c in cols)
     has_flag = any(_early(c) == "flag" for c in cols)
     has_ts = any(_early(c) == "timestamp" for c in cols)
-    picked = F.array(*[F.get(F.col(cells), c.position) for c in cols])
-    stage = [F.transform(picked, lambda v: C.null_missing(v)).alias("_m")]
+    positions = [c.position for c in cols]
+    first = [F.transform(pick(cells, positions), lambda v: C.null_missing(v)).alias("_m")]
     if has_flag:
-        stage.append(F.array(*[F.get(F.col(kinds), c.position) for c in cols]).alias("_k"))
-    df = rows.select(*names, *stage)
+        first.append(pick(kinds, positions).alias("_k"))
     if not has_early:
-        return df.select(*names, F.transform("_m", lambda v: F.coalesce(v, F.lit(""))).alias("_p"))
+        return [names + first, names + [F.transform("_m", lambda v: F.coalesce(v, F.lit(""))).alias("_p")]]
 
     parsed = [F.transform("_m", lambda v, i: F.when(F.get(early, i) == "number", C.coerce_number(v))).alias("_n")]
     if has_ts:
         parsed.append(F.transform("_m", lambda v, i: F.when(F.get(early, i) == "timestamp",
                                                                C.coerce_timestamp(v))).alias("_t"))
-    df = df.select(*names, "_m", *(["_k"] if has_flag else []), *parsed)
 
     def printed(v, i):
         e = F.get(early, i)
@@ -73,7 +81,42 @@ def printed_frame(rows: DataFrame, spec: FeedSpec, keep=("source_file", "row_no"
             out = out.when(e == "flag", C.flag_strict(v, F.get(F.col("_k"), i)))
         return F.coalesce(out.when(e.isNull(), v), F.lit(""))
 
-    return df.select(*names, F.transform("_m", printed).alias("_p"))
+    return [names + first,
+            names + ["_m"] + (["_k"] if has_flag else []) + parsed,
+            names + [F.transform("_m", printed).alias("_p")]]
+
+
+@lru_cache(maxsize=64)
+def _format_stages(spec: FeedSpec, keep: tuple, cols: tuple, session: str):
+    names = list(keep)
+    classes = _lits([spec.key_class if (c.position == 0 and spec.key_class) else c.cls for c in cols])
+    parse = [F.transform("_p", lambda v, i: F.when(F.get(classes, i).isin("number", "currency", "percent"),
+                                                   C.plain_number(v))).alias("_x"),
+             F.transform("_p", lambda v, i: F.when(F.get(classes, i) == "date", C.serial_value(v))).alias("_d")]
+    fields = F.transform("_p", lambda v, i: C.format_by_class(F.get(classes, i), v, F.get(F.col("_x"), i),
+                                                             F.get(F.col("_d"), i), spec.email_rule))
+    return [names + ["_p"] + parse, names + [fields.alias("fields")]]
+
+
+def _run(df: DataFrame, stages) -> DataFrame:
+    for cols in stages:
+        df = df.select(*cols)
+    return df
+
+
+def printed_frame(rows: DataFrame, spec: FeedSpec, keep=("source_file", "row_no"),
+                  cells: str = "cells", kinds: str = "kinds", columns=None) -> DataFrame:
+    """``keep`` plus ``_p``: each chosen cell as its class formatter sees it.
+
+    Missing cells become ''; the key and typed101's early columns are parsed
+    and printed back as text ('' when they do not parse).  Stages are narrow
+    projections over arrays, driven by a per-position array of early
+    coercions, so each parse runs once per cell and the plan has the same
+    small size for an 8-column and a 105-column layout.  The stage
+    expressions are built once per feed and session.
+    """
+    cols = tuple(spec.loaded if columns is None else columns)
+    return _run(rows, _printed_stages(spec, tuple(keep), cells, kinds, cols, _session_key()))
 
 
 def cleansed_frame(rows: DataFrame, spec: FeedSpec, keep=("source_file", "row_no"),
@@ -83,17 +126,9 @@ def cleansed_frame(rows: DataFrame, spec: FeedSpec, keep=("source_file", "row_no
     After :func:`printed_frame`, numbers and day serials are parsed once per
     cell into side arrays, and one class-driven formatter produces the field.
     """
-    cols = spec.loaded if columns is None else columns
-    names = list(keep)
-    classes = _lits([spec.key_class if (c.position == 0 and spec.key_class) else c.cls for c in cols])
+    cols = tuple(spec.loaded if columns is None else columns)
     df = printed_frame(rows, spec, keep, cells, kinds, cols)
-    df = df.select(*names, "_p",
-                   F.transform("_p", lambda v, i: F.when(F.get(classes, i).isin("number", "currency", "percent"),
-                                                         C.plain_number(v))).alias("_x"),
-                   F.transform("_p", lambda v, i: F.when(F.get(classes, i) == "date", C.serial_value(v))).alias("_d"))
-    fields = F.transform("_p", lambda v, i: C.format_by_class(F.get(classes, i), v, F.get(F.col("_x"), i),
-                                                             F.get(F.col("_d"), i), spec.email_rule))
-    return df.select(*names, fields.alias("fields"))
+    return _run(df, _format_stages(spec, tuple(keep), cols, _session_key()))
 
 
 def coerced_frame(rows: DataFrame, spec: FeedSpec, keep=("source_file", "row_no")) -> DataFrame:

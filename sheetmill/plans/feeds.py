@@ -40,6 +40,11 @@ def kept_rows(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
     return load_ready_rows(shape.loadable_rows(sheet_rows, spec), spec)
 
 
+def loading_files(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
+    """(source_file) of the feed's files that load now: a cheap scan, no cleansing."""
+    return shape.loadable_rows(sheet_rows, spec).select("source_file").distinct()
+
+
 def kept_rows_all(spark, tables_dir: str) -> DataFrame:
     """Kept rows of all fixed-layout feeds, with a ``feed`` column."""
     specs = specs_of(spark, tables_dir)

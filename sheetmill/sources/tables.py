@@ -15,10 +15,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def specs_of(spark: SparkSession, tables_dir: str, feeds=None):
-    """Feed specs with the layouts of the folder's ``feed_layouts`` table."""
-    layouts = read_table(spark, tables_dir, "feed_layouts")
-    return load_specs(layouts) if feeds is None else load_specs(layouts, feeds)
+_SPECS: dict = {}
+
+
+def specs_of(spark: SparkSession, tables_dir: str):
+    """Feed specs with the layouts of the folder's ``feed_layouts`` table.
+
+    Layouts are a fixed, tiny table; they are read once per session and folder.
+    """
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _SPECS:
+        _SPECS[key] = load_specs(read_table(spark, tables_dir, "feed_layouts"))
+    return _SPECS[key]
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
