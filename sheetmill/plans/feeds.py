@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators import dedup, rules, shape
+from ..functions import cells as C
+from ..operators import dedup, payloads, rules, shape
 from ..spec import FIXED_FEEDS, FeedSpec
 from ..sources.tables import read_table, specs_of
 
@@ -36,6 +37,16 @@ def load_ready_rows(rows: DataFrame, spec: FeedSpec) -> DataFrame:
     return df.select("source_file", "row_no", F.get(F.col("fields"), 0).alias("mdm_sort"), "fields")
 
 
+def load_ready_table(rows: DataFrame, spec: FeedSpec, names) -> DataFrame:
+    """Load-ready rows of any sheet and layout, one named column per loaded column.
+
+    ``rows`` are sheet rows ``(source_file, row_no, cells, kinds)`` including
+    their title and header rows; ``names`` name the loaded columns in order.
+    """
+    kept = load_ready_rows(shape.data_rows(rows, spec), spec)
+    return kept.select("source_file", "row_no", *[F.get(F.col("fields"), i).alias(n) for i, n in enumerate(names)])
+
+
 def kept_rows(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
     return load_ready_rows(shape.loadable_rows(sheet_rows, spec), spec)
 
@@ -70,3 +81,24 @@ def feed_wide88(spark, tables_dir: str) -> DataFrame:
 def feed_typed101(spark, tables_dir: str) -> DataFrame:
     """typed101 sheets after early coercion, cleansed, first row per formatted key in each file."""
     return _feed(spark, tables_dir, "typed101")
+
+
+def raw_batches(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
+    """raw88 rows as 1,000-row JSON batches keyed by each sheet's own header.
+
+    Values are not cleansed: null, missing tokens and ``nan`` become JSON null.
+    Header labels (one row per file) are joined to the rows by file.
+    """
+    heads = shape.header_labels(sheet_rows, spec, binary_names_only=True)
+    rows = shape.raw_data_cells(sheet_rows, spec, binary_names_only=True)
+    rows = rows.join(heads, "source_file")
+    n = F.least(F.size("labels"), F.size("cells"))
+    values = F.transform(F.slice("cells", 1, n), lambda v: C.null_missing(v))
+    obj = F.to_json(F.map_from_arrays(F.slice("labels", 1, n), values))
+    return payloads.json_batches(rows, obj)
+
+
+def feed_raw88(spark, tables_dir: str) -> DataFrame:
+    """raw88 sheets as 1,000-row JSON batches keyed by their own header, in sheet order."""
+    spec = specs_of(spark, tables_dir)["raw88"]
+    return raw_batches(read_table(spark, tables_dir, "sheet_rows"), spec)
