@@ -18,10 +18,11 @@ from ..spec import MISSING_TOKENS
 NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 # A spreadsheet day serial: digits with at most one point, nothing else.
 SERIAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
-# Leading or trailing Unicode whitespace, plus the separators 0x1C-0x1F.
-STRIP = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+\z"
+# Characters a Unicode-aware strip removes: every code point that is whitespace
+# by Python's str.isspace (tabs, line breaks, no-break spaces, 0x1C-0x1F, ...).
+WHITESPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 # Control characters removed from text: below 32, except tab, LF and CR.
-CONTROL = r"[\x{00}-\x{08}\x{0B}\x{0C}\x{0E}-\x{1F}]"
+CONTROL = "".join(chr(c) for c in range(32) if c not in (9, 10, 13))
 
 # Largest magnitude a double holds exactly as an integer (2^53).
 EXACT_LIMIT = 9007199254740992.0
@@ -169,7 +170,7 @@ def normalize_phone(c) -> Column:
 
 def strip(c) -> Column:
     """Remove leading and trailing Unicode whitespace (and 0x1C-0x1F)."""
-    return F.regexp_replace(_c(c), STRIP, "")
+    return F.btrim(_c(c), F.lit(WHITESPACE))
 
 
 def normalize_email(c) -> Column:
@@ -194,7 +195,7 @@ def xml_escape(c) -> Column:
 def clean_text(c) -> Column:
     """XML-escape, drop control characters, then trim (not idempotent)."""
     c = _c(c)
-    cleaned = strip(F.regexp_replace(xml_escape(c), CONTROL, ""))
+    cleaned = strip(F.translate(xml_escape(c), CONTROL, ""))
     return F.when(c.isNull(), F.lit("")).otherwise(cleaned)
 
 

@@ -55,47 +55,59 @@ def _session_key() -> str:
 
 @lru_cache(maxsize=64)
 def _printed_stages(spec: FeedSpec, keep: tuple, cells: str, kinds: str, cols: tuple, session: str):
+    """Stages: null missing cells; parse early columns; print them back.
+
+    Lambdas only read the element they are given (side arrays are zipped
+    first), so a stage costs the same however Catalyst fuses projections.
+    """
     names = list(keep)
-    early = _lits([_early(c) for c in cols])
     has_early = any(_early(c) for c in cols)
     has_flag = any(_early(c) == "flag" for c in cols)
     has_ts = any(_early(c) == "timestamp" for c in cols)
     positions = [c.position for c in cols]
     first = [F.transform(pick(cells, positions), lambda v: C.null_missing(v)).alias("_m")]
-    if has_flag:
-        first.append(pick(kinds, positions).alias("_k"))
     if not has_early:
         return [names + first, names + [F.transform("_m", lambda v: F.coalesce(v, F.lit(""))).alias("_p")]]
-
-    parsed = [F.transform("_m", lambda v, i: F.when(F.get(early, i) == "number", C.coerce_number(v))).alias("_n")]
-    if has_ts:
-        parsed.append(F.transform("_m", lambda v, i: F.when(F.get(early, i) == "timestamp",
-                                                               C.coerce_timestamp(v))).alias("_t"))
-
-    def printed(v, i):
-        e = F.get(early, i)
-        out = F.when(e == "number", C.number_text(F.get(F.col("_n"), i)))
+    first.append(_lits([_early(c) for c in cols]).alias("_e"))
+    first.append(pick(kinds, positions).alias("_k") if has_flag else
+                 F.array_repeat(F.lit(None).cast("string"), len(cols)).alias("_k"))
+
+    def parse(s):
+        out = F.struct(s["_m"].alias("m"), s["_e"].alias("e"), s["_k"].alias("k"),
+                       F.when(s["_e"] == "number", C.coerce_number(s["_m"])).alias("n"),
+                       (F.when(s["_e"] == "timestamp", C.coerce_timestamp(s["_m"])) if has_ts
+                        else F.lit(None).cast("timestamp_ntz")).alias("t"))
+        return out
+
+    def printed(s):
+        e = s["e"]
+        out = F.when(e == "number", C.number_text(s["n"]))
         if has_ts:
-            out = out.when(e == "timestamp", C.timestamp_text(F.get(F.col("_t"), i)))
+            out = out.when(e == "timestamp", C.timestamp_text(s["t"]))
         if has_flag:
-            out = out.when(e == "flag", C.flag_strict(v, F.get(F.col("_k"), i)))
-        return F.coalesce(out.when(e.isNull(), v), F.lit(""))
+            out = out.when(e == "flag", C.flag_strict(s["m"], s["k"]))
+        return F.coalesce(out.when(e.isNull(), s["m"]), F.lit(""))
 
     return [names + first,
-            names + ["_m"] + (["_k"] if has_flag else []) + parsed,
-            names + [F.transform("_m", printed).alias("_p")]]
+            names + [F.transform(F.arrays_zip("_m", "_e", "_k"), parse).alias("_s")],
+            names + [F.transform("_s", printed).alias("_p")]]
 
 
 @lru_cache(maxsize=64)
 def _format_stages(spec: FeedSpec, keep: tuple, cols: tuple, session: str):
     names = list(keep)
     classes = _lits([spec.key_class if (c.position == 0 and spec.key_class) else c.cls for c in cols])
-    parse = [F.transform("_p", lambda v, i: F.when(F.get(classes, i).isin("number", "currency", "percent"),
-                                                   C.plain_number(v))).alias("_x"),
-             F.transform("_p", lambda v, i: F.when(F.get(classes, i) == "date", C.serial_value(v))).alias("_d")]
-    fields = F.transform("_p", lambda v, i: C.format_by_class(F.get(classes, i), v, F.get(F.col("_x"), i),
-                                                             F.get(F.col("_d"), i), spec.email_rule))
-    return [names + ["_p"] + parse, names + [fields.alias("fields")]]
+
+    def parse(s):
+        cls = s["_c"]
+        return F.struct(s["_p"].alias("p"), cls.alias("c"),
+                        F.when(cls.isin("number", "currency", "percent"), C.plain_number(s["_p"])).alias("x"),
+                        F.when(cls == "date", C.serial_value(s["_p"])).alias("d"))
+
+    fields = F.transform("_s", lambda s: C.format_by_class(s["c"], s["p"], s["x"], s["d"], spec.email_rule))
+    return [names + ["_p", classes.alias("_c")],
+            names + [F.transform(F.arrays_zip("_p", "_c"), parse).alias("_s")],
+            names + [fields.alias("fields")]]
 
 
 def _run(df: DataFrame, stages) -> DataFrame:

@@ -62,13 +62,25 @@ def data_rows(rows: DataFrame, spec: FeedSpec) -> DataFrame:
     return rows.filter(F.col("row_no") >= spec.first_data_row)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before per-row work when the scan gives too few partitions.
+
+    A large input already arrives in many splits and is left alone; a small
+    table in one file would otherwise be cleansed by a single task.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def loadable_rows(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
     """Data rows of the feed's files that load: fitting width (fixed feeds)
     and, for binary-only feeds, a binary workbook name."""
     rows = feed_rows(sheet_rows, spec, binary_names_only=spec.binary_only)
     if spec.fixed:
         rows = fitting_rows(rows, spec)
-    return data_rows(rows, spec)
+    return spread(data_rows(rows, spec))
 
 
 def labels_array(spec: FeedSpec) -> Column:
