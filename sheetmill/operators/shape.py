@@ -22,6 +22,23 @@ from ..sources.tables import read_table, specs_of
 SHEET_COLUMNS = ("source_file", "row_no", "cells", "kinds")
 
 
+# Reference SQL (DuckDB) for header skipping and width checks.
+SKIP_HEADER_ROWS_SQL = """
+SELECT DISTINCT source_file, row_no, cells FROM sheet_rows
+WHERE row_no > CASE WHEN contains(regexp_replace(source_file, '^.*/', ''), 'SWU MDM') THEN 3 ELSE 2 END
+"""
+
+WIDTH_CHECK_SQL = """
+WITH f AS (SELECT source_file, regexp_replace(source_file, '^.*/', '') AS name, max(len(cells)) AS n_cells
+           FROM sheet_rows GROUP BY source_file),
+l AS (SELECT feed, count(*) AS layout_cells FROM (SELECT DISTINCT feed, position FROM feed_layouts) GROUP BY feed),
+m AS (SELECT * FROM (VALUES ('wide105', 'NWU WCDM'), ('wide88', 'ESG MDM'), ('typed101', 'SCU WCDM')) v(feed, marker))
+SELECT f.source_file, m.feed, CAST(f.n_cells AS INTEGER) AS n_cells, CAST(l.layout_cells AS INTEGER) AS layout_cells,
+       f.n_cells >= l.layout_cells AS fits
+FROM f JOIN m ON contains(f.name, m.marker) JOIN l ON l.feed = m.feed
+"""
+
+
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """One row per (source_file, row_no); repeated sheet rows are exact copies."""
     return rows.dropDuplicates(["source_file", "row_no"])

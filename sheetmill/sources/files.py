@@ -18,6 +18,22 @@ from .tables import read_table
 INBOX = "/library/inbox/"
 
 
+# Reference SQL (DuckDB) for the listing queries.
+LATEST_FILE_VERSIONS_SQL = """
+SELECT path, arg_max(file_id, (modified_at, file_id)) AS file_id, max(modified_at) AS modified_at,
+       arg_max(size_bytes, (modified_at, file_id)) AS size_bytes, count(*) AS n_versions
+FROM landed_files GROUP BY path
+"""
+
+FILE_SCAN_SQL = """
+SELECT path, regexp_replace(path, '^.*/', '') AS file_name, max(modified_at) AS modified_at,
+       arg_max(size_bytes, (modified_at, file_id)) AS size_bytes
+FROM landed_files
+WHERE starts_with(path, '/library/inbox/') AND NOT contains(substr(path, 16), '/') AND length(path) > 15
+GROUP BY path
+"""
+
+
 def read_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """A storage folder as a listing (Spark's ``binaryFile`` source)."""
     reader = spark.read.format("binaryFile")
