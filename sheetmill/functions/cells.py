@@ -280,19 +280,21 @@ def formatter(cls: str, email_rule: str = "lower"):
     return FORMATTERS.get(cls, clean_text)
 
 
-def format_by_class(cls: Column, v: Column, num: Column, serial: Column, email_rule: str = "lower") -> Column:
+def format_by_class(cls: Column, v: Column, num: Column, serial: Column) -> Column:
     """The class formatter chosen per cell by a class column.
 
     ``num`` and ``serial`` carry the parsed :func:`plain_number` and
     :func:`serial_value` of ``v`` so neither regular expression runs twice.
+    Class ``email_trim`` trims e-mails without lower-casing them.
     """
-    email = trim_email(v) if email_rule == "trim" else normalize_email(v)
-    return (F.when(cls == "date", excel_serial_date(v, serial))
+    return (F.when(cls == "text", clean_text(v))
+            .when(cls == "date", excel_serial_date(v, serial))
             .when(cls == "number", normalize_number(v, num))
             .when(cls.isin("currency", "percent"), normalize_currency(v, num))
             .when(cls == "flag", flag_lenient(v))
             .when(cls == "phone", normalize_phone(v))
-            .when(cls == "email", email)
+            .when(cls == "email", normalize_email(v))
+            .when(cls == "email_trim", trim_email(v))
             .otherwise(clean_text(v)))
 
 

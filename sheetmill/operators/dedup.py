@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import cells as C
 from ..spec import FIXED_FEEDS, FeedSpec
 from ..sources.tables import read_table, specs_of
 from . import rules, shape
@@ -25,7 +26,17 @@ def key_rows(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def all_key_rows(sheet_rows: DataFrame, specs: dict) -> DataFrame:
-    return shape._union([key_rows(sheet_rows, specs[n]) for n in FIXED_FEEDS])
+    """(source_file, row_no, dedup_key, feed) of all fixed-layout feeds in one pass."""
+    chosen = [specs[n] for n in FIXED_FEEDS]
+    rows = shape.loadable_rows_multi(sheet_rows, chosen)
+    before = [s.name for s in chosen if s.dedup == "before"]
+    df = rows.select("source_file", "row_no", "feed", rules.key_number(chosen[0]).alias("_k"))
+    df = df.select("source_file", "row_no", "feed", F.coalesce(C.number_text(F.col("_k")), F.lit("")).alias("_t"))
+    key = F.col("_t")
+    for spec in chosen:
+        if spec.dedup != "before":
+            key = F.when(F.col("feed") == spec.name, C.formatter(spec.columns[0].cls)(F.col("_t"))).otherwise(key)
+    return df.select("source_file", "row_no", key.alias("dedup_key"), "feed")
 
 
 def first_per_key(rows: DataFrame, key: str, keep_cols=(), group=("source_file",)) -> DataFrame:

@@ -53,31 +53,49 @@ def _session_key() -> str:
     return sc.applicationId if sc is not None else ""
 
 
+def _effective_class(spec: FeedSpec, c: LayoutColumn) -> str:
+    cls = spec.key_class if (c.position == 0 and spec.key_class) else c.cls
+    return "email_trim" if cls == "email" and spec.email_rule == "trim" else cls
+
+
+def _per_feed(layouts, feed: str, build) -> Column:
+    """One per-row value chosen by the row's feed (a constant when there is one layout)."""
+    if len(layouts) == 1:
+        return build(*layouts[0][1:])
+    out = None
+    for name, spec, cols in layouts:
+        cond = F.col(feed) == name
+        out = F.when(cond, build(spec, cols)) if out is None else out.when(cond, build(spec, cols))
+    return out
+
+
 @lru_cache(maxsize=64)
-def _printed_stages(spec: FeedSpec, keep: tuple, cells: str, kinds: str, cols: tuple, session: str):
+def _printed_stages(layouts: tuple, keep: tuple, cells: str, kinds: str, feed: str, session: str):
     """Stages: null missing cells; parse early columns; print them back.
 
-    Lambdas only read the element they are given (side arrays are zipped
-    first), so a stage costs the same however Catalyst fuses projections.
+    ``layouts`` is a tuple of ``(feed name, spec, columns)``; each row uses the
+    layout of its feed, so several feeds share one pass.  Lambdas only read
+    the element they are given (side arrays are zipped first), so a stage
+    costs the same however Catalyst fuses projections.
     """
     names = list(keep)
-    has_early = any(_early(c) for c in cols)
-    has_flag = any(_early(c) == "flag" for c in cols)
-    has_ts = any(_early(c) == "timestamp" for c in cols)
-    positions = [c.position for c in cols]
-    first = [F.transform(pick(cells, positions), lambda v: C.null_missing(v)).alias("_m")]
+    all_cols = [c for _, _, cols in layouts for c in cols]
+    has_early = any(_early(c) for c in all_cols)
+    has_flag = any(_early(c) == "flag" for c in all_cols)
+    has_ts = any(_early(c) == "timestamp" for c in all_cols)
+    picked = _per_feed(layouts, feed, lambda spec, cols: pick(cells, [c.position for c in cols]))
+    first = [F.transform(picked, lambda v: C.null_missing(v)).alias("_m")]
     if not has_early:
         return [names + first, names + [F.transform("_m", lambda v: F.coalesce(v, F.lit(""))).alias("_p")]]
-    first.append(_lits([_early(c) for c in cols]).alias("_e"))
-    first.append(pick(kinds, positions).alias("_k") if has_flag else
-                 F.array_repeat(F.lit(None).cast("string"), len(cols)).alias("_k"))
+    first.append(_per_feed(layouts, feed, lambda spec, cols: _lits([_early(c) for c in cols])).alias("_e"))
+    first.append(_per_feed(layouts, feed, lambda spec, cols: pick(kinds, [c.position for c in cols])).alias("_k")
+                 if has_flag else F.transform("_m", lambda v: F.lit(None).cast("string")).alias("_k"))
 
     def parse(s):
-        out = F.struct(s["_m"].alias("m"), s["_e"].alias("e"), s["_k"].alias("k"),
-                       F.when(s["_e"] == "number", C.coerce_number(s["_m"])).alias("n"),
-                       (F.when(s["_e"] == "timestamp", C.coerce_timestamp(s["_m"])) if has_ts
-                        else F.lit(None).cast("timestamp_ntz")).alias("t"))
-        return out
+        return F.struct(s["_m"].alias("m"), s["_e"].alias("e"), s["_k"].alias("k"),
+                        F.when(s["_e"] == "number", C.coerce_number(s["_m"])).alias("n"),
+                        (F.when(s["_e"] == "timestamp", C.coerce_timestamp(s["_m"])) if has_ts
+                         else F.lit(None).cast("timestamp_ntz")).alias("t"))
 
     def printed(s):
         e = s["e"]
@@ -94,9 +112,9 @@ def _printed_stages(spec: FeedSpec, keep: tuple, cells: str, kinds: str, cols: t
 
 
 @lru_cache(maxsize=64)
-def _format_stages(spec: FeedSpec, keep: tuple, cols: tuple, session: str):
+def _format_stages(layouts: tuple, keep: tuple, feed: str, session: str):
     names = list(keep)
-    classes = _lits([spec.key_class if (c.position == 0 and spec.key_class) else c.cls for c in cols])
+    classes = _per_feed(layouts, feed, lambda spec, cols: _lits([_effective_class(spec, c) for c in cols]))
 
     def parse(s):
         cls = s["_c"]
@@ -104,7 +122,7 @@ def _format_stages(spec: FeedSpec, keep: tuple, cols: tuple, session: str):
                         F.when(cls.isin("number", "currency", "percent"), C.plain_number(s["_p"])).alias("x"),
                         F.when(cls == "date", C.serial_value(s["_p"])).alias("d"))
 
-    fields = F.transform("_s", lambda s: C.format_by_class(s["c"], s["p"], s["x"], s["d"], spec.email_rule))
+    fields = F.transform("_s", lambda s: C.format_by_class(s["c"], s["p"], s["x"], s["d"]))
     return [names + ["_p", classes.alias("_c")],
             names + [F.transform(F.arrays_zip("_p", "_c"), parse).alias("_s")],
             names + [fields.alias("fields")]]
@@ -116,6 +134,10 @@ def _run(df: DataFrame, stages) -> DataFrame:
     return df
 
 
+def _layouts(specs, columns=None) -> tuple:
+    return tuple((s.name, s, tuple(s.loaded if columns is None else columns)) for s in specs)
+
+
 def printed_frame(rows: DataFrame, spec: FeedSpec, keep=("source_file", "row_no"),
                   cells: str = "cells", kinds: str = "kinds", columns=None) -> DataFrame:
     """``keep`` plus ``_p``: each chosen cell as its class formatter sees it.
@@ -127,8 +149,7 @@ def printed_frame(rows: DataFrame, spec: FeedSpec, keep=("source_file", "row_no"
     small size for an 8-column and a 105-column layout.  The stage
     expressions are built once per feed and session.
     """
-    cols = tuple(spec.loaded if columns is None else columns)
-    return _run(rows, _printed_stages(spec, tuple(keep), cells, kinds, cols, _session_key()))
+    return _run(rows, _printed_stages(_layouts([spec], columns), tuple(keep), cells, kinds, "feed", _session_key()))
 
 
 def cleansed_frame(rows: DataFrame, spec: FeedSpec, keep=("source_file", "row_no"),
@@ -138,9 +159,16 @@ def cleansed_frame(rows: DataFrame, spec: FeedSpec, keep=("source_file", "row_no
     After :func:`printed_frame`, numbers and day serials are parsed once per
     cell into side arrays, and one class-driven formatter produces the field.
     """
-    cols = tuple(spec.loaded if columns is None else columns)
-    df = printed_frame(rows, spec, keep, cells, kinds, cols)
-    return _run(df, _format_stages(spec, tuple(keep), cols, _session_key()))
+    return cleansed_frame_multi(rows, [spec], keep, cells, kinds, columns=columns)
+
+
+def cleansed_frame_multi(rows: DataFrame, specs, keep=("source_file", "row_no"), cells: str = "cells",
+                         kinds: str = "kinds", feed: str = "feed", columns=None) -> DataFrame:
+    """Cleansed ``fields`` for rows of several feeds at once, each by its own layout (``feed`` column)."""
+    layouts = _layouts(specs, columns)
+    keep = tuple(keep)
+    df = _run(rows, _printed_stages(layouts, keep, cells, kinds, feed, _session_key()))
+    return _run(df, _format_stages(layouts, keep, feed, _session_key()))
 
 
 def coerced_frame(rows: DataFrame, spec: FeedSpec, keep=("source_file", "row_no")) -> DataFrame:

@@ -100,6 +100,38 @@ def loadable_rows(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
     return spread(data_rows(rows, spec))
 
 
+def loadable_rows_multi(sheet_rows: DataFrame, specs) -> DataFrame:
+    """Loadable data rows of several feeds in one pass, with a ``feed`` column.
+
+    One scan reads the rows of every feed (the markers are OR-ed into the
+    pushed filter), one per-file aggregate gives the widths, and each row is
+    checked against its own feed's width and first data row.
+    """
+    specs = list(specs)
+    conds = []
+    for spec in specs:
+        cond = marker_filter(spec)
+        if spec.binary_only:
+            cond = cond & ends_with_binary_workbook(F.col("source_file"))
+        conds.append((spec, cond))
+    any_feed = conds[0][1]
+    for _, cond in conds[1:]:
+        any_feed = any_feed | cond
+    rows = sheet_rows.filter(any_feed)
+    tagged = rows.withColumn("feed", F.explode(F.filter(F.array(*[F.when(c, F.lit(s.name)) for s, c in conds]),
+                                                         lambda x: x.isNotNull())))
+    width = F.lit(0)
+    first = F.lit(1)
+    for spec in specs:
+        width = F.when(F.col("feed") == spec.name, F.lit(spec.width if spec.fixed else 0)).otherwise(width)
+        first = F.when(F.col("feed") == spec.name, F.lit(spec.first_data_row)).otherwise(first)
+    checked = (tagged.filter(F.col("row_no") >= first)
+               .join(file_widths(rows), "source_file")
+               .filter(F.col("n_cells") >= width)
+               .drop("n_cells"))
+    return spread(checked)
+
+
 def labels_array(spec: FeedSpec) -> Column:
     return F.array(*[F.lit(c.label) for c in spec.columns])
 

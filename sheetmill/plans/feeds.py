@@ -19,22 +19,31 @@ from ..spec import FIXED_FEEDS, FeedSpec
 from ..sources.tables import read_table, specs_of
 
 
-def load_ready_rows(rows: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Cleanse and keep the first row of each key, per file.
-
-    ``rows`` are a feed's loadable data rows ``(source_file, row_no, cells,
-    kinds)``.  Feeds that de-duplicate after cleansing group by the formatted
-    key; the others group by the parsed key number and cleanse only the kept
-    rows.
+def load_ready_rows_multi(rows: DataFrame, specs) -> DataFrame:
+    """Cleanse and keep the first row of each key per file, for rows of several feeds at once.
+
+    ``rows`` are loadable data rows ``(feed, source_file, row_no, cells,
+    kinds)``.  Feeds that de-duplicate after cleansing compare the formatted
+    key; the others compare the raw key number (printed as text, '' when
+    missing), so ``1`` and ``1.0`` collide there while ``1.001`` and ``1.004``
+    do not.  The first row per (feed, file, key) is a partial aggregation.
     """
-    if spec.dedup == "before":
-        kept = dedup.first_per_key(rows.withColumn("k", rules.key_number(spec)), "k", ("cells", "kinds"))
-        df = rules.cleansed_frame(kept, spec)
-    else:
-        df = rules.cleansed_frame(rows, spec)
-        if spec.dedup == "after":
-            df = dedup.first_per_key(df.withColumn("mdm_sort", F.get(F.col("fields"), 0)), "mdm_sort", ("fields",))
-    return df.select("source_file", "row_no", F.get(F.col("fields"), 0).alias("mdm_sort"), "fields")
+    specs = list(specs)
+    before = [s.name for s in specs if s.dedup == "before"]
+    raw_key = F.coalesce(C.number_text(rules.key_number(specs[0])), F.lit(""))
+    dk = F.when(F.col("feed").isin(*before), raw_key) if before else F.lit(None).cast("string")
+    rows = rows.select("feed", "source_file", "row_no", "cells", "kinds", dk.alias("_dk"))
+    df = rules.cleansed_frame_multi(rows, specs, keep=("feed", "source_file", "row_no", "_dk"))
+    df = df.withColumn("_key", F.coalesce(F.col("_dk"), F.get(F.col("fields"), 0)))
+    kept = dedup.first_per_key(df, "_key", ("fields",), group=("feed", "source_file"))
+    return kept.select("feed", "source_file", "row_no", F.get(F.col("fields"), 0).alias("mdm_sort"), "fields")
+
+
+def load_ready_rows(rows: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Cleanse and keep the first row of each key, per file, for one feed's loadable data rows."""
+    if "feed" not in rows.columns:
+        rows = rows.withColumn("feed", F.lit(spec.name))
+    return load_ready_rows_multi(rows, [spec]).drop("feed")
 
 
 def load_ready_table(rows: DataFrame, spec: FeedSpec, names) -> DataFrame:
@@ -48,7 +57,7 @@ def load_ready_table(rows: DataFrame, spec: FeedSpec, names) -> DataFrame:
 
 
 def kept_rows(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
-    return load_ready_rows(shape.loadable_rows(sheet_rows, spec), spec)
+    return load_ready_rows_multi(shape.loadable_rows_multi(sheet_rows, [spec]), [spec]).drop("feed")
 
 
 def loading_files(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -58,9 +67,9 @@ def loading_files(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
 
 def kept_rows_all(spark, tables_dir: str) -> DataFrame:
     """Kept rows of all fixed-layout feeds, with a ``feed`` column."""
-    specs = specs_of(spark, tables_dir)
+    specs = [specs_of(spark, tables_dir)[n] for n in FIXED_FEEDS]
     sheet_rows = read_table(spark, tables_dir, "sheet_rows")
-    return shape._union([kept_rows(sheet_rows, specs[n]).withColumn("feed", F.lit(n)) for n in FIXED_FEEDS])
+    return load_ready_rows_multi(shape.loadable_rows_multi(sheet_rows, specs), specs)
 
 
 def _feed(spark, tables_dir: str, name: str) -> DataFrame:
