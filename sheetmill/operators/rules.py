@@ -197,20 +197,22 @@ def key_text(spec: FeedSpec, rows: DataFrame, keep=("source_file", "row_no")) ->
 # ---------------------------------------------------------------------------
 
 def apply_column_rules_of(sheet_rows: DataFrame, specs: dict, with_labels: bool = False) -> DataFrame:
-    parts = []
-    for name in FIXED_FEEDS:
-        spec = specs[name]
-        rows = shape.distinct_rows(shape.data_rows(shape.fitting_rows(shape.feed_rows(sheet_rows, spec), spec), spec))
-        loaded = spec.loaded
-        meta = F.array(*[F.struct(F.lit(c.position).alias("position"), F.lit(c.label).alias("label"),
-                                  F.lit(c.cls).alias("class")) for c in loaded])
-        df = cleansed_frame(rows, spec).select(
-            "source_file", "row_no", F.explode(F.arrays_zip(meta.alias("m"), F.col("fields").alias("value"))).alias("z"))
-        cols = [F.col("source_file"), F.col("row_no"), F.col("z.m.position").cast("int").alias("position")]
-        if with_labels:
-            cols += [F.col("z.m.label").alias("label"), F.col("z.m.class").alias("class")]
-        parts.append(df.select(*cols, F.col("z.value").alias("value")))
-    return shape._union(parts)
+    """Cleansed loaded cells of every fixed-layout feed, one pass over the sheet rows."""
+    chosen = [specs[n] for n in FIXED_FEEDS]
+    rows = shape.distinct_rows(shape.loadable_rows_multi(sheet_rows, chosen))
+    df = cleansed_frame_multi(rows, chosen, keep=("feed", "source_file", "row_no"))
+
+    def meta(spec, cols):
+        return F.array(*[F.struct(F.lit(c.position).alias("position"), F.lit(c.label).alias("label"),
+                                  F.lit(c.cls).alias("class")) for c in cols])
+
+    metas = _per_feed(_layouts(chosen), "feed", meta)
+    df = df.select("source_file", "row_no", F.explode(F.arrays_zip(metas.alias("m"), F.col("fields").alias("value")))
+                   .alias("z"))
+    cols = [F.col("source_file"), F.col("row_no"), F.col("z.m.position").cast("int").alias("position")]
+    if with_labels:
+        cols += [F.col("z.m.label").alias("label"), F.col("z.m.class").alias("class")]
+    return df.select(*cols, F.col("z.value").alias("value"))
 
 
 def apply_column_rules(spark, tables_dir: str) -> DataFrame:

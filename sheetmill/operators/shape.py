@@ -79,25 +79,39 @@ def data_rows(rows: DataFrame, spec: FeedSpec) -> DataFrame:
     return rows.filter(F.col("row_no") >= spec.first_data_row)
 
 
-def spread(df: DataFrame) -> DataFrame:
+_SCAN_PARTS: dict = {}
+
+
+def scan_partitions(source: DataFrame) -> int:
+    """Splits of a table scan, computed once per session and set of input files."""
+    key = (source.sparkSession.sparkContext.applicationId, tuple(sorted(source.inputFiles())))
+    if key not in _SCAN_PARTS:
+        _SCAN_PARTS[key] = source.rdd.getNumPartitions()
+    return _SCAN_PARTS[key]
+
+
+def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Spread rows over all cores before per-row work when the scan gives too few partitions.
 
-    A large input already arrives in many splits and is left alone; a small
-    table in one file would otherwise be cleansed by a single task.
+    ``source`` is the table scan the rows come from.  A large input already
+    arrives in many splits and is left alone; a small table in one file would
+    otherwise be cleansed by a single task.
     """
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    parts = scan_partitions(source) if source is not None else df.rdd.getNumPartitions()
+    return df.repartition(target) if parts < target else df
 
 
-def loadable_rows(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
+def loadable_rows(sheet_rows: DataFrame, spec: FeedSpec, spread_rows: bool = True) -> DataFrame:
     """Data rows of the feed's files that load: fitting width (fixed feeds)
     and, for binary-only feeds, a binary workbook name."""
     rows = feed_rows(sheet_rows, spec, binary_names_only=spec.binary_only)
     if spec.fixed:
         rows = fitting_rows(rows, spec)
-    return spread(data_rows(rows, spec))
+    rows = data_rows(rows, spec)
+    return spread(rows, sheet_rows) if spread_rows else rows
 
 
 def loadable_rows_multi(sheet_rows: DataFrame, specs) -> DataFrame:
@@ -129,7 +143,7 @@ def loadable_rows_multi(sheet_rows: DataFrame, specs) -> DataFrame:
                .join(file_widths(rows), "source_file")
                .filter(F.col("n_cells") >= width)
                .drop("n_cells"))
-    return spread(checked)
+    return spread(checked, sheet_rows)
 
 
 def labels_array(spec: FeedSpec) -> Column:

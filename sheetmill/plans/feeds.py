@@ -56,13 +56,16 @@ def load_ready_table(rows: DataFrame, spec: FeedSpec, names) -> DataFrame:
     return kept.select("source_file", "row_no", *[F.get(F.col("fields"), i).alias(n) for i, n in enumerate(names)])
 
 
-def kept_rows(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
-    return load_ready_rows_multi(shape.loadable_rows_multi(sheet_rows, [spec]), [spec]).drop("feed")
+def kept_rows(sheet_rows: DataFrame, spec: FeedSpec, specs: dict | None = None) -> DataFrame:
+    """One feed's load-ready rows.  With ``specs`` (all feed specs) the cleansing
+    expressions are the shared, memoized ones of the three fixed-layout feeds."""
+    layouts = [specs[n] for n in FIXED_FEEDS] if specs and spec.name in FIXED_FEEDS else [spec]
+    return load_ready_rows_multi(shape.loadable_rows_multi(sheet_rows, [spec]), layouts).drop("feed")
 
 
 def loading_files(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
     """(source_file) of the feed's files that load now: a cheap scan, no cleansing."""
-    return shape.loadable_rows(sheet_rows, spec).select("source_file").distinct()
+    return shape.loadable_rows(sheet_rows, spec, spread_rows=False).select("source_file").distinct()
 
 
 def kept_rows_all(spark, tables_dir: str) -> DataFrame:
@@ -73,8 +76,8 @@ def kept_rows_all(spark, tables_dir: str) -> DataFrame:
 
 
 def _feed(spark, tables_dir: str, name: str) -> DataFrame:
-    spec = specs_of(spark, tables_dir)[name]
-    return kept_rows(read_table(spark, tables_dir, "sheet_rows"), spec)
+    specs = specs_of(spark, tables_dir)
+    return kept_rows(read_table(spark, tables_dir, "sheet_rows"), specs[name], specs)
 
 
 def feed_wide105(spark, tables_dir: str) -> DataFrame:
