@@ -114,3 +114,65 @@ def feed_raw88(spark, tables_dir: str) -> DataFrame:
     """raw88 sheets as 1,000-row JSON batches keyed by their own header, in sheet order."""
     spec = specs_of(spark, tables_dir)["raw88"]
     return raw_batches(read_table(spark, tables_dir, "sheet_rows"), spec)
+
+
+def quarantine_of(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
+    """(source_file, status, reason) for every file of one feed in the sheet rows."""
+    files = shape.file_widths(shape.feed_rows(sheet_rows, spec))
+    name_ok = (shape.ends_with_binary_workbook(F.col("source_file")) if spec.binary_only else F.lit(True))
+    narrow = F.lit(spec.fixed) & (F.col("n_cells") < F.lit(spec.width if spec.fixed else 0))
+    reason = F.when(~name_ok, F.lit("unreadable")).when(narrow, F.lit("too_narrow"))
+    return files.select("source_file", F.when(reason.isNull(), "loaded").otherwise("failed").alias("status"),
+                        reason.alias("reason"))
+
+
+def run_feed(spark, tables_dir: str, feed: str, out_root: str, transport=None, pause: float = 1.0) -> dict:
+    """One load cycle of a feed over the decoded sheets, with all its side effects.
+
+    Writes under ``out_root/<feed>/``: the quarantine report, the per-file
+    audit, one staged CSV per workbook, the payloads (bulk XML per file, or
+    JSON batches delivered through ``transport`` with one receipt per sent
+    batch) and a new version of the feed's target snapshot.  Fixed-layout
+    feeds purge keys above zero and load; when no file loads, the previous
+    snapshot stays current.  raw88 appends without a purge.
+    """
+    from ..operators import target as _target
+    from ..sinks import csv_files, delivery, snapshots
+
+    specs = specs_of(spark, tables_dir)
+    spec = specs[feed]
+    root = f"{out_root.rstrip('/')}/{feed}"
+    sheet_rows = read_table(spark, tables_dir, "sheet_rows")
+    feed_sheet = shape.feed_rows(sheet_rows, spec).drop("feed")
+
+    quarantine = quarantine_of(sheet_rows, spec)
+    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    audit = dedup.audit_of(sheet_rows, specs).filter(F.col("feed") == feed)
+    audit.write.mode("overwrite").parquet(f"{root}/audit")
+    staged = csv_files.stage_csv(feed_sheet, specs, f"{root}/staged_csv")
+    staged.write.mode("overwrite").parquet(f"{root}/staged_receipts")
+
+    current = snapshots.read_current(spark, f"{root}/target")
+    if current is None:
+        current = read_table(spark, tables_dir, "target_records").filter(F.col("feed") == feed).select(
+            *_target.SNAPSHOT_COLUMNS)
+    result = {"root": root}
+    if spec.fixed:
+        kept = kept_rows(sheet_rows, spec, specs)
+        csvs = payloads.assemble_csv(kept.withColumn("feed", F.lit(feed)), specs)
+        ids = payloads.field_ids_of(read_table(spark, tables_dir, "feed_layouts"))
+        payloads.bulk_payloads(csvs, ids).write.mode("overwrite").parquet(f"{root}/payloads")
+        result["purged"] = current.filter(~_target.purge_keeps(F.col("mdm_sort"))).count()
+        snapshot = _target.refresh(current.withColumn("feed", F.lit(feed)), kept, loading_files(sheet_rows, spec), feed)
+    else:
+        batches_df = raw_batches(sheet_rows, spec)
+        transport = transport or delivery.FileTransport(f"{root}/delivered")
+        receipts = delivery.deliver(batches_df, transport, pause)
+        receipts.write.mode("overwrite").parquet(f"{root}/receipts")
+        rows = shape.raw_data_cells(sheet_rows, spec, binary_names_only=True)
+        incoming = rows.select(F.lit(None).cast("long").alias("record_id"), F.lit(feed).alias("feed"),
+                               C.coerce_number(F.get(F.col("cells"), 0)).alias("mdm_sort"), "source_file",
+                               F.col("cells").alias("fields"))
+        snapshot = current.unionByName(incoming)
+    result["snapshot"] = snapshots.publish(snapshot, f"{root}/target")
+    return result
