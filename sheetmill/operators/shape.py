@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from ..functions import cells as C
 from ..spec import FIXED_FEEDS, FeedSpec, ends_with_binary_workbook, file_name, marker_feeds
-from ..sources.tables import read_table, specs_of
+from ..sources.tables import read_table, session_id, specs_of
 
 SHEET_COLUMNS = ("source_file", "row_no", "cells", "kinds")
 
@@ -84,7 +84,7 @@ _SCAN_PARTS: dict = {}
 
 def scan_partitions(source: DataFrame) -> int:
     """Splits of a table scan, computed once per session and set of input files."""
-    key = (source.sparkSession.sparkContext.applicationId, tuple(sorted(source.inputFiles())))
+    key = (session_id(source.sparkSession), tuple(sorted(source.inputFiles())))
     if key not in _SCAN_PARTS:
         _SCAN_PARTS[key] = source.rdd.getNumPartitions()
     return _SCAN_PARTS[key]
@@ -99,8 +99,11 @@ def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    parts = scan_partitions(source) if source is not None else df.rdd.getNumPartitions()
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        parts = scan_partitions(source) if source is not None else df.rdd.getNumPartitions()
+    except Exception:  # no access to partition counts in this session: leave the rows as they are
+        return df
     return df.repartition(target) if parts < target else df
 
 

@@ -18,12 +18,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 _SPECS: dict = {}
 
 
+def session_id(spark: SparkSession) -> str:
+    """An identifier of the running application, for per-session memoization."""
+    try:
+        return spark.sparkContext.applicationId
+    except Exception:  # sessions without a local SparkContext
+        return spark.conf.get("spark.app.id", "") or str(id(spark))
+
+
 def specs_of(spark: SparkSession, tables_dir: str):
     """Feed specs with the layouts of the folder's ``feed_layouts`` table.
 
     Layouts are a fixed, tiny table; they are read once per session and folder.
     """
-    key = (spark.sparkContext.applicationId, tables_dir)
+    key = (session_id(spark), tables_dir)
     if key not in _SPECS:
         _SPECS[key] = load_specs(read_table(spark, tables_dir, "feed_layouts"))
     return _SPECS[key]
