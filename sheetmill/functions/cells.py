@@ -186,10 +186,13 @@ def trim_email(c) -> Column:
 
 
 def xml_escape(c) -> Column:
+    """Escape ``& < > " '`` (ampersand first); text without them is returned as is."""
     c = _c(c)
+    escaped = c
     for a, b in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;")):
-        c = F.replace(c, F.lit(a), F.lit(b))
-    return c
+        escaped = F.replace(escaped, F.lit(a), F.lit(b))
+    plain = F.translate(c, "&<>\"'", "") == c
+    return F.when(plain, c).otherwise(escaped)
 
 
 def clean_text(c) -> Column:

@@ -146,6 +146,13 @@ def loadable_rows_multi(sheet_rows: DataFrame, specs) -> DataFrame:
                .join(file_widths(rows), "source_file")
                .filter(F.col("n_cells") >= width)
                .drop("n_cells"))
+    # Cell kinds only matter to feeds with early flag columns; drop them for the rest
+    # before the rows move.
+    flagged = [s.name for s in specs if any(c.early == "flag" for c in s.columns)]
+    if "kinds" in checked.columns:
+        empty = F.array().cast("array<string>")
+        checked = checked.withColumn("kinds", F.when(F.col("feed").isin(*flagged), F.col("kinds")).otherwise(empty)
+                                     if flagged else empty)
     return spread(checked, sheet_rows)
 
 
