@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from ..functions import cells as C
 from ..spec import FIXED_FEEDS, FeedSpec, ends_with_binary_workbook, file_name, marker_feeds
-from ..sources.tables import read_table, session_id, specs_of
+from ..sources.tables import read_table, session_id, ship_package, specs_of
 
 SHEET_COLUMNS = ("source_file", "row_no", "cells", "kinds")
 
@@ -268,6 +268,7 @@ def header_labels(sheet_rows: DataFrame, spec: FeedSpec, binary_names_only: bool
     in position order (blank -> ``Unnamed: <position>``, repeats get ``.1``,
     ``.2`` ...).
     """
+    ship_package(sheet_rows.sparkSession)
     heads = distinct_rows(feed_rows(sheet_rows, spec, binary_names_only)
                           .filter(F.col("row_no") == spec.header_row))
     return heads.select("source_file", unique_labels(F.slice("cells", 1, spec.max_cells)).alias("labels"))

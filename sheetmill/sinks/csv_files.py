@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions import cells as C
 from ..operators import rules, shape
 from ..operators.payloads import BLOCK_ROWS, _ordered_concat, csv_text
-from ..sources.tables import read_table, specs_of, work_dir
+from ..sources.tables import read_table, ship_package, specs_of, work_dir
 from ..spec import FIXED_FEEDS, file_name
 from .files_out import filesystem, write_file
 
@@ -66,6 +66,7 @@ def stage_csv(sheet_rows: DataFrame, specs: dict, folder: str) -> DataFrame:
              .agg(_ordered_concat("text", "_block", "\n").alias("body"), F.sum("n").alias("n_rows"))
              .select("source_file", csv_name(F.col("source_file")).alias("csv_name"), F.col("n_rows").cast("long"),
                      F.concat("header", F.lit("\n"), "body", F.lit("\n")).alias("text")))
+    ship_package(sheet_rows.sparkSession)
     return files.repartition("source_file").mapInPandas(_writer(folder), RECEIPT_SCHEMA)
 
 

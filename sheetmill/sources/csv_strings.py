@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import cells as C
 from ..spec import MISSING_TOKENS
 from . import files as _files
-from .tables import read_table
+from .tables import read_table, ship_package
 from .workbooks import extension
 
 CELL_SCHEMA = "path string, record_no bigint, position int, header string, value string"
@@ -58,6 +58,7 @@ def _parse(batches, tokens):
 def parse_listing(files: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     """One row per (file, data record, column) of CSV bytes in a listing."""
     toks = tuple(tokens)
+    ship_package(files.sparkSession)
     return (files.select("path", "content").repartition("path")
             .mapInArrow(lambda it: _parse(it, toks), CELL_SCHEMA))
 

@@ -63,3 +63,33 @@ def local_path(path: str) -> str:
 def ensure_local_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Workbook decoding, CSV-bytes parsing, header labels, file staging and
+    delivery run Python inside tasks; the workers import this package, so it
+    is zipped and added to the session's Python files, as ``--py-files`` does.
+    """
+    key = session_id(spark)
+    if key in _SHIPPED:
+        return
+    _SHIPPED.add(key)
+    try:
+        import zipfile
+        pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        root = os.path.dirname(pkg_dir)
+        out = os.path.join(tempfile.mkdtemp(prefix="sheetmill-pkg-"), "sheetmill.zip")
+        with zipfile.ZipFile(out, "w") as z:
+            for dirpath, _, names in os.walk(pkg_dir):
+                for name in names:
+                    if name.endswith(".py"):
+                        full = os.path.join(dirpath, name)
+                        z.write(full, os.path.relpath(full, root))
+        spark.sparkContext.addPyFile(out)
+    except Exception:  # workers that already import the package need nothing shipped
+        pass
