@@ -74,10 +74,21 @@ def _shortest_decimal(x: Column) -> Column:
 
 
 def integer_text(x: Column) -> Column:
-    """A whole double printed as an integer (no sign for zero)."""
-    small = F.abs(x) < F.lit(1e18)
+    """A whole double printed as its exact integer value (no sign for zero).
+
+    Beyond the long range the value is rebuilt exactly as mantissa times a
+    power of two in decimal arithmetic (a plain cast to decimal would round
+    through the shortest decimal text).
+    """
+    small = F.abs(x) < F.lit(9.2e18)
+    k = F.greatest((F.floor(F.log2(F.abs(x))) - 54).cast("int"), F.lit(0))
+    mantissa = (x / F.pow(F.lit(2.0), k)).cast("long").cast("decimal(38,0)")
+    one = F.lit(1).cast("long")
+    low = F.call_function("shiftleft", one, F.least(k, F.lit(62))).cast("decimal(38,0)")
+    high = F.call_function("shiftleft", one, F.greatest(k - 62, F.lit(0))).cast("decimal(38,0)")
+    exact = F.try_multiply(F.try_multiply(mantissa, low), high).cast("string")
     return (F.when(small, x.cast("long").cast("string"))
-            .otherwise(x.try_cast("decimal(38,0)").cast("string")))
+            .otherwise(F.coalesce(exact, x.cast("string"))))
 
 
 def number_text(x: Column) -> Column:

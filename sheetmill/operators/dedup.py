@@ -19,6 +19,37 @@ from ..sources.tables import read_table, specs_of
 from . import rules, shape
 
 
+# Reference SQL (DuckDB, tables as views): first sheet row per dedup key within each loadable file.
+DEDUP_KEEP_FIRST_SQL = r"""
+WITH m AS (SELECT * FROM (VALUES ('wide105', 'NWU WCDM', false), ('wide88', 'ESG MDM', true),
+                                 ('typed101', 'SCU WCDM', false)) v(feed, marker, binary_only)),
+w AS (SELECT feed, count(*) AS width FROM (SELECT DISTINCT feed, position FROM feed_layouts) GROUP BY feed),
+r AS (SELECT DISTINCT ON (source_file, row_no) source_file, row_no, cells FROM sheet_rows),
+f AS (SELECT source_file, max(len(cells)) AS n_cells FROM r GROUP BY source_file),
+rows AS (
+  SELECT r.source_file, r.row_no, m.feed, r.cells[1] AS raw
+  FROM r JOIN f USING (source_file)
+  JOIN m ON contains(regexp_replace(r.source_file, '^.*/', ''), m.marker)
+  JOIN w ON w.feed = m.feed
+  WHERE r.row_no >= 3 AND f.n_cells >= w.width
+    AND (NOT m.binary_only OR lower(r.source_file) LIKE '%.xlsb')),
+n AS (
+  SELECT *, CASE WHEN raw IS NULL OR raw IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan',
+                 '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL
+            WHEN regexp_full_match(raw, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+            THEN TRY_CAST(trim(raw) AS DOUBLE) END AS x
+  FROM rows),
+k AS (
+  SELECT source_file, row_no, feed,
+         CASE WHEN x IS NULL THEN ''
+              WHEN x = floor(x) THEN CAST(CAST(x AS HUGEINT) AS VARCHAR)
+              WHEN feed = 'wide88' THEN CAST(x AS VARCHAR)
+              ELSE printf('%.2f', x) END AS dedup_key
+  FROM n)
+SELECT source_file, min(row_no) AS row_no, dedup_key FROM k GROUP BY source_file, feed, dedup_key
+"""
+
+
 def key_rows(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
     """(source_file, row_no, dedup_key, feed) of a feed's loadable data rows."""
     rows = shape.loadable_rows(sheet_rows, spec)

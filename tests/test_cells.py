@@ -70,6 +70,8 @@ def test_coerce_timestamp(spark):
 
 def test_number_text(spark):
     rows = [(7.0, "7"), (1.001, "1.001"), (-0.0, "0"), (1e20, "100000000000000000000"), (1234.5, "1234.5"),
+            (1.2345678901234568e20, "123456789012345683968"), (-1e25, "-10000000000000000905969664"),
+            (9.3e18, "9300000000000000000"), (2.0 ** 70, "1180591620717411303424"),
             (123456789012.5, "123456789012.5"), (None, None)]
     df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(rows)], "i int, v double")
     got = dict(df.select("i", C.number_text(F.col("v")).alias("r")).collect())
