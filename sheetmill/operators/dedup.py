@@ -19,8 +19,9 @@ from ..sources.tables import read_table, specs_of
 from . import rules, shape
 
 
-# Reference SQL (DuckDB, tables as views): first sheet row per dedup key within each loadable file.
-DEDUP_KEEP_FIRST_SQL = r"""
+# Reference SQL (DuckDB, tables as views).  KEYED_ROWS_SQL ends with the CTE ``k``: one row per
+# distinct data row of every loadable fixed-layout file with its dedup key.
+KEYED_ROWS_SQL = r"""
 WITH m AS (SELECT * FROM (VALUES ('wide105', 'NWU WCDM', false), ('wide88', 'ESG MDM', true),
                                  ('typed101', 'SCU WCDM', false)) v(feed, marker, binary_only)),
 w AS (SELECT feed, count(*) AS width FROM (SELECT DISTINCT feed, position FROM feed_layouts) GROUP BY feed),
@@ -46,9 +47,26 @@ k AS (
               WHEN feed = 'wide88' THEN CAST(x AS VARCHAR)
               ELSE printf('%.2f', x) END AS dedup_key
   FROM n)
+"""
+
+# First sheet row per dedup key within each loadable file.
+DEDUP_KEEP_FIRST_SQL = KEYED_ROWS_SQL + """
 SELECT source_file, min(row_no) AS row_no, dedup_key FROM k GROUP BY source_file, feed, dedup_key
 """
 
+# Rows read, kept, removed and unkeyed per loadable file, raw88 files included.
+LOAD_AUDIT_SQL = KEYED_ROWS_SQL + """,
+raw AS (
+  SELECT DISTINCT source_file, row_no, 'raw88' AS feed, CAST(row_no AS VARCHAR) AS dedup_key FROM sheet_rows
+  WHERE contains(regexp_replace(source_file, '^.*/', ''), 'SWU MDM') AND lower(source_file) LIKE '%.xlsb'
+    AND row_no >= 4),
+a AS (SELECT source_file, row_no, feed, dedup_key FROM k UNION ALL SELECT * FROM raw)
+SELECT source_file, feed, count(DISTINCT row_no) AS rows_read, count(DISTINCT dedup_key) AS rows_kept,
+       count(DISTINCT row_no) - count(DISTINCT dedup_key) AS rows_removed,
+       count(DISTINCT row_no) FILTER (WHERE dedup_key = '' AND feed <> 'raw88') AS unkeyed_rows
+FROM a GROUP BY source_file, feed
+"""
+
 
 def key_rows(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
     """(source_file, row_no, dedup_key, feed) of a feed's loadable data rows."""
