@@ -158,7 +158,7 @@ def test_payloads_parse_back(spark):
     assert [c.tag for c in root] == ["apptoken", "udata", "records_csv", "clist", "skipfirst"]
     assert root.find("records_csv").text == text and root.find("clist").text == "6.7.8"
 
-    rec = kept.select("row_no", payloads.record_xml(AFTER).alias("p")).collect()
+    rec = kept.select("row_no", payloads.record_xml(payloads._opens(AFTER)).alias("p")).collect()
     for r in rec:
         doc = ET.fromstring(r.p)
         assert [f.get("name") for f in doc] == ["MDM Sort", "Note", "Mail"]
