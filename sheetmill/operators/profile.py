@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import cells as C
 from ..spec import FIXED_FEEDS
 from ..sources.tables import read_table, specs_of
-from . import shape
+from . import rules, shape
 
 PASSTHROUGH_CLASSES = ("date", "number", "currency", "percent", "phone")
 
@@ -34,18 +34,20 @@ def schema_drift(spark, tables_dir: str) -> DataFrame:
 
 
 def _mapped_with_class(spark, tables_dir: str) -> DataFrame:
+    """Loaded cells of fitting fixed-layout files with feed, label and class, in one pass."""
     specs = specs_of(spark, tables_dir)
+    chosen = [specs[n] for n in FIXED_FEEDS]
     sheet_rows = read_table(spark, tables_dir, "sheet_rows")
-    parts = []
-    for name in FIXED_FEEDS:
-        spec = specs[name]
-        rows = shape.distinct_rows(shape.data_rows(shape.fitting_rows(shape.feed_rows(sheet_rows, spec), spec), spec))
-        cls = F.array(*[F.lit(c.cls) for c in spec.loaded])
-        df = shape.positions_of(rows, spec, loaded_only=True)
-        cls_of = F.element_at(F.map_from_arrays(F.array(*[F.lit(c.position) for c in spec.loaded]), cls),
-                              F.col("position"))
-        parts.append(df.select(F.lit(name).alias("feed"), "position", "label", cls_of.alias("class"), "value"))
-    return shape._union(parts)
+    rows = shape.distinct_rows(shape.loadable_rows_multi(sheet_rows, chosen))
+
+    def meta(spec, cols):
+        return F.array(*[F.struct(F.lit(c.position).alias("position"), F.lit(c.label).alias("label"),
+                                  F.lit(c.cls).alias("class")) for c in cols])
+
+    metas = rules._per_feed(rules._layouts(chosen), "feed", meta)
+    df = rows.select("feed", "cells", F.explode(metas).alias("m")).filter(F.col("m.position") < F.size("cells"))
+    return df.select("feed", F.col("m.position").cast("int").alias("position"), F.col("m.label").alias("label"),
+                     F.col("m.class").alias("class"), F.get(F.col("cells"), F.col("m.position")).alias("value"))
 
 
 def _passes(df: DataFrame):
