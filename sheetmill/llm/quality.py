@@ -68,7 +68,8 @@ def text_statistics(text: Column) -> Column:
 
 def with_statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns of ``docs`` and the statistics of their texts."""
-    found = docs.select(*keep, text_statistics(F.col("text")).alias("__s"))
+    # as a generated row, so that filters on the statistics don't have them worked out again for each condition
+    found = docs.select(*keep, F.explode(F.array(text_statistics(F.col("text")))).alias("__s"))
     return found.select(*keep, "__s.words.n_words", "__s.word_chars", "__s.n_symbols", "__s.lines.n_dup_lines",
                         "__s.words.n_repeat_words", "__s.lines.n_lines")
 
@@ -140,11 +141,8 @@ def _grow(rows: DataFrame, bounds: dict[str, list[float]], most: int) -> list[Co
 
 
 def _interval(name: str, bounds: list[float]) -> Column:
-    """How many of the ascending ``bounds`` the feature reaches."""
-    out = F.lit(0)
-    for b in bounds:
-        out = out + (feature(name) >= b).cast("int")
-    return out
+    """How many of the ascending ``bounds`` the stored feature reaches."""
+    return F.expr(f"size(filter(array({', '.join(f'{b!r}D' for b in bounds)}), b -> b <= f_{name}))")
 
 
 def learn_rules(labelled: DataFrame, most_rules: int = 8, most_conditions: int = 3, precision: float = 0.9) -> list[list[Condition]]:
@@ -155,10 +153,10 @@ def learn_rules(labelled: DataFrame, most_rules: int = 8, most_conditions: int =
     the documents held back for pruning is to be rejected.
     """
     rows = stored(labelled.filter(~base_failed() & F.col("quality").isNotNull()).withColumn("bad", F.col("quality") == 0)
-                  .withColumn("grow", F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0), "labelled")
+                  .select("*", (F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0).alias("grow"), *[feature(f).alias(f"f_{f}") for f in _RATIOS]), "labelled")
     points = [i / 32 for i in range(1, 32)]
     # quantiles of the documents to reject, too, as these may be few
-    found = rows.groupBy("bad").agg(*[F.percentile_approx(feature(f), points, 1000).alias(f) for f in _RATIOS]).collect()
+    found = rows.groupBy("bad").agg(*[F.percentile_approx(f"f_{f}", points, 1000).alias(f) for f in _RATIOS]).collect()
     bounds = {f: sorted({b for r in found for b in r[f]}) for f in _RATIOS}
     rules: list[list[Condition]] = []
     while found and len(rules) < most_rules:
