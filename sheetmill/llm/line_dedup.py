@@ -3,9 +3,10 @@
 A line is the set of its words.  Two sets can only be as similar as asked if
 their rarest words overlap, so only these are compared: words are put in one
 order for all lines, rarest first, and sets meet if they share a word among
-their first few (prefix filter), are close in size (length filter) and have
-enough words left after the shared one (position filter).  The Jaccard
-similarity of those that remain is worked out from the lines themselves.
+their first few (prefix filter), are close in size (length filter), have
+enough words left after the shared one (position filter) and set nearly the same
+of 64 bits.  The Jaccard similarity of those that remain is worked out from the
+lines themselves.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ _GROUPS = 4096
 
 
 def _words(line: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(line, SPACES), lambda w: w != ""))
+    """All words of a line that has one."""
+    return F.split(F.btrim(line, F.lit(" \t\n\x0b\f\r")), SPACES)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -35,26 +37,29 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _rarity(docs: DataFrame) -> str:
     """SQL array with the rarity of each group of words: a small number for few occurrences in the corpus."""
     words = docs.select(F.explode(F.split("text", SPACES)).alias("word"))
-    counts = dict(words.groupBy(F.pmod(F.xxhash64("word"), F.lit(_GROUPS))).count().collect())
+    counts = dict(words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(_GROUPS - 1))).count().collect())
     return f"array({', '.join(str(min(int(4 * math.log2(counts.get(g, 0) + 1)), 127)) for g in range(_GROUPS))})"
 
 
 def _ordered(words: Column, rarity: str) -> Column:
-    """Hashes of the words, those of the rarest first; the same order for every line."""
+    """Hashes of the distinct words, those of the rarest first; the same order for every line."""
     place = F.expr(rarity)
-    key = lambda h: F.shiftleft(F.element_at(place, F.pmod(h, F.lit(_GROUPS)).cast("int") + 1).cast("bigint"), 56).bitwiseOR(h.bitwiseAND(F.lit((1 << 56) - 1)))
-    return F.sort_array(F.transform(F.transform(words, lambda w: F.xxhash64(w)), key))
+    rank = lambda h: place.getItem(h.bitwiseAND(F.lit(_GROUPS - 1)).cast("int")).cast("bigint")
+    key = lambda h: F.shiftleft(rank(h), 56).bitwiseOR(h.bitwiseAND(F.lit((1 << 56) - 1)))
+    return F.sort_array(F.transform(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))), key))
 
 
 def _signature(line: Column, rarity: str, similarity: float) -> Column:
-    """A struct of the set's hash, its size and the first words that decide whom it meets."""
+    """A struct of the set's hash and size, the first words that decide whom it meets, and 64 bits that its words set."""
     def parts(keys):
         n = F.size(keys)
         first = n - F.ceil(n * F.lit(similarity) - 1e-9).cast("int") + 1
         # sets of fewer words are only as similar as asked if they are equal
         meets = F.when(n >= similarity / (1 - similarity) - 1e-9, F.slice(keys, 1, first)).otherwise(F.slice(keys, 1, 0))
         short = F.transform(meets, lambda k: k.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
-        return F.struct(F.xxhash64(keys).alias("set"), n.alias("size"), short.alias("rare"))
+        bit = lambda k: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(k, 12).bitwiseAND(F.lit(63)).cast("int"))
+        bits = F.aggregate(keys, F.lit(0).cast("bigint"), lambda all_, k: all_.bitwiseOR(bit(k)))
+        return F.struct(F.xxhash64(keys).alias("set"), n.alias("size"), short.alias("rare"), bits.alias("bits"))
     return let(_ordered(_words(line), rarity), parts)
 
 
@@ -68,23 +73,26 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         raise ValueError("similarity must lie between 0 and 1")
     rarity = _rarity(docs)
     lines = stored(_lines(docs).select("doc_id", "line_no", F.explode(F.array(_signature(F.col("line"), rarity, similarity))).alias("s"))
-                   .select("doc_id", "line_no", "s.set", "s.size", "s.rare"), "lines")
+                   .select("doc_id", "line_no", "s.set", "s.size", "s.rare", "s.bits"), "lines")
     # equal sets are compared once, by the first line that has them
-    sets = stored(lines.groupBy("set").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("size").alias("size"), F.first("rare").alias("rare")), "line-sets")
-    entries = sets.select("set", "size", F.posexplode("rare").alias("at", "word"))
+    sets = stored(lines.groupBy("set").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("size").alias("size"), F.first("rare").alias("rare"), F.first("bits").alias("bits")), "line-sets")
+    entries = sets.select("set", "size", "bits", F.posexplode("rare").alias("at", "word"))
     a, b = entries.alias("a"), entries.alias("b")
     smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
     shared = F.ceil((F.col("a.size") + F.col("b.size")) * F.lit(similarity / (1 + similarity)) - 1e-9)
     reachable = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+    # words in one set alone set at most as many bits that the other lacks
+    apart = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
     pairs = stored(a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.set") < F.col("b.set"))
-                          & (smaller >= larger * F.lit(similarity) - 1e-9) & (reachable >= shared))
+                          & (smaller >= larger * F.lit(similarity) - 1e-9) & (reachable >= shared)
+                          & (apart <= F.col("a.size") + F.col("b.size") - 2 * shared))
                    .select(F.col("a.set").alias("x"), F.col("b.set").alias("y")).distinct(), "line-pairs")
     # the words of sets that met, from the first line of each
     met = pairs.select(F.col("x").alias("set")).union(pairs.select("y")).distinct()
     wanted = sets.join(met, "set").groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line_no", "set")).alias("wanted"))
     found = let(F.split("text", "\n"), lambda x: F.transform("wanted", lambda w: F.struct(w["set"].alias("set"), w["line_no"].alias("line_no"), x[w["line_no"]].alias("line"))))
     words = docs.join(wanted, "doc_id").select("doc_id", F.explode(found).alias("w")).select(
-        "w.set", F.struct("doc_id", "w.line_no").alias("first"), _words(F.col("w.line")).alias("words"))
+        "w.set", F.struct("doc_id", "w.line_no").alias("first"), F.array_distinct(_words(F.col("w.line"))).alias("words"))
     x, y = words.alias("x"), words.alias("y")
     both = pairs.join(x, F.col("x.set") == pairs["x"]).join(y, F.col("y.set") == pairs["y"])
     common = F.size(F.array_intersect("x.words", "y.words"))
