@@ -44,7 +44,7 @@ def _rarity(docs: DataFrame) -> str:
 def _ordered(words: Column, rarity: str) -> Column:
     """Hashes of the distinct words, those of the rarest first; the same order for every line."""
     place = F.expr(rarity)
-    rank = lambda h: place.getItem(h.bitwiseAND(F.lit(_GROUPS - 1)).cast("int")).cast("bigint")
+    rank = lambda h: place[h.bitwiseAND(F.lit(_GROUPS - 1)).cast("int")].cast("bigint")
     key = lambda h: F.shiftleft(rank(h), 56).bitwiseOR(h.bitwiseAND(F.lit((1 << 56) - 1)))
     return F.sort_array(F.transform(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))), key))
 
@@ -63,6 +63,27 @@ def _signature(line: Column, rarity: str, similarity: float) -> Column:
     return let(_ordered(_words(line), rarity), parts)
 
 
+def _may_match(similarity: float) -> Column:
+    """Whether entries ``a`` and ``b`` share a word that leaves their sets a chance to be similar."""
+    smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
+    shared = F.ceil((F.col("a.size") + F.col("b.size")) * F.lit(similarity / (1 + similarity)) - 1e-9)
+    reachable = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+    # words in one set alone set at most as many bits that the other lacks
+    apart = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
+    return ((F.col("a.word") == F.col("b.word")) & (smaller >= larger * F.lit(similarity) - 1e-9) & (reachable >= shared)
+            & (apart <= F.col("a.size") + F.col("b.size") - 2 * shared))
+
+
+def _resembling(entries: DataFrame, earlier: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """The sets among ``entries`` that resemble a set that comes first among ``earlier``."""
+    pairs = (entries.alias("a").join(earlier.alias("b"), _may_match(similarity) & (F.col("b.first") < F.col("a.first")))
+             .select(F.col("a.set").alias("set"), F.col("b.set").alias("before")).distinct())
+    x, y = words.select("set", F.col("words").alias("own")), words.select(F.col("set").alias("before"), F.col("words").alias("theirs"))
+    common = F.size(F.array_intersect("own", "theirs"))
+    return (pairs.join(x, "set").join(y, "before")
+            .filter(common >= F.lit(similarity) * (F.size("own") + F.size("theirs") - common) - 1e-9).select("set").distinct())
+
+
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(doc_id, line_no) of every line with an earlier line at least as similar as asked.
 
@@ -77,27 +98,17 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     # equal sets are compared once, by the first line that has them
     sets = stored(lines.groupBy("set").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("size").alias("size"), F.first("rare").alias("rare"), F.first("bits").alias("bits")), "line-sets")
     entries = sets.select("set", "size", "bits", F.posexplode("rare").alias("at", "word"))
-    a, b = entries.alias("a"), entries.alias("b")
-    smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
-    shared = F.ceil((F.col("a.size") + F.col("b.size")) * F.lit(similarity / (1 + similarity)) - 1e-9)
-    reachable = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    # words in one set alone set at most as many bits that the other lacks
-    apart = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
-    pairs = stored(a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.set") < F.col("b.set"))
-                          & (smaller >= larger * F.lit(similarity) - 1e-9) & (reachable >= shared)
-                          & (apart <= F.col("a.size") + F.col("b.size") - 2 * shared))
-                   .select(F.col("a.set").alias("x"), F.col("b.set").alias("y")).distinct(), "line-pairs")
-    # the words of sets that met, from the first line of each
-    met = pairs.select(F.col("x").alias("set")).union(pairs.select("y")).distinct()
-    wanted = sets.join(met, "set").groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line_no", "set")).alias("wanted"))
-    found = let(F.split("text", "\n"), lambda x: F.transform("wanted", lambda w: F.struct(w["set"].alias("set"), w["line_no"].alias("line_no"), x[w["line_no"]].alias("line"))))
-    words = docs.join(wanted, "doc_id").select("doc_id", F.explode(found).alias("w")).select(
-        "w.set", F.struct("doc_id", "w.line_no").alias("first"), F.array_distinct(_words(F.col("w.line"))).alias("words"))
-    x, y = words.alias("x"), words.alias("y")
-    both = pairs.join(x, F.col("x.set") == pairs["x"]).join(y, F.col("y.set") == pairs["y"])
-    common = F.size(F.array_intersect("x.words", "y.words"))
-    alike = both.filter(common >= F.lit(similarity) * (F.size("x.words") + F.size("y.words") - common) - 1e-9)
-    late = alike.select(F.when(F.col("x.first") > F.col("y.first"), F.col("x.set")).otherwise(F.col("y.set")).alias("set")).distinct().withColumn("late", F.lit(True))
+    met = entries.alias("a").join(entries.alias("b"), (F.col("a.set") != F.col("b.set")) & _may_match(similarity), "left_semi").select("set").distinct()
+    # only sets that met another go on, with their words from the first line that has them
+    wanted = sets.join(met, "set").groupBy("first.doc_id").agg(F.collect_list(F.struct("set", "first", "size", "bits", "rare")).alias("wanted"))
+    found = let(F.split("text", "\n"), lambda x: F.transform("wanted", lambda w: w.withField("words", F.array_distinct(_words(x[w["first"]["line_no"]])))))
+    few = stored(docs.join(wanted, "doc_id").select(F.explode(found).alias("w")).select("w.*").dropDuplicates(["set"]), "line-words")
+    entries = few.select("set", "first", "size", "bits", F.posexplode("rare").alias("at", "word"))
+    # variants of one line all meet each other, but most resemble the earliest of them: comparing with that one settles them
+    heads = entries.groupBy("word").agg(F.min(F.struct("first", "set", "size", "bits", "at")).alias("h")).select("word", "h.*")
+    late = stored(_resembling(entries, heads, few, similarity), "late-lines")
+    others = _resembling(entries.join(late, "set", "left_anti"), entries, few, similarity)
+    late = late.union(others).withColumn("late", F.lit(True))
     judged = lines.select("doc_id", "line_no", "set").join(sets.select("set", "first").join(late, "set", "left"), "set")
     return judged.filter(F.col("late").isNotNull() | (F.struct("doc_id", "line_no") != F.col("first"))).select("doc_id", "line_no")
 
