@@ -68,9 +68,14 @@ def _is_whole(x: Column) -> Column:
 
 
 def _shortest_decimal(x: Column) -> Column:
-    # Double -> shortest round-trip text -> plain notation without exponent.
-    plain = x.cast("string").try_cast("decimal(38,15)").cast("string")
-    return F.coalesce(F.regexp_replace(plain, r"0+$", ""), x.cast("string"))
+    # Double -> shortest round-trip text -> plain notation without exponent. A number below
+    # 0.001 is written from its digits; above, a fraction never needs more than 15 places.
+    text = x.cast("string")
+    plain = F.when(text.contains("E"), text.try_cast("decimal(38,15)").cast("string")).otherwise(text)
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(text, "E", 1), "[-.]", ""), "0+$", "")
+    zeros = F.coalesce(-F.substring_index(text, "E-", -1).try_cast("int"), F.lit(0))
+    small = F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), F.lit("0."), F.repeat(F.lit("0"), -zeros - 1), digits)
+    return F.when(text.contains("E-"), small).otherwise(F.coalesce(F.regexp_replace(plain, r"0+$", ""), text))
 
 
 def integer_text(x: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from ..functions import cells as C
 from ..spec import FIXED_FEEDS, FeedSpec, ends_with_binary_workbook, file_name, marker_feeds
-from ..sources.tables import read_table, session_id, ship_package, specs_of
+from ..sources.tables import read_table, ship_package, specs_of
 
 SHEET_COLUMNS = ("source_file", "row_no", "cells", "kinds")
 
@@ -68,61 +68,32 @@ def file_widths(rows: DataFrame, path: str = "source_file") -> DataFrame:
 def fitting_rows(rows: DataFrame, spec: FeedSpec) -> DataFrame:
     """Rows of files at least as wide as the feed's layout.
 
-    The per-file widths are joined back; Spark broadcasts them when the
-    runtime statistics show they are small and shuffles otherwise.
+    All rows of a sheet have the same number of cells, so each row tells.
     """
-    wide = file_widths(rows).filter(F.col("n_cells") >= spec.width).select("source_file")
-    return rows.join(wide, "source_file", "left_semi")
+    return rows.filter(F.size("cells") >= spec.width)
 
 
 def data_rows(rows: DataFrame, spec: FeedSpec) -> DataFrame:
     return rows.filter(F.col("row_no") >= spec.first_data_row)
 
 
-_SCAN_PARTS: dict = {}
 
 
-def scan_partitions(source: DataFrame) -> int:
-    """Splits of a table scan, computed once per session and set of input files."""
-    key = (session_id(source.sparkSession), tuple(sorted(source.inputFiles())))
-    if key not in _SCAN_PARTS:
-        _SCAN_PARTS[key] = source.rdd.getNumPartitions()
-    return _SCAN_PARTS[key]
-
-
-def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Spread rows over all cores before per-row work when the scan gives too few partitions.
-
-    ``source`` is the table scan the rows come from.  A large input already
-    arrives in many splits and is left alone; a small table in one file would
-    otherwise be cleansed by a single task.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        parts = scan_partitions(source) if source is not None else df.rdd.getNumPartitions()
-    except Exception:  # no access to partition counts in this session: leave the rows as they are
-        return df
-    return df.repartition(target) if parts < target else df
-
-
-def loadable_rows(sheet_rows: DataFrame, spec: FeedSpec, spread_rows: bool = True) -> DataFrame:
+def loadable_rows(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
     """Data rows of the feed's files that load: fitting width (fixed feeds)
     and, for binary-only feeds, a binary workbook name."""
     rows = feed_rows(sheet_rows, spec, binary_names_only=spec.binary_only)
     if spec.fixed:
         rows = fitting_rows(rows, spec)
-    rows = data_rows(rows, spec)
-    return spread(rows, sheet_rows) if spread_rows else rows
+    return data_rows(rows, spec)
 
 
 def loadable_rows_multi(sheet_rows: DataFrame, specs) -> DataFrame:
     """Loadable data rows of several feeds in one pass, with a ``feed`` column.
 
     One scan reads the rows of every feed (the markers are OR-ed into the
-    pushed filter), one per-file aggregate gives the widths, and each row is
-    checked against its own feed's width and first data row.
+    pushed filter), and each row is checked against its own feed's width and
+    first data row; all rows of a sheet have the same number of cells.
     """
     specs = list(specs)
     conds = []
@@ -143,9 +114,7 @@ def loadable_rows_multi(sheet_rows: DataFrame, specs) -> DataFrame:
         width = F.when(F.col("feed") == spec.name, F.lit(spec.width if spec.fixed else 0)).otherwise(width)
         first = F.when(F.col("feed") == spec.name, F.lit(spec.first_data_row)).otherwise(first)
     checked = (tagged.filter(F.col("row_no") >= first)
-               .join(file_widths(rows), "source_file")
-               .filter(F.col("n_cells") >= width)
-               .drop("n_cells"))
+               .filter(F.size("cells") >= width))
     # Cell kinds only matter to feeds with early flag columns; drop them for the rest
     # before the rows move.
     flagged = [s.name for s in specs if any(c.early == "flag" for c in s.columns)]
@@ -153,7 +122,7 @@ def loadable_rows_multi(sheet_rows: DataFrame, specs) -> DataFrame:
         empty = F.array().cast("array<string>")
         checked = checked.withColumn("kinds", F.when(F.col("feed").isin(*flagged), F.col("kinds")).otherwise(empty)
                                      if flagged else empty)
-    return spread(checked, sheet_rows)
+    return checked
 
 
 def labels_array(spec: FeedSpec) -> Column:

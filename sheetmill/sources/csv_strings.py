@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,7 @@ def read_staged(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> DataFr
 
 def _parse(batches, tokens):
     tokens = set(tokens)
+    csv.field_size_limit(sys.maxsize)
     for batch in batches:
         out = {k: [] for k in _ARROW.names}
         cols = batch.to_pydict()
@@ -46,7 +48,9 @@ def _parse(batches, tokens):
             if header is None:
                 continue
             for record_no, record in enumerate(reader, start=1):
-                for pos, value in enumerate(record):
+                if not record:  # a blank line
+                    continue
+                for pos, value in enumerate([*record, *[None] * (len(header) - len(record))]):
                     out["path"].append(path)
                     out["record_no"].append(record_no)
                     out["position"].append(pos)

@@ -51,6 +51,8 @@ def listing_of(landed: DataFrame) -> DataFrame:
 def in_folder(path: Column, folder: str) -> Column:
     """Direct children of ``folder`` (no recursion)."""
     folder = folder if folder.endswith("/") else folder + "/"
+    if folder.startswith("/"):  # Spark lists local files as file:/...
+        path = F.regexp_replace(path, "^file:/+", "/")
     rest = F.substring(path, len(folder) + 1, 1 << 30)
     return path.startswith(folder) & ~rest.contains("/") & (F.length(rest) > 0)
 

@@ -75,7 +75,7 @@ def run_ingest(spark: SparkSession, listing_stream: DataFrame, specs: dict, work
 
 def _landed_stream(spark, tables_dir):
     path = f"{tables_dir.rstrip('/')}/landed_files.parquet"
-    return path, _files.listing_of(read_stream(spark, path, 1))
+    return path, _files.listing_of(read_stream(spark, path))
 
 
 def stream_ingest(spark, tables_dir: str, folder: str = _files.INBOX) -> DataFrame:
