@@ -102,7 +102,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     # only sets that met another go on, with their words from the first line that has them
     wanted = sets.join(met, "set").groupBy("first.doc_id").agg(F.collect_list(F.struct("set", "first", "size", "bits", "rare")).alias("wanted"))
     found = let(F.split("text", "\n"), lambda x: F.transform("wanted", lambda w: w.withField("words", F.array_distinct(_words(x[w["first"]["line_no"]])))))
-    few = stored(docs.join(wanted, "doc_id").select(F.explode(found).alias("w")).select("w.*").dropDuplicates(["set"]), "line-words")
+    few = stored(docs.join(wanted, "doc_id").select(F.explode(found).alias("w")).select("w.*"), "line-words")
     entries = few.select("set", "first", "size", "bits", F.posexplode("rare").alias("at", "word"))
     # variants of one line all meet each other, but most resemble the earliest of them: comparing with that one settles them
     heads = entries.groupBy("word").agg(F.min(F.struct("first", "set", "size", "bits", "at")).alias("h")).select("word", "h.*")
