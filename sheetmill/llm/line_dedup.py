@@ -4,8 +4,8 @@ A line is the set of its words.  Two sets can only be as similar as asked if
 their rarest words overlap, so only these are compared: words are put in one
 order for all lines, rarest first, and sets meet if they share a word among
 their first few (prefix filter), are close in size (length filter), have
-enough words left after the shared one (position filter) and set nearly the same
-of 64 bits.  The Jaccard similarity of those that remain is worked out from the
+enough words left after the shared one (position filter) and nearly agree in 128
+bits that tell which groups hold an odd number of their words.  The Jaccard similarity of those that remain is worked out from the
 lines themselves.
 """
 
@@ -17,15 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .common import SPACES, let, stored
+from .common import let, stored
 
 # Words are counted by groups of their hashes, so that the table of counts has a fixed size.
 _GROUPS = 4096
 
 
-def _words(line: Column) -> Column:
-    """All words of a line that has one."""
-    return F.split(F.btrim(line, F.lit(" \t\n\x0b\f\r")), SPACES)
+def _words(text: Column) -> Column:
+    """All words of a text; splitting at one plain character is much faster than at a pattern."""
+    for space in "\t\n\x0b\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -35,31 +37,40 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _rarity(docs: DataFrame) -> str:
-    """SQL array with the rarity of each group of words: a small number for few occurrences in the corpus."""
-    words = docs.select(F.explode(F.split("text", SPACES)).alias("word"))
+    """SQL array with the rarity of each group of words, in the top 8 bits: a small number for few occurrences in the corpus."""
+    words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
     counts = dict(words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(_GROUPS - 1))).count().collect())
-    return f"array({', '.join(str(min(int(4 * math.log2(counts.get(g, 0) + 1)), 127)) for g in range(_GROUPS))})"
+    ranks = (min(int(4 * math.log2(counts.get(g, 0) + 1)), 127) for g in range(_GROUPS))
+    return f"array({', '.join(f'{rank << 56}L' for rank in ranks)})"
 
 
 def _ordered(words: Column, rarity: str) -> Column:
     """Hashes of the distinct words, those of the rarest first; the same order for every line."""
     place = F.expr(rarity)
-    rank = lambda h: place[h.bitwiseAND(F.lit(_GROUPS - 1)).cast("int")].cast("bigint")
-    key = lambda h: F.shiftleft(rank(h), 56).bitwiseOR(h.bitwiseAND(F.lit((1 << 56) - 1)))
-    return F.sort_array(F.transform(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))), key))
+
+    def key(word):
+        h = F.xxhash64(word)
+        return place[h.bitwiseAND(F.lit(_GROUPS - 1))].bitwiseOR(h.bitwiseAND(F.lit((1 << 56) - 1)))
+
+    return F.sort_array(F.array_distinct(F.transform(words, key)))
+
+
+def _odd_groups(keys: Column, half: int) -> Column:
+    """64 bits: which of 64 groups, of one half of all words, hold an odd number of the set's words."""
+    bits = [1 << i if i < 63 else -1 << 63 for i in range(64)]
+    flips = F.array(*map(F.lit, [*bits, *[0] * 64] if half else [*[0] * 64, *bits])).cast("array<bigint>")
+    return F.aggregate(keys, F.lit(0).cast("bigint"), lambda odd, k: odd.bitwiseXOR(flips[k.bitwiseAND(F.lit(127))]))
 
 
 def _signature(line: Column, rarity: str, similarity: float) -> Column:
-    """A struct of the set's hash and size, the first words that decide whom it meets, and 64 bits that its words set."""
+    """A struct of the set's hash and size, the first words that decide whom it meets, and 128 bits on its words."""
     def parts(keys):
         n = F.size(keys)
         first = n - F.ceil(n * F.lit(similarity) - 1e-9).cast("int") + 1
         # sets of fewer words are only as similar as asked if they are equal
         meets = F.when(n >= similarity / (1 - similarity) - 1e-9, F.slice(keys, 1, first)).otherwise(F.slice(keys, 1, 0))
         short = F.transform(meets, lambda k: k.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
-        bit = lambda k: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(k, 12).bitwiseAND(F.lit(63)).cast("int"))
-        bits = F.aggregate(keys, F.lit(0).cast("bigint"), lambda all_, k: all_.bitwiseOR(bit(k)))
-        return F.struct(F.xxhash64(keys).alias("set"), n.alias("size"), short.alias("rare"), bits.alias("bits"))
+        return F.struct(F.xxhash64(keys).alias("set"), n.alias("size"), short.alias("rare"), _odd_groups(keys, 0).alias("odd0"), _odd_groups(keys, 1).alias("odd1"))
     return let(_ordered(_words(line), rarity), parts)
 
 
@@ -68,8 +79,8 @@ def _may_match(similarity: float) -> Column:
     smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
     shared = F.ceil((F.col("a.size") + F.col("b.size")) * F.lit(similarity / (1 + similarity)) - 1e-9)
     reachable = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    # words in one set alone set at most as many bits that the other lacks
-    apart = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
+    # each word that only one set has changes one bit
+    apart = F.bit_count(F.col("a.odd0").bitwiseXOR(F.col("b.odd0"))) + F.bit_count(F.col("a.odd1").bitwiseXOR(F.col("b.odd1")))
     return ((F.col("a.word") == F.col("b.word")) & (smaller >= larger * F.lit(similarity) - 1e-9) & (reachable >= shared)
             & (apart <= F.col("a.size") + F.col("b.size") - 2 * shared))
 
@@ -94,18 +105,19 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         raise ValueError("similarity must lie between 0 and 1")
     rarity = _rarity(docs)
     lines = stored(_lines(docs).select("doc_id", "line_no", F.explode(F.array(_signature(F.col("line"), rarity, similarity))).alias("s"))
-                   .select("doc_id", "line_no", "s.set", "s.size", "s.rare", "s.bits"), "lines")
+                   .select("doc_id", "line_no", "s.set", "s.size", "s.rare", "s.odd0", "s.odd1"), "lines")
     # equal sets are compared once, by the first line that has them
-    sets = stored(lines.groupBy("set").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("size").alias("size"), F.first("rare").alias("rare"), F.first("bits").alias("bits")), "line-sets")
-    entries = sets.select("set", "size", "bits", F.posexplode("rare").alias("at", "word"))
+    sets = stored(lines.groupBy("set").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), *[F.first(c).alias(c) for c in ("size", "rare", "odd0", "odd1")]), "line-sets")
+    entries = sets.select("set", "size", "odd0", "odd1", F.posexplode("rare").alias("at", "word"))
     met = entries.alias("a").join(entries.alias("b"), (F.col("a.set") != F.col("b.set")) & _may_match(similarity), "left_semi").select("set").distinct()
     # only sets that met another go on, with their words from the first line that has them
-    wanted = sets.join(met, "set").groupBy("first.doc_id").agg(F.collect_list(F.struct("set", "first", "size", "bits", "rare")).alias("wanted"))
+    # (stored, so that Spark knows its size and need not shuffle the texts if it is small)
+    wanted = stored(sets.join(met, "set").groupBy("first.doc_id").agg(F.collect_list(F.struct("set", "first", "size", "odd0", "odd1", "rare")).alias("wanted")), "met-lines")
     found = let(F.split("text", "\n"), lambda x: F.transform("wanted", lambda w: w.withField("words", F.array_distinct(_words(x[w["first"]["line_no"]])))))
     few = stored(docs.join(wanted, "doc_id").select(F.explode(found).alias("w")).select("w.*"), "line-words")
-    entries = few.select("set", "first", "size", "bits", F.posexplode("rare").alias("at", "word"))
+    entries = few.select("set", "first", "size", "odd0", "odd1", F.posexplode("rare").alias("at", "word"))
     # variants of one line all meet each other, but most resemble the earliest of them: comparing with that one settles them
-    heads = entries.groupBy("word").agg(F.min(F.struct("first", "set", "size", "bits", "at")).alias("h")).select("word", "h.*")
+    heads = entries.groupBy("word").agg(F.min(F.struct("first", "set", "size", "odd0", "odd1", "at")).alias("h")).select("word", "h.*")
     late = stored(_resembling(entries, heads, few, similarity), "late-lines")
     others = _resembling(entries.join(late, "set", "left_anti"), entries, few, similarity)
     late = late.union(others).withColumn("late", F.lit(True))
@@ -116,7 +128,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 def _without_repeats(docs: DataFrame, similarity: float) -> DataFrame:
     """``docs`` with repeated lines taken from text, and their places in it as __gone (null: none)."""
     texts = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
-    gone = repeated_lines(texts, similarity).groupBy(F.col("doc_id").alias("__id")).agg(F.collect_set("line_no").alias("__gone"))
+    gone = stored(repeated_lines(texts, similarity).groupBy(F.col("doc_id").alias("__id")).agg(F.collect_set("line_no").alias("__gone")), "repeated-lines")
 
     def rest(lines):
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__gone"))
