@@ -99,6 +99,37 @@ def test_deliver_sends_in_order_and_stops(spark):
     assert len({r.idem_key for r in receipts}) == 3
 
 
+def test_using_receipts_sends_nothing_again(spark, scratch_dir):
+    def transport(src, batch, payload, key):
+        with open(f"{scratch_dir}/sent", "a") as f:
+            f.write(f"{src} {batch}\n")
+        return 200
+
+    rows = spark.createDataFrame([("f", 1, 2, "p"), ("f", 2, 1, "q")],
+                                 "source_file string, batch_no int, n_rows long, payload string")
+    receipts = deliver(rows, transport, pause=0)
+    assert receipts.count() == 2 and len(receipts.collect()) == 2
+    with open(f"{scratch_dir}/sent") as f:
+        assert f.read().splitlines() == ["f 1", "f 2"]
+
+
+def test_upsert_matches_only_keys_above_zero(spark):
+    columns = "record_id long, feed string, mdm_sort double, source_file string, fields array<string>"
+    old = spark.createDataFrame([(1, "wide105", 5.0, "a", ["5", "old"]), (2, "wide105", 0.0, "a", ["0", "x"]),
+                                 (3, "wide105", 0.0, "b", ["0", "y"]), (4, "wide105", None, None, ["", "z"]),
+                                 (5, "wide105", 8.0, "a", ["8", "stays"]), (6, "wide88", 5.0, "a", ["5", "other feed"])],
+                                columns)
+    incoming = spark.createDataFrame([("c", "5", ["5", "new"]), ("c", "7", ["7", "n"]), ("c", "0", ["0", "w"]),
+                                      ("c", "", ["", None])], "source_file string, mdm_sort string, fields array<string>")
+    once = target.upsert(old, incoming, "wide105")
+    got = {(r.record_id, r.mdm_sort, r.source_file, r.fields[1], r.action) for r in once.collect()}
+    assert got == {(1, 5.0, "c", "new", "updated"), (2, 0.0, "a", "x", "unchanged"), (3, 0.0, "b", "y", "unchanged"),
+                   (4, None, None, "z", "unchanged"), (5, 8.0, "a", "stays", "unchanged"), (None, 7.0, "c", "n", "added"),
+                   (None, 0.0, "c", "w", "added"), (None, None, "c", None, "added")}
+    twice = target.upsert(once.drop("action"), incoming, "wide105")
+    assert sorted(map(str, twice.drop("action").collect())) == sorted(map(str, once.drop("action").collect()))
+
+
 def test_purge_keeps_null_zero_negative(spark):
     t = spark.createDataFrame([(1, "wide105", 5.0), (2, "wide105", 0.0), (3, "wide105", -1.0), (4, "wide105", None),
                                (5, "wide105", 0.5), (6, "wide88", 7.0)],
