@@ -267,6 +267,11 @@ def timestamp_text(ts: Column) -> Column:
     return F.when(full.endswith(" 00:00:00"), F.substring(full, 1, 10)).otherwise(full)
 
 
+def digest(c) -> Column:
+    """A short text that differs whenever the values of an array differ, for comparing wide rows."""
+    return F.sha2(F.to_json(F.struct(_c(c).alias("v"))), 256)
+
+
 def csv_field(c) -> Column:
     """One CSV field: backslashes doubled; quoted when it holds , " CR or LF."""
     v = F.replace(_c(c), F.lit("\\"), F.lit("\\\\"))

@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cells as C
-from ..spec import FIXED_FEEDS, FeedSpec
+from ..spec import FIXED_FEEDS
 from ..sources.tables import read_table, specs_of
 from . import rules, shape
 
 
 # Reference SQL (DuckDB, tables as views).  KEYED_ROWS_SQL ends with the CTE ``k``: one row per
-# distinct data row of every loadable fixed-layout file with its dedup key.
+# distinct data row of every wide enough fixed-layout file with its dedup key.
 KEYED_ROWS_SQL = r"""
-WITH m AS (SELECT * FROM (VALUES ('wide105', 'NWU WCDM', false), ('wide88', 'ESG MDM', true),
-                                 ('typed101', 'SCU WCDM', false)) v(feed, marker, binary_only)),
+WITH m AS (SELECT * FROM (VALUES ('wide105', 'NWU WCDM'), ('wide88', 'ESG MDM'), ('typed101', 'SCU WCDM'))
+           v(feed, marker)),
 w AS (SELECT feed, count(*) AS width FROM (SELECT DISTINCT feed, position FROM feed_layouts) GROUP BY feed),
 r AS (SELECT DISTINCT ON (source_file, row_no) source_file, row_no, cells FROM sheet_rows),
 f AS (SELECT source_file, max(len(cells)) AS n_cells FROM r GROUP BY source_file),
@@ -32,8 +32,7 @@ rows AS (
   FROM r JOIN f USING (source_file)
   JOIN m ON contains(regexp_replace(r.source_file, '^.*/', ''), m.marker)
   JOIN w ON w.feed = m.feed
-  WHERE r.row_no >= 3 AND f.n_cells >= w.width
-    AND (NOT m.binary_only OR lower(r.source_file) LIKE '%.xlsb')),
+  WHERE r.row_no >= 3 AND f.n_cells >= w.width),
 n AS (
   SELECT *, CASE WHEN raw IS NULL OR raw IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan',
                  '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL
@@ -60,7 +59,8 @@ raw AS (
   SELECT DISTINCT source_file, row_no, 'raw88' AS feed, CAST(row_no AS VARCHAR) AS dedup_key FROM sheet_rows
   WHERE contains(regexp_replace(source_file, '^.*/', ''), 'SWU MDM') AND lower(source_file) LIKE '%.xlsb'
     AND row_no >= 4),
-a AS (SELECT source_file, row_no, feed, dedup_key FROM k UNION ALL SELECT * FROM raw)
+a AS (SELECT source_file, row_no, feed, dedup_key FROM k WHERE feed <> 'wide88' OR lower(source_file) LIKE '%.xlsb'
+      UNION ALL SELECT * FROM raw)
 SELECT source_file, feed, count(DISTINCT row_no) AS rows_read, count(DISTINCT dedup_key) AS rows_kept,
        count(DISTINCT row_no) - count(DISTINCT dedup_key) AS rows_removed,
        count(DISTINCT row_no) FILTER (WHERE dedup_key = '' AND feed <> 'raw88') AS unkeyed_rows
@@ -68,24 +68,26 @@ FROM a GROUP BY source_file, feed
 """
 
 
-def key_rows(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
-    """(source_file, row_no, dedup_key, feed) of a feed's loadable data rows."""
-    rows = shape.loadable_rows(sheet_rows, spec)
-    return rules.key_text(spec, rows, keep=("source_file", "row_no")).withColumn("feed", F.lit(spec.name))
+def with_key(rows: DataFrame, specs, keep) -> DataFrame:
+    """``keep`` plus ``dedup_key``, the text by which each row's feed tells items apart ('' when missing).
 
-
-def all_key_rows(sheet_rows: DataFrame, specs: dict) -> DataFrame:
-    """(source_file, row_no, dedup_key, feed) of all fixed-layout feeds in one pass."""
-    chosen = [specs[n] for n in FIXED_FEEDS]
-    rows = shape.loadable_rows_multi(sheet_rows, chosen)
-    before = [s.name for s in chosen if s.dedup == "before"]
-    df = rows.select("source_file", "row_no", "feed", rules.key_number(chosen[0]).alias("_k"))
-    df = df.select("source_file", "row_no", "feed", F.coalesce(C.number_text(F.col("_k")), F.lit("")).alias("_t"))
+    Feeds that de-duplicate after cleansing compare the formatted key; the
+    others compare the key number itself, printed with all its digits.
+    """
+    df = rows.select(*keep, rules.key_number(specs[0]).alias("_k"))
+    df = df.select(*keep, F.coalesce(C.number_text(F.col("_k")), F.lit("")).alias("_t"))
     key = F.col("_t")
-    for spec in chosen:
+    for spec in specs:
         if spec.dedup != "before":
             key = F.when(F.col("feed") == spec.name, C.formatter(spec.columns[0].cls)(F.col("_t"))).otherwise(key)
-    return df.select("source_file", "row_no", key.alias("dedup_key"), "feed")
+    return df.select(*keep, key.alias("dedup_key"))
+
+
+def all_key_rows(sheet_rows: DataFrame, specs: dict, binary_names_only: bool = False) -> DataFrame:
+    """(source_file, row_no, feed, dedup_key) of all fixed-layout feeds in one pass."""
+    chosen = [specs[n] for n in FIXED_FEEDS]
+    rows = shape.loadable_rows_multi(sheet_rows, chosen, binary_names_only)
+    return with_key(rows, chosen, ("source_file", "row_no", "feed"))
 
 
 def first_per_key(rows: DataFrame, key: str, keep_cols=(), group=("source_file",)) -> DataFrame:
@@ -139,7 +141,7 @@ def audit_of(sheet_rows: DataFrame, specs: dict) -> DataFrame:
 
     Two partial aggregations: distinct rows per (file, key), then per file.
     """
-    keys = all_key_rows(sheet_rows, specs).select("source_file", "feed", "row_no", "dedup_key")
+    keys = all_key_rows(sheet_rows, specs, binary_names_only=True).select("source_file", "feed", "row_no", "dedup_key")
     raw = specs["raw88"]
     raw_rows = shape.loadable_rows(sheet_rows, raw).select(
         "source_file", F.lit(raw.name).alias("feed"), "row_no",
@@ -176,7 +178,7 @@ def key_conflicts_of(kept: DataFrame) -> DataFrame:
     return (kept.filter(F.col("mdm_sort") != "")
             .groupBy("feed", "mdm_sort")
             .agg(F.count_distinct("source_file").alias("n_files"),
-                 F.count_distinct("fields").alias("n_versions"),
+                 F.count_distinct(C.digest("fields")).alias("n_versions"),
                  F.min("source_file").alias("first_file"), F.max("source_file").alias("last_file"))
             .filter(F.col("n_files") >= 2))
 

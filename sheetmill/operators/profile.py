@@ -38,7 +38,7 @@ def _mapped_with_class(spark, tables_dir: str) -> DataFrame:
     specs = specs_of(spark, tables_dir)
     chosen = [specs[n] for n in FIXED_FEEDS]
     sheet_rows = read_table(spark, tables_dir, "sheet_rows")
-    rows = shape.distinct_rows(shape.loadable_rows_multi(sheet_rows, chosen))
+    rows = shape.distinct_rows(shape.loadable_rows_multi(sheet_rows, chosen, binary_names_only=False))
 
     def meta(spec, cols):
         return F.array(*[F.struct(F.lit(c.position).alias("position"), F.lit(c.label).alias("label"),

@@ -199,7 +199,7 @@ def key_text(spec: FeedSpec, rows: DataFrame, keep=("source_file", "row_no")) ->
 def apply_column_rules_of(sheet_rows: DataFrame, specs: dict, with_labels: bool = False) -> DataFrame:
     """Cleansed loaded cells of every fixed-layout feed, one pass over the sheet rows."""
     chosen = [specs[n] for n in FIXED_FEEDS]
-    rows = shape.distinct_rows(shape.loadable_rows_multi(sheet_rows, chosen))
+    rows = shape.distinct_rows(shape.loadable_rows_multi(sheet_rows, chosen, binary_names_only=False))
     df = cleansed_frame_multi(rows, chosen, keep=("feed", "source_file", "row_no"))
 
     def meta(spec, cols):

@@ -88,9 +88,12 @@ def loadable_rows(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
     return data_rows(rows, spec)
 
 
-def loadable_rows_multi(sheet_rows: DataFrame, specs) -> DataFrame:
+def loadable_rows_multi(sheet_rows: DataFrame, specs, binary_names_only: bool = True) -> DataFrame:
     """Loadable data rows of several feeds in one pass, with a ``feed`` column.
 
+    Feeds that read binary workbooks only load files named so; reports on the
+    sheets themselves look at all files (``binary_names_only=False``).
+
     One scan reads the rows of every feed (the markers are OR-ed into the
     pushed filter), and each row is checked against its own feed's width and
     first data row; all rows of a sheet have the same number of cells.
@@ -99,7 +102,7 @@ def loadable_rows_multi(sheet_rows: DataFrame, specs) -> DataFrame:
     conds = []
     for spec in specs:
         cond = marker_filter(spec)
-        if spec.binary_only:
+        if spec.binary_only and binary_names_only:
             cond = cond & ends_with_binary_workbook(F.col("source_file"))
         conds.append((spec, cond))
     any_feed = conds[0][1]
@@ -278,15 +281,14 @@ def promote_header(spark, tables_dir: str) -> DataFrame:
 def preview_rows(spark, tables_dir: str) -> DataFrame:
     """The five lowest data rows of every sheet, for a person to eyeball.
 
-    ``row_number() <= 5`` plans as a window group limit, so each task keeps
-    five rows per file before the shuffle.
+    ``dense_rank() <= 5`` plans as a window group limit, so each task keeps the
+    rows of five row numbers per file before the shuffle; copies go last.
     """
-    rows = distinct_rows(read_table(spark, tables_dir, "sheet_rows"))
+    rows = read_table(spark, tables_dir, "sheet_rows")
     first = F.when(file_name(F.col("source_file")).contains("SWU MDM"), 4).otherwise(3)
     w = Window.partitionBy("source_file").orderBy("row_no")
-    return (rows.filter(F.col("row_no") >= first)
-            .withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= 5)
-            .select("source_file", "row_no", "cells"))
+    lowest = rows.filter(F.col("row_no") >= first).withColumn("rn", F.dense_rank().over(w)).filter(F.col("rn") <= 5)
+    return distinct_rows(lowest).select("source_file", "row_no", "cells")
 
 
 def _union(parts):

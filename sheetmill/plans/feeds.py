@@ -20,22 +20,16 @@ from ..sources.tables import read_table, specs_of
 
 
 def load_ready_rows_multi(rows: DataFrame, specs) -> DataFrame:
-    """Cleanse and keep the first row of each key per file, for rows of several feeds at once.
+    """Keep the first row of each key per file and cleanse it, for rows of several feeds at once.
 
     ``rows`` are loadable data rows ``(feed, source_file, row_no, cells,
-    kinds)``.  Feeds that de-duplicate after cleansing compare the formatted
-    key; the others compare the raw key number (printed as text, '' when
-    missing), so ``1`` and ``1.0`` collide there while ``1.001`` and ``1.004``
-    do not.  The first row per (feed, file, key) is a partial aggregation.
+    kinds)``.  The key comes from the first cell alone, so only the rows that
+    stay are cleansed, after the shuffle that finds them.
     """
     specs = list(specs)
-    before = [s.name for s in specs if s.dedup == "before"]
-    raw_key = F.coalesce(C.number_text(rules.key_number(specs[0])), F.lit(""))
-    dk = F.when(F.col("feed").isin(*before), raw_key) if before else F.lit(None).cast("string")
-    rows = rows.select("feed", "source_file", "row_no", "cells", "kinds", dk.alias("_dk"))
-    df = rules.cleansed_frame_multi(rows, specs, keep=("feed", "source_file", "row_no", "_dk"))
-    df = df.withColumn("_key", F.coalesce(F.col("_dk"), F.get(F.col("fields"), 0)))
-    kept = dedup.first_per_key(df, "_key", ("fields",), group=("feed", "source_file"))
+    keyed = dedup.with_key(rows, specs, ("feed", "source_file", "row_no", "cells", "kinds"))
+    first = dedup.first_per_key(keyed, "dedup_key", ("cells", "kinds"), group=("feed", "source_file"))
+    kept = rules.cleansed_frame_multi(first, specs, keep=("feed", "source_file", "row_no"))
     return kept.select("feed", "source_file", "row_no", F.get(F.col("fields"), 0).alias("mdm_sort"), "fields")
 
 
