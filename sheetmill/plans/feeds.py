@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cells as C
-from ..operators import dedup, payloads, rules, shape
+from ..operators import batches, dedup, payloads, profile, responses, rules, shape, target
+from ..sinks import csv_files, delivery, snapshots
+from ..sources.tables import read_table, specs_of, work_dir
 from ..spec import FIXED_FEEDS, FeedSpec
-from ..sources.tables import read_table, specs_of
 
 
 def load_ready_rows_multi(rows: DataFrame, specs) -> DataFrame:
@@ -57,18 +58,20 @@ def kept_rows(sheet_rows: DataFrame, spec: FeedSpec, specs: dict | None = None)
     return load_ready_rows_multi(shape.loadable_rows_multi(sheet_rows, [spec]), layouts).drop("feed")
 
 
-def loading_files(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
-    """(source_file) of the feed's files that load now: a cheap scan, no cleansing."""
-    return shape.loadable_rows(sheet_rows, spec).select("source_file").distinct()
-
-
-def kept_rows_all(spark, tables_dir: str) -> DataFrame:
+def kept_rows_all(spark, tables_dir: str, feeds=FIXED_FEEDS) -> DataFrame:
     """Kept rows of all fixed-layout feeds, with a ``feed`` column."""
-    specs = [specs_of(spark, tables_dir)[n] for n in FIXED_FEEDS]
+    specs = [specs_of(spark, tables_dir)[n] for n in feeds]
     sheet_rows = read_table(spark, tables_dir, "sheet_rows")
     return load_ready_rows_multi(shape.loadable_rows_multi(sheet_rows, specs), specs)
 
 
+def loading_files_all(spark, tables_dir: str, feeds=FIXED_FEEDS) -> DataFrame:
+    """(feed, source_file) of the files that load now: a cheap scan, no cleansing."""
+    specs = [specs_of(spark, tables_dir)[n] for n in feeds]
+    rows = shape.loadable_rows_multi(read_table(spark, tables_dir, "sheet_rows"), specs)
+    return rows.select("feed", "source_file").distinct()
+
+
 def _feed(spark, tables_dir: str, name: str) -> DataFrame:
     specs = specs_of(spark, tables_dir)
     return kept_rows(read_table(spark, tables_dir, "sheet_rows"), specs[name], specs)
@@ -120,53 +123,139 @@ def quarantine_of(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
                         reason.alias("reason"))
 
 
+def _delivered(rows: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The rows whose batch was sent with status 200."""
+    numbered = batches.number_rows(rows).withColumn("batch_no", batches.batch_of(F.col("seq")))
+    return numbered.join(receipts.filter("status = 200"), ["source_file", "batch_no"], "left_semi")
+
+
 def run_feed(spark, tables_dir: str, feed: str, out_root: str, transport=None, pause: float = 1.0) -> dict:
     """One load cycle of a feed over the decoded sheets, with all its side effects.
 
-    Writes under ``out_root/<feed>/``: the quarantine report, the per-file
-    audit, one staged CSV per workbook, the payloads (bulk XML per file, or
-    JSON batches delivered through ``transport`` with one receipt per sent
-    batch) and a new version of the feed's target snapshot.  Fixed-layout
-    feeds purge keys above zero and load; when no file loads, the previous
-    snapshot stays current.  raw88 appends without a purge.
+    Writes new versions of these tables under ``out_root/<feed>/``: the
+    quarantine report, the per-file audit, headers without a target field
+    (fixed layouts), the receipts of staged CSVs and of deliveries, and the
+    feed's target.  The workbooks are staged as CSV files in ``staged_csv``.
+
+    Fixed-layout feeds send one XML payload per file through ``transport`` (see
+    :func:`sinks.delivery.deliver_bulk`), purge keys above zero and load the
+    files that the service accepts; if there is none, the target stays as it
+    is.  raw88 sends JSON batches (see :func:`sinks.delivery.deliver`) and
+    appends the rows of those that arrived, without a purge.  Without a
+    transport, payloads are kept in ``delivered`` and count as accepted.
     """
-    from ..operators import target as _target
-    from ..sinks import csv_files, delivery, snapshots
-
     specs = specs_of(spark, tables_dir)
     spec = specs[feed]
     root = f"{out_root.rstrip('/')}/{feed}"
     sheet_rows = read_table(spark, tables_dir, "sheet_rows")
     feed_sheet = shape.feed_rows(sheet_rows, spec).drop("feed")
 
-    quarantine = quarantine_of(sheet_rows, spec)
-    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
-    audit = dedup.audit_of(sheet_rows, specs).filter(F.col("feed") == feed)
-    audit.write.mode("overwrite").parquet(f"{root}/audit")
-    staged = csv_files.stage_csv(feed_sheet, specs, f"{root}/staged_csv")
-    staged.write.mode("overwrite").parquet(f"{root}/staged_receipts")
+    snapshots.publish(quarantine_of(sheet_rows, spec), f"{root}/quarantine")
+    snapshots.publish(dedup.audit_of(feed_sheet, specs).filter(F.col("feed") == feed), f"{root}/audit")
+    snapshots.publish(csv_files.stage_csv(feed_sheet, specs, f"{root}/staged_csv"), f"{root}/staged_receipts")
 
     current = snapshots.read_current(spark, f"{root}/target")
     if current is None:
         current = read_table(spark, tables_dir, "target_records").filter(F.col("feed") == feed).select(
-            *_target.SNAPSHOT_COLUMNS)
+            *target.SNAPSHOT_COLUMNS)
     result = {"root": root}
     if spec.fixed:
-        kept = kept_rows(sheet_rows, spec, specs)
-        csvs = payloads.assemble_csv(kept.withColumn("feed", F.lit(feed)), specs)
-        ids = payloads.field_ids_of(read_table(spark, tables_dir, "feed_layouts"))
-        payloads.bulk_payloads(csvs, ids).write.mode("overwrite").parquet(f"{root}/payloads")
-        result["purged"] = current.filter(~_target.purge_keeps(F.col("mdm_sort"))).count()
-        snapshot = _target.refresh(current.withColumn("feed", F.lit(feed)), kept, loading_files(sheet_rows, spec), feed)
+        drift = profile.schema_drift_of(feed_sheet, specs).filter("expected is null")
+        snapshots.publish(drift, f"{root}/unmapped_headers")
+        kept = snapshots.published(kept_rows(sheet_rows, spec, specs).withColumn("feed", F.lit(feed)), f"{root}/rows")
+        answers = send_bulk(kept, specs, read_table(spark, tables_dir, "feed_layouts"), root, transport)
+        accepted = answers.filter("success").select("source_file")
+        result["purged"] = 0 if accepted.isEmpty() else current.filter(~target.purge_keeps(F.col("mdm_sort"))).count()
+        snapshot = target.refresh(current, kept.join(accepted, "source_file", "left_semi"), accepted, feed)
     else:
-        batches_df = raw_batches(sheet_rows, spec)
-        transport = transport or delivery.FileTransport(f"{root}/delivered")
-        receipts = delivery.deliver(batches_df, transport, pause)
-        receipts.write.mode("overwrite").parquet(f"{root}/receipts")
-        rows = shape.raw_data_cells(sheet_rows, spec, binary_names_only=True)
-        incoming = rows.select(F.lit(None).cast("long").alias("record_id"), F.lit(feed).alias("feed"),
-                               C.coerce_number(F.get(F.col("cells"), 0)).alias("mdm_sort"), "source_file",
-                               F.col("cells").alias("fields"))
-        snapshot = current.unionByName(incoming)
+        receipts = delivery.deliver(raw_batches(sheet_rows, spec),
+                                    transport or delivery.FileTransport(f"{root}/delivered"), pause)
+        snapshots.publish(receipts, f"{root}/receipts")
+        rows = _delivered(shape.raw_data_cells(sheet_rows, spec, binary_names_only=True), receipts)
+        snapshot = current.unionByName(raw_records(rows))
     result["snapshot"] = snapshots.publish(snapshot, f"{root}/target")
     return result
+
+
+def raw_records(rows: DataFrame) -> DataFrame:
+    """raw88 data rows as target records: the first cell is the key, missing cells are null."""
+    return rows.select(F.lit(None).cast("long").alias("record_id"), F.lit("raw88").alias("feed"),
+                       C.coerce_number(rules.cell(0)).alias("mdm_sort"), "source_file",
+                       F.transform("cells", lambda v: C.null_missing(v)).alias("fields"))
+
+
+def send_bulk(kept: DataFrame, specs: dict, layouts: DataFrame, root: str, transport=None,
+              last: DataFrame | None = None) -> DataFrame:
+    """Send the kept rows of every file as one payload; the judged answers, one per file.
+
+    ``last`` gives files their ``last_status`` and ``last_body``, which the
+    default transport answers again.
+    """
+    bulk = payloads.bulk_payloads(payloads.assemble_csv(kept, specs), payloads.field_ids_of(layouts))
+    if last is not None:
+        bulk = bulk.join(last, "source_file", "left")
+    return responses.judged(delivery.deliver_bulk(bulk, transport or delivery.KeepingTransport(f"{root}/delivered"), root))
+
+
+def deliver_bulk_loads(spark, tables_dir: str, root: str | None = None, transport=None) -> DataFrame:
+    """Send every fixed-layout file's payload once, judge the answers and load what was accepted.
+
+    Returns one receipt per file.  The new targets of all fixed-layout feeds
+    become a version of the table ``target`` below ``root`` (default: the
+    session's work folder).  By default payloads are kept as files and the
+    service's last logged answer for each file is taken as its answer.
+    """
+    root = root or work_dir(spark, "bulk_loads")
+    specs = specs_of(spark, tables_dir)
+    kept = snapshots.published(kept_rows_all(spark, tables_dir), f"{root}/rows")
+    last = (read_table(spark, tables_dir, "load_responses").groupBy("source_file")
+            .agg(F.max(F.struct("response_id", "status", "body")).alias("a"))
+            .select("source_file", F.col("a.status").alias("last_status"), F.col("a.body").alias("last_body")))
+    answers = send_bulk(kept, specs, read_table(spark, tables_dir, "feed_layouts"), root, transport, last)
+    accepted = answers.filter("success").select("source_file")
+    loaded = kept.join(accepted, "source_file", "left_semi")
+    current = read_table(spark, tables_dir, "target_records").filter(F.col("feed").isin(*FIXED_FEEDS))
+    snapshots.publish(target.refresh_feeds(current, loaded, loaded.select("feed", "source_file").distinct()), f"{root}/target")
+    return answers.select("source_file", "n_rows", "status", "success", "added", "errtext")
+
+
+def resend_open_loads(spark, tables_dir: str) -> DataFrame:
+    """Every payload that the target service has not accepted yet, to resume loading after failures.
+
+    A fixed-layout file is open unless its latest answer is a success, as each
+    load replaces the last; a JSON batch is open unless any of its answers has
+    status 200, as batches add up.
+    """
+    specs = specs_of(spark, tables_dir)
+    answers = responses.parse_responses(read_table(spark, tables_dir, "load_responses"))
+    done = answers.groupBy("source_file").agg(F.max(F.struct("response_id", "success")).alias("last")).filter("last.success")
+    kept = kept_rows_all(spark, tables_dir).join(done, "source_file", "left_anti")
+    bulk = payloads.bulk_payloads(payloads.assemble_csv(kept, specs),
+                                  payloads.field_ids_of(read_table(spark, tables_dir, "feed_layouts"))).drop("feed")
+    arrived = answers.filter("status = 200").select("source_file", "batch_no").distinct()
+    return bulk.unionByName(feed_raw88(spark, tables_dir).join(arrived, ["source_file", "batch_no"], "left_anti"))
+
+
+def quote_renewals(spark, tables_dir: str, day: str = "2026-07-01") -> DataFrame:
+    """Per supplier contact: items quoted, quotes that end before ``day`` or without a date, and the next end.
+
+    Items are keys above zero of the fixed-layout feeds.  If several rows of an
+    item name the same contact, the latest known end date counts.
+    """
+    specs = specs_of(spark, tables_dir)
+
+    def value(label):
+        at = {n: [c.label for c in specs[n].loaded].index(label) for n in FIXED_FEEDS
+              if label in [c.label for c in specs[n].loaded]}
+        place = F.create_map(*[F.lit(x) for pair in at.items() for x in pair])[F.col("feed")]
+        return F.get(F.col("fields"), place)
+
+    rows = (kept_rows_all(spark, tables_dir).filter(F.col("mdm_sort").try_cast("double") > 0)
+            .select("feed", "mdm_sort", C.normalize_email(value("Quote - Contact E-mail")).alias("contact"),
+                    C.coerce_timestamp(C.null_missing(value("Quote End Date"))).cast("date").alias("ends"))
+            .filter("contact <> ''"))
+    items = rows.groupBy("contact", "feed", "mdm_sort").agg(F.max("ends").alias("ends"))
+    ended = F.col("ends") < F.lit(day).cast("date")
+    return items.groupBy("contact").agg(
+        F.count("*").alias("n_items"), F.count_if(ended).alias("n_expired"), F.count_if(F.col("ends").isNull()).alias("n_undated"),
+        F.min(F.when(~ended, F.col("ends"))).alias("next_end"))

@@ -8,15 +8,17 @@ load-ready rows read it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators import shape
+from ..functions import cells as C
+from ..operators import profile, shape, target
+from ..sinks import snapshots
 from ..sources import files as _files
-from ..sources.tables import read_table, specs_of
+from ..sources.tables import read_table, specs_of, work_dir
 from ..sources.workbooks import decode, extension
-from ..spec import ALL_FEEDS, FIXED_FEEDS
-from .feeds import load_ready_rows
+from ..spec import ALL_FEEDS, FIXED_FEEDS, file_name
+from .feeds import load_ready_rows_multi, raw_records
 
 
 def decoder_for(feed: F.Column, path: F.Column) -> F.Column:
@@ -27,73 +29,85 @@ def decoder_for(feed: F.Column, path: F.Column) -> F.Column:
 
 
 class Cycle:
-    """The frames of one ingest cycle over a listing of file versions."""
+    """The frames of one ingest cycle over ``files``, listing rows with one version per path."""
 
-    def __init__(self, listing: DataFrame, specs: dict, folder: str = _files.INBOX, materialize: bool = True):
+    def __init__(self, files: DataFrame, specs: dict):
         self.specs = specs
-        scan = _files.scanned(listing, folder)
-        self.routed = _files.routes(scan).withColumn("decoder", decoder_for(F.col("feed"), F.col("path")))
+        self.routed = _files.routes(files).distinct().withColumn("decoder", decoder_for(F.col("feed"), F.col("path")))
         jobs = self.routed.select("path", "decoder").distinct()
-        grid = decode(scan.join(jobs, "path"), F.col("decoder"))
-        self.grid = grid.checkpoint(eager=True) if materialize else grid
+        self.grid = decode(files.join(jobs, "path"), F.col("decoder")).checkpoint(eager=True)
 
-    def quarantine(self) -> DataFrame:
-        """(path, feed, status, reason) for every routed file and feed."""
+    def _by_feed(self, value) -> F.Column:
+        return F.create_map(*[F.lit(x) for n in ALL_FEEDS for x in (n, value(self.specs[n]))])[F.col("feed")]
+
+    def _judged(self) -> DataFrame:
         facts = (self.grid.groupBy("path", "decoder")
                  .agg(F.max("error").alias("error"), F.max(F.size("cells")).alias("n_cells")))
-        layout = F.lit(None).cast("int")
-        for name in FIXED_FEEDS:
-            layout = F.when(F.col("feed") == name, F.lit(self.specs[name].width)).otherwise(layout)
         df = self.routed.join(facts, ["path", "decoder"], "left")
         unreadable = (F.col("decoder") == "none") | F.col("error").isNotNull()
-        narrow = layout.isNotNull() & (F.coalesce(F.col("n_cells"), F.lit(0)) < layout)
+        narrow = F.coalesce(F.col("n_cells"), F.lit(0)) < self._by_feed(lambda s: s.width if s.fixed else 0)
         reason = F.when(unreadable, F.lit("unreadable")).when(narrow, F.lit("too_narrow"))
-        return df.select("path", "feed", F.when(reason.isNull(), "loaded").otherwise("failed").alias("status"),
+        return df.select("path", "feed", "decoder", F.when(reason.isNull(), "loaded").otherwise("failed").alias("status"),
                          reason.alias("reason"))
 
-    def loaded_rows(self, feed: str) -> DataFrame:
-        """Sheet rows ``(source_file, row_no, cells, kinds)`` of the feed's loaded files."""
-        ok = self.quarantine().filter((F.col("feed") == feed) & (F.col("status") == "loaded"))
-        dec = "xlsb" if feed in ("wide88", "raw88") else None
-        rows = self.grid.filter(F.col("error").isNull() & F.col("row_no").isNotNull())
-        if dec:
-            rows = rows.filter(F.col("decoder") == dec)
-        rows = rows.join(ok.select("path").distinct(), "path", "left_semi")
-        return rows.select(F.col("path").alias("source_file"), "row_no", "cells", "kinds")
-
-    def kept(self, feed: str) -> DataFrame:
-        spec = self.specs[feed]
-        rows = shape.data_rows(self.loaded_rows(feed), spec)
-        return load_ready_rows(rows, spec)
+    def quarantine(self) -> DataFrame:
+        """(path, feed, status, reason) for every routed file and feed."""
+        return self._judged().drop("decoder")
+
+    def loaded_files(self) -> DataFrame:
+        """(feed, source_file) of the files that load."""
+        return self.quarantine().filter("status = 'loaded'").select("feed", F.col("path").alias("source_file"))
+
+    def rows(self, feeds=ALL_FEEDS) -> DataFrame:
+        """(feed, source_file, row_no, cells, kinds): all sheet rows of the loaded files, for each of their feeds."""
+        loaded = self._judged().filter((F.col("status") == "loaded") & F.col("feed").isin(*feeds))
+        readable = self.grid.filter(F.col("error").isNull() & F.col("row_no").isNotNull())
+        return (readable.join(loaded.select("path", "decoder", "feed"), ["path", "decoder"])
+                .select("feed", F.col("path").alias("source_file"), "row_no", "cells", "kinds"))
+
+    def data(self, feeds=ALL_FEEDS) -> DataFrame:
+        """The rows below each sheet's headers."""
+        return self.rows(feeds).filter(F.col("row_no") >= self._by_feed(lambda s: s.first_data_row))
 
     def kept_all(self) -> DataFrame:
-        parts = [self.kept(f).select(F.lit(f).alias("feed"), F.col("source_file").alias("path"), "row_no",
-                                     "mdm_sort", "fields") for f in FIXED_FEEDS]
-        return shape._union(parts)
+        """Load-ready rows of the fixed-layout feeds."""
+        kept = load_ready_rows_multi(self.data(FIXED_FEEDS), [self.specs[n] for n in FIXED_FEEDS])
+        return kept.withColumnRenamed("source_file", "path")
+
+    def audit(self, kept: DataFrame) -> DataFrame:
+        """(feed, path, rows_read, rows_kept, rows_removed) of every loaded file; ``kept`` are its load-ready rows."""
+        read = self.data().groupBy("feed", F.col("source_file").alias("path")).agg(F.count_distinct("row_no").alias("rows_read"))
+        n = kept.groupBy("feed", "path").agg(F.count("*").alias("n"))
+        rows_kept = F.when(F.col("feed").isin(*FIXED_FEEDS), F.coalesce("n", F.lit(0))).otherwise(F.col("rows_read"))
+        return (read.join(n, ["feed", "path"], "left").withColumn("rows_kept", rows_kept)
+                .select("feed", "path", "rows_read", "rows_kept", (F.col("rows_read") - F.col("rows_kept")).alias("rows_removed")))
+
+    def unmapped_headers(self) -> DataFrame:
+        """Headers of fixed-layout sheets that no layout column takes."""
+        return profile.schema_drift_of(self.rows(FIXED_FEEDS).drop("feed"), self.specs).filter("expected is null")
+
+    def publish(self, root: str) -> DataFrame:
+        """Write the load-ready rows and the cycle's reports as new versions below ``root``; the rows come last."""
+        snapshots.publish(self.quarantine(), f"{root}/quarantine")
+        snapshots.publish(self.unmapped_headers(), f"{root}/unmapped_headers")
+        kept = snapshots.published(self.kept_all(), f"{root}/rows")
+        snapshots.publish(self.audit(kept), f"{root}/audit")
+        return kept
 
     def report(self) -> DataFrame:
-        q = self.quarantine()
-        files = q.groupBy("feed").agg(F.count("*").alias("files_routed"),
-                                      F.sum((F.col("status") == "loaded").cast("long")).alias("files_loaded"),
-                                      F.sum((F.col("status") == "failed").cast("long")).alias("files_failed"))
-        read, kept = [], []
-        for f in ALL_FEEDS:
-            spec = self.specs[f]
-            data = shape.distinct_rows(shape.data_rows(self.loaded_rows(f), spec))
-            read.append(data.select(F.lit(f).alias("feed")))
-            kept.append(self.kept(f).select(F.lit(f).alias("feed")) if spec.fixed else
-                        data.select(F.lit(f).alias("feed")))
-        counts = (shape._union(read).groupBy("feed").agg(F.count("*").alias("rows_read"))
-                  .join(shape._union(kept).groupBy("feed").agg(F.count("*").alias("rows_kept")), "feed", "left"))
+        files = self.quarantine().groupBy("feed").agg(
+            F.count("*").alias("files_routed"), F.count_if(F.col("status") == "loaded").alias("files_loaded"),
+            F.count_if(F.col("status") == "failed").alias("files_failed"))
+        counts = self.audit(self.kept_all()).groupBy("feed").agg(F.sum("rows_read").alias("rows_read"),
+                                                                F.sum("rows_kept").alias("rows_kept"))
         return (files.join(counts, "feed", "left")
                 .select("feed", "files_routed", "files_loaded", "files_failed",
-                        F.coalesce("rows_read", F.lit(0)).cast("long").alias("rows_read"),
-                        F.coalesce("rows_kept", F.lit(0)).cast("long").alias("rows_kept")))
+                        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows_read", "rows_kept")]))
 
 
-def _cycle(spark, tables_dir: str, folder: str = _files.INBOX) -> Cycle:
+def _cycle(spark, tables_dir: str, folder: str) -> Cycle:
     listing = _files.listing_of(read_table(spark, tables_dir, "landed_files"))
-    return Cycle(listing, specs_of(spark, tables_dir), folder)
+    return Cycle(_files.scanned(listing, folder), specs_of(spark, tables_dir))
 
 
 def quarantine_files(spark, tables_dir: str, folder: str = _files.INBOX) -> DataFrame:
@@ -101,11 +115,80 @@ def quarantine_files(spark, tables_dir: str, folder: str = _files.INBOX) -> Data
     return _cycle(spark, tables_dir, folder).quarantine()
 
 
-def folder_ingest(spark, tables_dir: str, folder: str = _files.INBOX) -> DataFrame:
-    """Load-ready rows of all fixed-layout feeds from one cycle over the inbox."""
-    return _cycle(spark, tables_dir, folder).kept_all()
+def folder_ingest(spark, tables_dir: str, folder: str = _files.INBOX, root: str | None = None) -> DataFrame:
+    """Load-ready rows of all fixed-layout feeds from one cycle over the inbox.
+
+    The rows, the failed files, the audit per file and the headers without a
+    target field become new versions of tables below ``root`` (default: the
+    session's work folder).
+    """
+    return _cycle(spark, tables_dir, folder).publish(root or work_dir(spark, "folder_ingest"))
 
 
 def cycle_report(spark, tables_dir: str, folder: str = _files.INBOX) -> DataFrame:
     """Per feed: files routed, loaded and failed, and rows read and kept in one cycle."""
     return _cycle(spark, tables_dir, folder).report()
+
+
+def load_folder(listing: DataFrame, specs: dict, current: DataFrame, folder: str, root: str) -> DataFrame:
+    """One full cycle from a folder's listing to the new targets of all four feeds.
+
+    ``listing`` comes from :func:`sources.files.read_folder` or a table of file
+    versions, ``current`` holds the target records.  Fixed-layout feeds are
+    purged and reloaded, raw88 is appended to, and a feed without a loaded file
+    keeps its records.  The reports of :meth:`Cycle.publish`, the records
+    purged per feed and the targets become new versions of tables below ``root``.
+    """
+    cycle = Cycle(_files.scanned(listing, folder), specs)
+    kept = cycle.publish(root).withColumnRenamed("path", "source_file")
+    loading = cycle.loaded_files().filter(F.col("feed").isin(*FIXED_FEEDS))
+    fixed = current.filter(F.col("feed").isin(*FIXED_FEEDS))
+    purged = target.purge_counts(fixed.join(F.broadcast(loading.select("feed").distinct()), "feed", "left_semi"))
+    snapshots.publish(purged, f"{root}/purged")
+    raw = shape.distinct_rows(cycle.data(("raw88",))).withColumn("cells", F.slice("cells", 1, specs["raw88"].max_cells))
+    records = (target.refresh_feeds(fixed, kept, loading)
+               .unionByName(current.filter("feed = 'raw88'").select(*target.SNAPSHOT_COLUMNS)).unionByName(raw_records(raw)))
+    return snapshots.published(records, f"{root}/target")
+
+
+def _all_listed(spark, tables_dir: str) -> DataFrame:
+    """The folder's listing, whose binary workbooks have a table of their own."""
+    return _files.listing_of(read_table(spark, tables_dir, "landed_files")).unionByName(
+        _files.listing_of(read_table(spark, tables_dir, "landed_binaries")))
+
+
+def inbox_to_target(spark, tables_dir: str, folder: str = _files.INBOX, root: str | None = None) -> DataFrame:
+    """The new targets of all four feeds after one cycle over every workbook of the inbox."""
+    return load_folder(_all_listed(spark, tables_dir), specs_of(spark, tables_dir),
+                       read_table(spark, tables_dir, "target_records"), folder, root or work_dir(spark, "inbox_to_target"))
+
+
+def item_states(rows: DataFrame) -> DataFrame:
+    """Each state of every item with the time it held.
+
+    ``rows`` has feed, mdm_sort, fields, path, modified_at, file_id and row_no.  An
+    item has one row per file version, which bounds its window by the number
+    of versions, whatever the number of items.
+    """
+    order = Window.partitionBy("feed", "mdm_sort").orderBy("modified_at", "file_id", "row_no")
+    rows = rows.withColumn("row", C.digest("fields"))
+    numbered = rows.select("*", F.row_number().over(order).alias("at"), F.lag("row").over(order).alias("before"),
+                           F.count("*").over(Window.partitionBy("feed", "mdm_sort")).alias("n"))
+    return (numbered.filter(~F.col("row").eqNullSafe(F.col("before")))
+            .select("feed", "mdm_sort", F.row_number().over(order).alias("version"), F.col("modified_at").alias("valid_from"),
+                    F.lead("modified_at").over(order).alias("valid_to"),
+                    (F.coalesce(F.lead("at").over(order), F.col("n") + 1) - F.col("at")).cast("long").alias("n_issues"),
+                    "path", "fields"))
+
+
+def item_history(spark, tables_dir: str, folder: str = _files.INBOX) -> DataFrame:
+    """Every state of every catalogue item over all file versions of the inbox, overwritten ones included."""
+    listing = _all_listed(spark, tables_dir).filter(_files.in_folder(F.col("path"), folder))
+    # versions share their path, so each is read under a path of its own that ends in the same file name
+    own = F.concat_ws("/", F.coalesce(F.col("file_id").cast("string"), F.lit("")),
+                      F.unix_micros(F.col("modificationTime").cast("timestamp")), file_name(F.col("path")))
+    versions = listing.withColumn("own", own)
+    names = versions.select("own", "path", F.col("modificationTime").alias("modified_at"), "file_id").distinct()
+    cycle = Cycle(versions.drop("path").withColumnRenamed("own", "path"), specs_of(spark, tables_dir))
+    rows = cycle.kept_all().filter(F.col("mdm_sort").try_cast("double") > 0).withColumnRenamed("path", "own")
+    return item_states(rows.join(names, "own"))

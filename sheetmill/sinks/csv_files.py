@@ -30,20 +30,22 @@ def _line(values: F.Column) -> F.Column:
 
 
 def staged_lines(sheet_rows: DataFrame, specs: dict) -> DataFrame:
-    """(source_file, header, row_no, line): every file's CSV header and data lines."""
+    """(source_file, header, row_no, line): every file's CSV header and data lines; a line is null in a header's row."""
     parts = []
     for name in FIXED_FEEDS:
         spec = specs[name]
-        rows = shape.distinct_rows(shape.data_rows(shape.fitting_rows(shape.feed_rows(sheet_rows, spec), spec), spec))
+        rows = shape.fitting_rows(shape.feed_rows(sheet_rows, spec), spec).filter(F.col("row_no") >= spec.header_row)
+        rows = shape.distinct_rows(rows)
         header = ",".join(csv_text(c.label) for c in spec.columns)
         key = C.number_text(rules.key_number(spec))
         values = F.concat(F.array(key), F.slice("cells", 2, spec.width - 1))
-        parts.append(rows.select("source_file", F.lit(header).alias("header"), "row_no", _line(values).alias("line")))
+        parts.append(rows.select("source_file", F.lit(header).alias("header"), "row_no",
+                                 F.when(F.col("row_no") >= spec.first_data_row, _line(values)).alias("line")))
     raw = specs["raw88"]
     heads = shape.header_labels(sheet_rows, raw).select(
         "source_file", F.array_join(F.transform("labels", C.csv_field), ",").alias("header"))
     data = shape.raw_data_cells(sheet_rows, raw).select("source_file", "row_no", _line(F.col("cells")).alias("line"))
-    parts.append(data.join(heads, "source_file").select("source_file", "header", "row_no", "line"))
+    parts.append(heads.join(data, "source_file", "left").select("source_file", "header", "row_no", "line"))
     return shape._union(parts)
 
 
@@ -61,11 +63,11 @@ def stage_csv(sheet_rows: DataFrame, specs: dict, folder: str) -> DataFrame:
     """Write one CSV per workbook into ``folder``; returns one receipt row per file."""
     lines = staged_lines(sheet_rows, specs).withColumn("_block", F.floor(F.col("row_no") / BLOCK_ROWS))
     blocks = (lines.groupBy("source_file", "header", "_block")
-              .agg(_ordered_concat("line", "row_no", "\n").alias("text"), F.count("*").alias("n")))
+              .agg(F.when(F.count("line") > 0, _ordered_concat("line", "row_no", "\n")).alias("text"), F.count("line").alias("n")))
     files = (blocks.groupBy("source_file", "header")
              .agg(_ordered_concat("text", "_block", "\n").alias("body"), F.sum("n").alias("n_rows"))
              .select("source_file", csv_name(F.col("source_file")).alias("csv_name"), F.col("n_rows").cast("long"),
-                     F.concat("header", F.lit("\n"), "body", F.lit("\n")).alias("text")))
+                     F.concat("header", F.lit("\n"), F.when(F.col("n_rows") > 0, F.concat("body", F.lit("\n"))).otherwise("")).alias("text")))
     ship_package(sheet_rows.sparkSession)
     return files.repartition("source_file").mapInPandas(_writer(folder), RECEIPT_SCHEMA)
 

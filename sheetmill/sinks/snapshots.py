@@ -21,6 +21,12 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``; an unreachable store is an error."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def versions(spark: SparkSession, root: str, complete_only: bool = True) -> list[int]:
     """Version numbers under ``root``, ascending; by default only complete ones."""
     fs, path = _fs(spark, root)
@@ -60,3 +66,8 @@ def publish(df: DataFrame, root: str) -> str:
     path = f"{root.rstrip('/')}/v={(existing[-1] + 1) if existing else 1}"
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def published(df: DataFrame, root: str) -> DataFrame:
+    """``df`` written as the next version under ``root`` and read back from there."""
+    return df.sparkSession.read.schema(df.schema).parquet(publish(df, root))

@@ -1,16 +1,17 @@
 """Continuous ingest of a landed folder, and continuously republished feed snapshots.
 
 The folder listing arrives as a stream of file versions.  Each micro-batch
-runs one ingest cycle over its own versions and appends, keyed by batch id,
-the versions it saw, their quarantine rows and their load-ready rows to logs
-in the stream's work folder; rewriting a batch's partition makes a replayed
-batch idempotent.  The current result keeps, for every path, the rows of its
+runs one ingest cycle over its own versions and appends
+the versions it saw, their quarantine rows, audit counts and load-ready rows to
+logs in the stream's work folder; of a batch that runs again, one attempt counts.  The current result keeps, for every path, the rows of its
 newest version seen so far, so a rewritten file replaces its earlier rows and
 a late older version replaces nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,54 +24,56 @@ from ..spec import FIXED_FEEDS
 from .audit import read_stream
 from .runner import run, stream_dir, trigger_options
 
-ROWS_SCHEMA = "feed string, path string, row_no bigint, mdm_sort string, fields array<string>"
-
-
-def _write_partition(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-
-
-def ingest_batch(listing: DataFrame, specs: dict, work: str, batch_id: int, folder: str) -> Cycle:
-    """Process one micro-batch of file versions and log its results under ``batch_id``."""
-    versions = listing.filter(_files.in_folder(F.col("path"), folder))
-    cycle = Cycle(versions, specs, folder)
-    _write_partition(_files.latest_ids(versions).select("path", "file_id", "modificationTime"),
-                     f"{work}/versions", batch_id)
-    ver = _files.latest_ids(versions).select("path", "file_id", "modificationTime")
-    rows = cycle.kept_all().join(ver, "path")
-    _write_partition(rows, f"{work}/rows", batch_id)
-    _write_partition(cycle.quarantine().join(ver, "path"), f"{work}/quarantine", batch_id)
-    return cycle
-
-
-def current_rows(spark: SparkSession, work: str) -> DataFrame:
-    """Rows of each path's newest version seen so far."""
-    try:
-        versions = spark.read.parquet(f"{work}/versions")
-        rows = spark.read.parquet(f"{work}/rows")
-    except Exception:  # nothing ingested yet
-        return spark.createDataFrame([], ROWS_SCHEMA)
-    newest = (versions.groupBy("path").agg(F.max(F.struct("modificationTime", "file_id")).alias("v"))
-              .select("path", F.col("v.modificationTime").alias("modificationTime"), F.col("v.file_id").alias("file_id")))
-    return (rows.join(newest, ["path", "modificationTime", "file_id"], "left_semi")
-            .select("feed", "path", "row_no", "mdm_sort", "fields"))
+_VERSION = "path string, file_id long, modificationTime timestamp, attempt string, batch_id long"
+# The logs of a stream: load-ready rows, failed and loaded files, and counts per file.
+_LOGS = {"rows": "feed string, path string, row_no long, mdm_sort string, fields array<string>",
+         "quarantine": "feed string, path string, status string, reason string",
+         "audit": "feed string, path string, rows_read long, rows_kept long, rows_removed long"}
+
+
+def ingest_batch(listing: DataFrame, specs: dict, work: str, batch_id: int, folder: str) -> list[str]:
+    """Process one micro-batch of file versions and log its results; returns the feeds it loaded files of.
+
+    Each attempt at a batch logs under a name of its own, and counts once its
+    versions are logged, which happens last.
+    """
+    attempt = uuid.uuid4().hex
+    cycle = Cycle(_files.scanned(listing, folder), specs)
+    rows = cycle.kept_all()
+    for name, df in (("rows", rows), ("quarantine", cycle.quarantine()), ("audit", cycle.audit(rows))):
+        df.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{work}/{name}")
+    versions = _files.latest_ids(listing.filter(_files.in_folder(F.col("path"), folder)))
+    (versions.select("path", "file_id", "modificationTime", F.lit(attempt).alias("attempt"), F.lit(batch_id).cast("long").alias("batch_id"))
+     .write.mode("append").parquet(f"{work}/versions"))
+    return [r.feed for r in cycle.loaded_files().select("feed").distinct().collect()]  # four at most
+
+
+def current(spark: SparkSession, work: str, name: str = "rows") -> DataFrame:
+    """The log ``name`` of each path's newest version seen so far."""
+    if not snapshots.exists(spark, f"{work}/versions"):  # nothing ingested yet
+        return spark.createDataFrame([], _LOGS[name])
+    newest = (spark.read.schema(_VERSION).parquet(f"{work}/versions").groupBy("path")
+              .agg(F.max(F.struct("modificationTime", "file_id", "attempt")).alias("v"))
+              .select("path", F.col("v.attempt").alias("attempt")))
+    log = spark.read.schema(f"{_LOGS[name]}, attempt string").parquet(f"{work}/{name}")
+    return log.join(newest, ["path", "attempt"], "left_semi").select(*spark.createDataFrame([], _LOGS[name]).columns)
 
 
 def run_ingest(spark: SparkSession, listing_stream: DataFrame, specs: dict, work: str, folder: str = _files.INBOX,
                once: bool = True, on_batch=None) -> DataFrame:
-    """Run the ingest stream; ``on_batch(batch_id)`` runs after each batch is logged."""
+    """Run the ingest stream; ``on_batch(feeds)`` runs after each batch is logged, with the feeds it loaded files of."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, specs, work, batch_id, folder)
+        feeds = ingest_batch(batch, specs, work, batch_id, folder)
         if on_batch is not None:
-            on_batch(batch_id)
+            on_batch(feeds)
 
     def start():
         return (listing_stream.writeStream.option("checkpointLocation", f"{work}/checkpoint")
                 .foreachBatch(each).trigger(**trigger_options(once)).start())
 
     run(start, once)
-    return current_rows(spark, work)
+    return current(spark, work)
 
 
 def _landed_stream(spark, tables_dir):
@@ -87,36 +90,24 @@ def stream_ingest(spark, tables_dir: str, folder: str = _files.INBOX) -> DataFra
 
 def republish(spark: SparkSession, target: DataFrame, work: str, feed: str, root: str) -> bool:
     """Publish ``feed``'s snapshot from everything ingested so far; skip when nothing of it loads."""
-    rows = current_rows(spark, work).filter(F.col("feed") == feed)
-    kept = rows.select(F.col("path").alias("source_file"), "row_no", "mdm_sort", "fields")
-    try:
-        q = spark.read.parquet(f"{work}/quarantine")
-    except Exception:
-        return False
-    loading = (q.filter((F.col("feed") == feed) & (F.col("status") == "loaded"))
-               .join(current_rows_versions(spark, work), ["path", "modificationTime", "file_id"], "left_semi")
+    kept = current(spark, work).filter(F.col("feed") == feed).withColumnRenamed("path", "source_file")
+    loading = (current(spark, work, "quarantine").filter((F.col("feed") == feed) & (F.col("status") == "loaded"))
                .select(F.col("path").alias("source_file")).distinct())
-    if loading.limit(1).count() == 0:
+    if loading.isEmpty():
         return False
     snapshots.publish(_target.refresh(target, kept, loading, feed), root)
     return True
 
 
-def current_rows_versions(spark: SparkSession, work: str) -> DataFrame:
-    versions = spark.read.parquet(f"{work}/versions")
-    return (versions.groupBy("path").agg(F.max(F.struct("modificationTime", "file_id")).alias("v"))
-            .select("path", F.col("v.modificationTime").alias("modificationTime"), F.col("v.file_id").alias("file_id")))
-
-
 def stream_refresh(spark, tables_dir: str, folder: str = _files.INBOX) -> DataFrame:
-    """Each fixed-layout feed's snapshot, republished after every trigger of the ingest stream."""
+    """Each fixed-layout feed's snapshot, republished whenever the ingest stream loads files of it."""
     path, stream = _landed_stream(spark, tables_dir)
     work = stream_dir(spark, "refresh", path, folder)
     target = read_table(spark, tables_dir, "target_records")
     roots = {f: f"{work}/snapshots/{f}" for f in FIXED_FEEDS}
 
-    def after(batch_id: int) -> None:
-        for f in FIXED_FEEDS:
+    def after(feeds: list[str]) -> None:
+        for f in set(feeds) & set(FIXED_FEEDS):
             republish(spark, target, work, f, roots[f])
 
     run_ingest(spark, stream, specs_of(spark, tables_dir), work, folder, on_batch=after)
