@@ -70,8 +70,9 @@ class Cycle:
         return self.rows(feeds).filter(F.col("row_no") >= self._by_feed(lambda s: s.first_data_row))
 
     def kept_all(self) -> DataFrame:
-        """Load-ready rows of the fixed-layout feeds."""
-        kept = load_ready_rows_multi(self.data(FIXED_FEEDS), [self.specs[n] for n in FIXED_FEEDS])
+        """Load-ready rows of the fixed-layout feeds that have a layout."""
+        chosen = [self.specs[n] for n in FIXED_FEEDS if self.specs[n].columns]
+        kept = load_ready_rows_multi(self.data([s.name for s in chosen]), chosen)
         return kept.withColumnRenamed("source_file", "path")
 
     def audit(self, kept: DataFrame) -> DataFrame:

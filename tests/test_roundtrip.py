@@ -13,6 +13,7 @@ from sheetmill.operators.shape import _make_unique
 from sheetmill.plans.feeds import load_ready_rows
 from sheetmill.plans.ingest import Cycle
 from sheetmill.sources.csv_strings import parse_listing
+from sheetmill.sources.files import scanned
 from sheetmill.spec import PRESETS, LayoutColumn
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -59,11 +60,11 @@ def test_folder_round_trip(spark):
          (4, "/in/NWU WCDM d.csv", when, 0, b"a,b\n1,2\n"),
          (5, "/in/sub/NWU WCDM e.xlsm", when, 0, workbook(good))],
         "file_id long, path string, modificationTime timestamp, length long, content binary")
-    cycle = Cycle(listing, specs, "/in/", materialize=False)
+    cycle = Cycle(scanned(listing, "/in/"), specs)
     status = {r.path: (r.status, r.reason) for r in cycle.quarantine().collect()}
     assert status == {"/in/NWU WCDM a.xlsm": ("loaded", None), "/in/NWU WCDM b.xlsm": ("failed", "too_narrow"),
                       "/in/NWU WCDM c.xlsm": ("failed", "unreadable")}
-    kept = sorted((r.row_no, r.mdm_sort, r.fields[1]) for r in cycle.kept("wide105").collect())
+    kept = sorted((r.row_no, r.mdm_sort, r.fields[1]) for r in cycle.kept_all().filter("feed = 'wide105'").collect())
     assert kept == [(3, "7", "v7"), (5, "8", "v8"), (6, "", "vNone")]
 
 
