@@ -40,7 +40,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place the documents' tokens in training sequences."""
+    """Write the documents' token ids as training sequences."""
     return pack(docs)
 
 
@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run all stages over the documents table; returns the places of all tokens in sequences."""
+    """Run all stages over the documents table; returns the training sequences, piece by piece."""
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, tables_dir), name)

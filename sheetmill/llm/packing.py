@@ -1,7 +1,8 @@
 """Packing documents into training sequences of a fixed length.
 
-Only the histogram of piece lengths matters for the packing, and it has at most
-one entry for each length.  Lengths are placed longest first, each into the
+Documents are packed in stretches that fill some hundred sequences, so that a
+sequence holds neighbours.  Only the histogram of a stretch's piece lengths
+matters for the packing.  Lengths are placed longest first, each into the
 shortest packs that have room; packs of one make are counted, not listed.  The
 n-th piece of a length then takes the n-th place that the packs have for it.
 """
@@ -10,16 +11,20 @@ from __future__ import annotations
 
 import heapq
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table, ship_package
-from .common import running_total, stored
+from .common import stored
 from .encoding import encoder, tokenizer_file
 
+# Sequences that a stretch of documents fills: more leave less room unused, fewer keep documents nearer to their place.
+_STRETCH = 256
+
 
 def pack_lengths(histogram: dict[int, int], size: int) -> list[tuple[int, tuple[int, ...]]]:
     """(number of packs, lengths in them) for all pieces of a histogram {length: count}."""
@@ -42,69 +47,85 @@ def pack_lengths(histogram: dict[int, int], size: int) -> list[tuple[int, tuple[
     return [(count, lengths) for _, _, count, lengths in sorted(packs)]
 
 
-def places(packs: list[tuple[int, tuple[int, ...]]]) -> dict[str, np.ndarray]:
-    """For each length, from which rank on its pieces go to which sequence and offset; sorted by length and rank."""
-    taken: dict[int, int] = {}
-    rows, sequence = [], 0
-    for count, lengths in packs:
-        offset = 0
-        for length in lengths:
-            rank = taken.get(length, 0)
-            rows.append((length, rank, sequence - rank, offset))
-            taken[length] = rank + count
-            offset += length
-        sequence += count
-    table = np.array(sorted(rows), np.int64).reshape(-1, 4)
-    return {"key": (table[:, 0] << 44) + table[:, 1], "shift": table[:, 2], "offset": table[:, 3]}
+def sequences(lengths: list[int], size: int) -> list[list[int]]:
+    """Which of the pieces with these ``lengths`` each sequence holds; sequences are in the order of their pieces' mean number."""
+    waiting = defaultdict(list)
+    for piece in range(len(lengths) - 1, -1, -1):
+        waiting[lengths[piece]].append(piece)
+    made = [[waiting[length].pop() for length in pack] for count, pack in pack_lengths(Counter(lengths), size) for _ in range(count)]
+    return sorted(made, key=lambda pieces: sum(pieces) / len(pieces))
 
 
-_PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+_PACKED = "doc_id long, start long, length long, doc_tokens long, number long, offset long, ids array<int>"
+_NAMES = [c.split()[0] for c in _PACKED.split(", ")]
 
 
-def _pieces(path: str | None, size: int, end_id: int):
+def _packed(path: str | None, size: int, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
+    def packed(pieces, number):
+        rows, ids = [], []
+        for number, members in enumerate(sequences([p[2] for p in pieces], size), number):
+            offset = 0
+            for doc, start, length, doc_tokens, piece in map(pieces.__getitem__, members):
+                rows.append((doc, start, length, doc_tokens, number, offset))
+                ids.append(piece)
+                offset += length
+        columns = [pa.array(x, pa.int64()) for x in zip(*rows)]
+        ends = np.cumsum([0, *(r[2] for r in rows)]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        return pa.RecordBatch.from_arrays([*columns, lists], _NAMES), number + 1
+
     def run(batches):
         encode = encoder(tokenizer_file(path)).encode
+        pieces, held, number = [], 0, 0
         for batch in batches:
-            rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encode(text.as_py() or "") + end
                 for at in range(0, len(ids), size * 4):
                     piece = ids[at:at + size * 4]
-                    rows.append((doc, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*rows) if rows else [()] * 5)],
-                                             [c.split()[0] for c in _PIECES.split(", ")])
+                    pieces.append((doc, at // 4, len(piece) // 4, len(ids) // 4, piece))
+                held += len(ids) // 4
+                if held >= _STRETCH * size:
+                    out, number = packed(pieces, number)
+                    yield out
+                    pieces, held = [], 0
+        if pieces:
+            yield packed(pieces, number)[0]
     return run
 
 
-def _placed(table: dict[str, np.ndarray]):
-    def run(batches):
-        for batch in batches:
-            length, rank = (batch.column(batch.schema.get_field_index(c)).to_numpy() for c in ("length", "rank"))
-            at = np.searchsorted(table["key"], (length << 44) + rank, "right") - 1
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(table["shift"][at] + rank), pa.array(table["offset"][at])],
-                                             [*batch.schema.names[:5], "sequence_id", "offset"])
-    return run
+def _with_sums(batches):
+    for batch in batches:
+        ids = batch.column(batch.schema.get_field_index("ids"))
+        values, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
+        sums = [zlib.crc32(values[s:e]) for s, e in zip(offsets[:-1], offsets[1:])]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.int64()), *batch.columns[3:]],
+                                         [*batch.schema.names[:3], "ids_crc32", *batch.schema.names[3:]])
 
 
 def pack(docs: DataFrame, size: int = 2048, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
-    """Place all tokens of ``docs`` in sequences of at most ``size`` tokens.
+    """Write all tokens of ``docs`` as sequences of at most ``size`` tokens and read them back.
 
     A document is its text's ids and ``end_id``.  It is cut after every ``size``
     tokens; the rest shares a sequence with those of others.  Returns a row for
     each piece: doc_id, start and length in the document, CRC-32 of the ids,
-    doc_tokens, and its place as sequence_id and offset.  A null text is empty;
-    repeated rows are packed as often as they occur.  Other columns are ignored.
+    doc_tokens, its place as sequence_id and offset, and its ids.  The rows of a
+    sequence stand together by offset, and their ids in a row are the sequence.
+    A null text is empty; repeated rows are packed as often as they occur.
+    Other columns are ignored.
     """
     ship_package(docs.sparkSession)
-    pieces = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_pieces(tokenizer, size, end_id), _PIECES), "pieces")
-    histogram = dict(pieces.groupBy("length").count().collect())
-    ranked = running_total(pieces.withColumn("one", F.lit(1)), "one", ["length"], ["doc_id", "start"], "rank")
-    return (ranked.select(*pieces.columns, "rank")
-            .mapInArrow(_placed(places(pack_lengths(histogram, size))), _PIECES + ", sequence_id long, offset long"))
+    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    packed = stored(ordered.mapInArrow(_packed(tokenizer, size, end_id), _PACKED).withColumn("part", F.spark_partition_id()), "sequences")
+    # one row for each task that packed
+    before = F.coalesce(F.sum("made").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = packed.groupBy("part").agg((F.max("number") + 1).alias("made")).select("part", before.alias("before"))
+    return (packed.join(F.broadcast(parts), "part")
+            .select("doc_id", "start", "length", "doc_tokens", (F.col("before") + F.col("number")).alias("sequence_id"), "offset", "ids")
+            .mapInArrow(_with_sums, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"))
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each piece of each document stands in training sequences of 2,048 tokens."""
-    return pack(read_table(spark, tables_dir, "documents"))
+    """Write all documents as training sequences of 2,048 tokens and return where each piece of them stands."""
+    return pack(read_table(spark, tables_dir, "documents")).drop("ids")

@@ -72,6 +72,18 @@ def test_every_token_has_one_place(spark, plain):
     assert pack(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_sequences_hold_the_ids_of_their_documents(spark, plain):
+    rows = [(i, t, "x") for i, t in enumerate(texts())] + [(900, "word " * 500, "x")]
+    got = pack(spark.createDataFrame(rows, SCHEMA), size=128).collect()
+    sequences, documents = defaultdict(list), defaultdict(list)
+    for r in sorted(got, key=lambda r: (r.sequence_id, r.offset)):
+        sequences[r.sequence_id] += r.ids
+    for r in sorted(got, key=lambda r: (r.doc_id, r.start)):
+        documents[r.doc_id] += sequences[r.sequence_id][r.offset:r.offset + r.length]
+    assert documents == {doc: [*plain(text), 1] for doc, text, _ in rows}
+    assert sorted(sequences) == list(range(len(sequences))) and max(map(len, sequences.values())) <= 128
+
+
 def test_packs_hold_the_histogram():
     r = random.Random(1)
     histogram = {length: r.randint(1, 900) for length in range(1, 2049)}
