@@ -40,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the documents' token ids as training sequences."""
-    return pack(docs)
+    """Write the documents' token ids as training sequences, which follow the order of the mix."""
+    return pack(docs, stretch=128)
 
 
 STAGES = [

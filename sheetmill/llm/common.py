@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_place(df: DataFrame) -> DataFrame:
+    """``df`` with __place, by which its rows sort as they stand in its Parquet files; other tables are stored first.
+
+    Spark reads large files first, so the order of a table's partitions is not that of its files.
+    """
+    name = F.col("_metadata.file_name")
+    # a longer name has a higher number: part-100000 comes after part-99999
+    place = F.struct(F.length(name).alias("digits"), name.alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        return df.select("*", place.alias("__place"))
+    except AnalysisException:
+        return stored(df, "in-order").select("*", place.alias("__place"))
+
+
 def running_total(df: DataFrame, value: str, keys: list[str], order: list[str], name: str) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of the same ``keys``.
 

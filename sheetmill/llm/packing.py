@@ -1,7 +1,7 @@
 """Packing documents into training sequences of a fixed length.
 
-Documents are packed in stretches that fill some hundred sequences, so that a
-sequence holds neighbours.  Only the histogram of a stretch's piece lengths
+Documents are packed in stretches, so that a sequence holds documents that are
+near each other.  Only the histogram of a stretch's piece lengths
 matters for the packing.  Lengths are placed longest first, each into the
 shortest packs that have room; packs of one make are counted, not listed.  The
 n-th piece of a length then takes the n-th place that the packs have for it.
@@ -19,12 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table, ship_package
-from .common import stored
+from .common import stored, with_place
 from .encoding import encoder, tokenizer_file
 
-# Sequences that a stretch of documents fills: more leave less room unused, fewer keep documents nearer to their place.
-_STRETCH = 256
-
 
 def pack_lengths(histogram: dict[int, int], size: int) -> list[tuple[int, tuple[int, ...]]]:
     """(number of packs, lengths in them) for all pieces of a histogram {length: count}."""
@@ -60,7 +57,7 @@ _PACKED = "doc_id long, start long, length long, doc_tokens long, number long, o
 _NAMES = [c.split()[0] for c in _PACKED.split(", ")]
 
 
-def _packed(path: str | None, size: int, end_id: int):
+def _packed(path: str | None, size: int, end_id: int, stretch: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def packed(pieces, number):
@@ -86,7 +83,7 @@ def _packed(path: str | None, size: int, end_id: int):
                     piece = ids[at:at + size * 4]
                     pieces.append((doc, at // 4, len(piece) // 4, len(ids) // 4, piece))
                 held += len(ids) // 4
-                if held >= _STRETCH * size:
+                if held >= stretch * size:
                     out, number = packed(pieces, number)
                     yield out
                     pieces, held = [], 0
@@ -104,7 +101,7 @@ def _with_sums(batches):
                                          [*batch.schema.names[:3], "ids_crc32", *batch.schema.names[3:]])
 
 
-def pack(docs: DataFrame, size: int = 2048, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
+def pack(docs: DataFrame, size: int = 2048, tokenizer: str | None = None, end_id: int = 1, stretch: int = 4096) -> DataFrame:
     """Write all tokens of ``docs`` as sequences of at most ``size`` tokens and read them back.
 
     A document is its text's ids and ``end_id``.  It is cut after every ``size``
@@ -112,12 +109,16 @@ def pack(docs: DataFrame, size: int = 2048, tokenizer: str | None = None, end_id
     each piece: doc_id, start and length in the document, CRC-32 of the ids,
     doc_tokens, its place as sequence_id and offset, and its ids.  The rows of a
     sequence stand together by offset, and their ids in a row are the sequence.
-    A null text is empty; repeated rows are packed as often as they occur.
-    Other columns are ignored.
+    Sequences follow the order of ``docs``: for a table read from Parquet, that of
+    its files' names and of the rows in them.  Documents that fill ``stretch``
+    sequences are packed together: more leave less room unused, fewer keep
+    documents nearer to their place.  A null text is empty; repeated rows are
+    packed as often as they occur.  Other columns are ignored.
     """
     ship_package(docs.sparkSession)
-    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    packed = stored(ordered.mapInArrow(_packed(tokenizer, size, end_id), _PACKED).withColumn("part", F.spark_partition_id()), "sequences")
+    ordered = (with_place(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text", "__place")
+               .repartitionByRange("__place").sortWithinPartitions("__place").drop("__place"))
+    packed = stored(ordered.mapInArrow(_packed(tokenizer, size, end_id, stretch), _PACKED).withColumn("part", F.spark_partition_id()), "sequences")
     # one row for each task that packed
     before = F.coalesce(F.sum("made").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     parts = packed.groupBy("part").agg((F.max("number") + 1).alias("made")).select("part", before.alias("before"))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from sheetmill.llm import encoding
+from sheetmill.llm.common import stored
 from sheetmill.llm.packing import pack, pack_lengths
 from sheetmill.llm.token_files import read_tokens, token_file_index, write_tokens
 
@@ -84,6 +85,17 @@ def test_sequences_hold_the_ids_of_their_documents(spark, plain):
     assert sorted(sequences) == list(range(len(sequences))) and max(map(len, sequences.values())) <= 128
 
 
+def test_sequences_follow_the_order_of_the_documents(spark):
+    # each document is used twice, half a training apart; files differ in size, and ids say nothing about the order
+    uses = [(i * 7919 % 3000, "word " * (i // 60), "x") for i in range(3000)] * 2
+    got = pack(stored(spark.createDataFrame(uses, SCHEMA), "uses"), size=128, stretch=64).collect()
+    last = max(r.sequence_id for r in got)
+    seen = defaultdict(list)
+    for r in got:
+        seen[r.doc_id].append(r.sequence_id / last)
+    assert all(len(s) == 2 and abs(max(s) - min(s) - .5) < .1 for s in seen.values())
+
+
 def test_packs_hold_the_histogram():
     r = random.Random(1)
     histogram = {length: r.randint(1, 900) for length in range(1, 2049)}
