@@ -28,15 +28,24 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return remove_repeated_lines(docs)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, __key, since a doc_id may be missing or occur twice; stored, so that keys stay."""
+    return stored(docs.withColumn("__key", F.monotonically_increasing_id()), "keyed")
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    first = near_duplicates(docs).filter("doc_id = component_id").select(F.col("doc_id").alias("__first")).distinct()
-    return docs.join(first, F.col("doc_id") == F.col("__first"), "left_semi")
+    """Keep one document of each group of near copies: that with the smallest doc_id, or any if all lack one."""
+    keyed = _keyed(docs)
+    groups = near_duplicates(keyed.select(F.col("__key").alias("doc_id"), "text")).select(F.col("doc_id").alias("__key"), "component_id")
+    by_id = F.struct(F.col("doc_id").isNull(), F.col("doc_id").cast("long"), "__key")
+    first = keyed.select("__key", "doc_id").join(groups, "__key").groupBy("component_id").agg(F.min_by("__key", by_id).alias("__key"))
+    return keyed.join(first, "__key", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents as their source's share of the training asks, in order of use."""
-    return training_order(docs, plan_mix(docs))
+    keyed = _keyed(docs)
+    return training_order(keyed, plan_mix(keyed, key="__key"), key="__key").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def source_targets(sizes: DataFrame, schedules=SCHEDULES, share: float = 1.5, re
             .select("source", "source_size", "target", "opening", "closing"))
 
 
-def plan_mix(docs: DataFrame, schedules=SCHEDULES, share: float = 1.5, repeats: int = 2) -> DataFrame:
+def plan_mix(docs: DataFrame, schedules=SCHEDULES, share: float = 1.5, repeats: int = 2, key: str | None = None) -> DataFrame:
     """How many words the mix takes of each document, and when.
 
     Returns doc_id, source, size (words), source_size, target, taken and
@@ -51,12 +51,15 @@ def plan_mix(docs: DataFrame, schedules=SCHEDULES, share: float = 1.5, repeats:
     used in a fixed shuffled order, again from the first once all are used; the
     last one used is taken only as far as the target goes.  A null text has no
     words, and a document without words has no positions.  Rows that share a
-    doc_id are documents of their own.  Other columns are ignored.
+    doc_id are documents of their own.  ``key`` names a column of numbers that
+    tell all rows apart; it is returned too, and shuffles documents without a
+    doc_id.  Other columns are ignored.
     """
+    keys = [key] if key else []
     sizes = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                               word_count(F.col("text")).alias("size")).withColumn("turn", F.xxhash64("doc_id")), "sizes")
+                               word_count(F.col("text")).alias("size"), *keys).withColumn("turn", F.xxhash64(F.coalesce("doc_id", *keys))), "sizes")
     targets = source_targets(sizes, schedules, share, repeats).alias("t")
-    start = running_total(sizes, "size", ["source"], ["turn", "doc_id", "size"], "start").alias("d")
+    start = running_total(sizes, "size", ["source"], ["turn", "doc_id", "size", *keys], "start").alias("d")
     rows = (start.join(targets, F.col("d.source").eqNullSafe(F.col("t.source")))
             .select("d.*", "t.source_size", "t.target", "t.opening", "t.closing"))
     begins = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda k: F.col("start") + k * F.col("source_size"))
@@ -67,21 +70,22 @@ def plan_mix(docs: DataFrame, schedules=SCHEDULES, share: float = 1.5, repeats:
     root = lambda b: F.sqrt(F.greatest(F.col("opening") ** 2 + 2 * (F.col("closing") - F.col("opening")) * asked(b), F.lit(0.0)))
     when = lambda b: F.coalesce(F.try_divide(2 * asked(b), F.col("opening") + root(b)), F.lit(0.0))
     positions = F.transform(F.filter(begins, lambda b: (b < goal) & (F.col("size") > 0)), when)
-    return rows.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), positions.alias("positions"))
+    return rows.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), positions.alias("positions"), *keys)
 
 
-def training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def training_order(docs: DataFrame, plan: DataFrame, key: str = "doc_id") -> DataFrame:
     """``docs`` as training sees them: a row for each use, sorted by its moment.
 
     A document that the end of its source's target cuts is used whole if at
-    least half of it is asked for.  Rows that share a doc_id and source share
-    one decision.  The columns are those of ``docs``.
+    least half of it is asked for.  ``key`` names the column by which ``plan``
+    knows the rows; those that share a key, or lack one, share one decision.
+    The columns are those of ``docs``.
     """
     uses = F.round(F.try_divide("taken", "size")).cast("int")
-    moments = (plan.filter("taken > 0").select("doc_id", F.slice("positions", 1, uses).alias("moments"))
-               .groupBy("doc_id").agg(F.max_by("moments", F.size("moments")).alias("moments")))
+    moments = (plan.filter("taken > 0").select(key, F.slice("positions", 1, uses).alias("moments"))
+               .groupBy(key).agg(F.max_by("moments", F.size("moments")).alias("moments")))
     d, m = docs.alias("d"), moments.alias("m")
-    used = d.join(m, F.col("d.doc_id").cast("long") == F.col("m.doc_id")).select(F.struct("d.*").alias("doc"), F.explode("m.moments").alias("moment"))
+    used = d.join(m, F.col(f"d.{key}").cast("long").eqNullSafe(F.col(f"m.{key}"))).select(F.struct("d.*").alias("doc"), F.explode("m.moments").alias("moment"))
     return used.repartitionByRange("moment").sortWithinPartitions("moment").select("doc.*")
 
 
