@@ -28,19 +28,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_place(df: DataFrame) -> DataFrame:
-    """``df`` with __place, by which its rows sort as they stand in its Parquet files; other tables are stored first.
-
-    Spark reads large files first, so the order of a table's partitions is not that of its files.
-    """
-    name = F.col("_metadata.file_name")
-    # a longer name has a higher number: part-100000 comes after part-99999
-    place = F.struct(F.length(name).alias("digits"), name.alias("file"), F.col("_metadata.row_index").alias("row"))
+    """``df`` with __place, the Parquet file and the number of each row in it; other tables are stored first."""
+    place = F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
     try:
         return df.select("*", place.alias("__place"))
     except AnalysisException:
         return stored(df, "in-order").select("*", place.alias("__place"))
 
 
+def file_order(file: Column) -> tuple[Column, Column]:
+    """What Spark's part files sort by: a longer name has a higher number, so part-100000 comes after part-99999."""
+    return F.length(file), file
+
+
+def with_row_key(df: DataFrame) -> DataFrame:
+    """``df`` with __key, a number of its own for each row, which stays the same whenever the table is read."""
+    placed = with_place(df)
+    files = placed.select(F.col("__place.file").alias("__file")).distinct()  # one row a file, read from the files' ends
+    numbered = files.select("__file", F.row_number().over(Window.orderBy(*file_order(F.col("__file")))).cast("long").alias("__number"))
+    key = F.shiftleft("__number", 36) + F.col("__place.row")
+    return (placed.join(F.broadcast(numbered), F.col("__place.file") == F.col("__file")).withColumn("__key", key)
+            .drop("__place", "__file", "__number"))
+
+
 def running_total(df: DataFrame, value: str, keys: list[str], order: list[str], name: str) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of the same ``keys``.
 

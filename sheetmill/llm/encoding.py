@@ -14,10 +14,10 @@ from tokenizers import Tokenizer
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Characters beyond this one may be letters in one version of Unicode and not in another.
 _SETTLED = "\u0500"
-# Two spaces in a row, one at either end, and rare ones: there a text can't be cut at its plain spaces.
-_UNEVEN = re.compile("[ \t-\r]{2}|^ | $|[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-# Words whose ids a worker remembers.
-_REMEMBERED = 400_000
+# Words with one plain space or line break between them: only such a text can be cut at these.
+_EVEN = re.compile(r"\S++(?:[ \n]\S++)*+")
+# Words, and parts of them, whose ids a worker remembers; those asked for since as many others came stay as well.
+_REMEMBERED = 200_000
 
 
 def _byte_characters() -> dict[int, str]:
@@ -28,37 +28,51 @@ def _byte_characters() -> dict[int, str]:
 
 
 class _Remembered(dict):
-    """Ids by text, worked out when first asked for."""
+    """Ids by text, worked out when first asked for.  When full, it is set aside; texts asked for again come back from there."""
 
     def __init__(self, make):
         super().__init__()
         self.make = make
+        self.aside: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) > _REMEMBERED:
+        if len(self) >= _REMEMBERED:
+            self.aside = dict(self)
             self.clear()
-        self[key] = ids = self.make(key)
+        ids = self.aside.get(key)
+        self[key] = ids = self.make(key) if ids is None else ids
         return ids
 
 
 class Encoder:
     """Token ids of texts by a byte-level BPE file, as little-endian unsigned 32-bit numbers.
 
-    Such a tokenizer never joins a space to the word before it, so a text with
-    single spaces may be cut before each of them without changing its ids.  Most
-    words recur, and their ids are remembered.
+    Such a tokenizer never joins white space to the word before it, so a text with
+    single spaces and line breaks may be cut before each of them without changing
+    its ids.  Most words recur, and their ids are remembered.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.characters = _byte_characters()
+        self.model = self.tokenizer.model
+        self.ids = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values(), default=0) + 1)]
         self.parts = _Remembered(self._merge)
-        self.words = _Remembered(lambda word: self._piece(" " + word))
+        self.words = _Remembered(self._word)
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word with the white space before it: a line break, or else a space that is left out here."""
+        if word.isascii() and word.isalpha():  # one part, which need not be remembered twice
+            return self._merge(" " + word)
+        return self._piece(word if word[0] == "\n" else " " + word)
 
     def _merge(self, part: str) -> bytes:
-        written = part.encode().decode("latin-1").translate(self.characters)
-        return b"".join(t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(written))
+        if part.isascii() and part[1:].isalnum():
+            written = part.replace(" ", self.characters[32])
+        else:
+            written = part.encode().decode("latin-1").translate(self.characters)
+        return b"".join([self.ids[t.id] for t in self.model.tokenize(written)])
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -71,9 +85,9 @@ class Encoder:
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self.special):
             return self._whole(text)
-        if _UNEVEN.search(text):
+        if not _EVEN.fullmatch(text):
             return self._piece(text)
-        first, *words = text.split(" ")
+        first, *words = text.replace("\n", " \n").split(" ")
         return self._piece(first) + b"".join(map(self.words.__getitem__, words))
 
 
