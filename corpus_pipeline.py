@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.llm.common import stored
+from sheetmill.llm.common import stored, with_row_key
 from sheetmill.llm.curriculum import plan_mix, training_order
 from sheetmill.llm.line_dedup import remove_repeated_lines
 from sheetmill.llm.packing import pack
@@ -28,14 +28,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return remove_repeated_lines(docs)
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key for each row, __key, since a doc_id may be missing or occur twice; stored, so that keys stay."""
-    return stored(docs.withColumn("__key", F.monotonically_increasing_id()), "keyed")
-
-
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: that with the smallest doc_id, or any if all lack one."""
-    keyed = _keyed(docs)
+    keyed = with_row_key(docs)
     groups = near_duplicates(keyed.select(F.col("__key").alias("doc_id"), "text")).select(F.col("doc_id").alias("__key"), "component_id")
     by_id = F.struct(F.col("doc_id").isNull(), F.col("doc_id").cast("long"), "__key")
     first = keyed.select("__key", "doc_id").join(groups, "__key").groupBy("component_id").agg(F.min_by("__key", by_id).alias("__key"))
@@ -44,7 +39,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents as their source's share of the training asks, in order of use."""
-    keyed = _keyed(docs)
+    keyed = with_row_key(docs)
     return training_order(keyed, plan_mix(keyed, key="__key"), key="__key").select(*docs.columns)
 
 
