@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .repeats import merged, repeated_spans
+from .repeats import merged, repeated_spans, with_spans
 
 
 def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +67,7 @@ def common_prefix_classes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.
 
 
 def shared_bytes(docs: list[int], firsts: list[int], contents: list[bytes], window: int) -> list[tuple[int, int, int]]:
-    """(doc, first, last) spans of windows that also start earlier in another of the passages."""
+    """(passage, first, last) spans of windows that also start earlier in another of the passages."""
     text = np.frombuffer(b"".join(contents), np.uint8)
     sizes = np.array([len(c) for c in contents])
     begin = np.concatenate([[0], np.cumsum(sizes)[:-1]])
@@ -87,7 +87,7 @@ def shared_bytes(docs: list[int], firsts: list[int], contents: list[bytes], wind
     again[at[when[at] > earliest] + 1] = 1
     edge = np.diff(again)
     runs = zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1) - 1)
-    return [(int(doc[owner[s]]), int(first[owner[s]] + inner[s]), int(first[owner[e]] + inner[e]) + window) for s, e in runs]
+    return [(int(owner[s]), int(first[owner[s]] + inner[s]), int(first[owner[e]] + inner[e]) + window) for s, e in runs]
 
 
 def _strip(batches):
@@ -115,7 +115,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, core: int = 50) ->
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     spans = repeated_spans(texts.filter("doc_id is not null"), "bytes", length, core, shared_bytes, same_document=True)
-    return (texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    return (with_spans(texts, spans)
             .mapInArrow(_strip, "doc_id long, n_bytes long, kept binary, removed array<struct<first: long, last: long>>"))
 
 

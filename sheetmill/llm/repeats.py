@@ -96,9 +96,12 @@ def _sliding(a: np.ndarray, width: int, pick) -> np.ndarray:
 
 
 def chosen(codes: np.ndarray, bounds: np.ndarray, window: int, core: int):
-    """(hash, hash of the surroundings, text, place) of the strings that windows choose.
+    """(hash, hash of the surroundings, text, first place, last place) of the strings that windows choose.
 
-    ``bounds`` parts ``codes`` into texts; no window spans two of them.
+    ``bounds`` parts ``codes`` into texts; no window spans two of them.  If a string
+    is chosen several times in a row in the same surroundings, as in a text of one
+    repeated character, its places after the first are given as one; they are less
+    than a window apart.
     """
     width = window - core + 1
     if len(codes) < window:
@@ -113,7 +116,13 @@ def chosen(codes: np.ndarray, bounds: np.ndarray, window: int, core: int):
     text = np.searchsorted(bounds, at, "right") - 1
     lo, hi = np.maximum(at - (window - core), bounds[text]), np.minimum(at + window, bounds[text + 1])
     around = mixed(hashes.of(lo, hi) + mixed((at - lo).astype(np.uint64) * np.uint64(1 << 20) + (hi - at).astype(np.uint64)))
-    return h[at].view(np.int64), around.view(np.int64), text, at - bounds[text]
+    h = h[at]
+    heads = np.ones(len(at) + 1, bool)
+    heads[1:-1] = (h[1:] != h[:-1]) | (around[1:] != around[:-1]) | (text[1:] != text[:-1])
+    heads[1:-1] |= heads[:-2]
+    first, last = np.flatnonzero(heads[:-1]), np.flatnonzero(heads[1:])
+    text = text[first]
+    return h[first].view(np.int64), around[first].view(np.int64), text, at[first] - bounds[text], at[last] - bounds[text]
 
 
 def merged(spans) -> list[tuple[int, int]]:
@@ -131,9 +140,9 @@ def _places(units: str, window: int, core: int):
     def found(docs, texts):
         got = chosen(*joined(texts, units), window, core)
         if got:
-            h, around, text, place = got
-            yield pa.RecordBatch.from_arrays([pa.array(h), pa.array(around), pa.array(np.array(docs, np.int64)[text]), pa.array(place)],
-                                             ["h", "around", "doc_id", "place"])
+            h, around, text, place, last = got
+            yield pa.RecordBatch.from_arrays([pa.array(h), pa.array(around), pa.array(np.array(docs, np.int64)[text]), pa.array(place.astype(np.int32)),
+                                              pa.array((last - place).astype(np.int32))], ["h", "around", "doc_id", "place", "more"])
 
     def run(batches):
         for batch in batches:
@@ -150,7 +159,10 @@ def _places(units: str, window: int, core: int):
 
 
 def _cut(units: str, window: int, core: int):
-    """Known repeats as spans, and the surroundings that are still to be compared."""
+    """Known repeats as spans, and the surroundings that are still to be compared.
+
+    ``more`` is how far a string's last place is from its first; what holds for one of its places holds for all.
+    """
     kind = {"bytes": lambda text: np.frombuffer(text, np.uint8), "words": word_codes}[units]
 
     def run(batches):
@@ -161,10 +173,10 @@ def _cut(units: str, window: int, core: int):
                 for m in marks:
                     lo = max(m["place"] - (window - core), 0)
                     if m["known"]:
-                        known.append((lo, m["place"] + window))
+                        known.append((lo, m["place"] + m["more"] + window))
                         continue
                     seq = kind(text) if seq is None else seq
-                    rows.append((m["h"], doc, lo, None, seq[lo:m["place"] + window].tobytes()))
+                    rows.append((m["h"], doc, lo, m["more"], seq[lo:m["place"] + window].tobytes()))
                 rows += [(doc, doc, s, e, None) for s, e in merged(known)]
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), _CUT_TYPES)] if rows else
                                              [pa.array([], t) for t in _CUT_TYPES], ["h", "doc_id", "first", "last", "units"])
@@ -183,7 +195,8 @@ _BATCH_BYTES = 1 << 16
 def _compare(shared, window: int):
     """Run ``shared`` over whole groups of surroundings, a batch of groups at a time."""
     def spans(group):
-        return shared([x[1] for x in group], [x[2] for x in group], [x[4] for x in group], window) if group else []
+        found = shared([x[1] for x in group], [x[2] for x in group], [x[4] for x in group], window) if group else []
+        return [(group[i][1], first, last + group[i][3]) for i, first, last in found]
 
     def run(batches):
         group, held, last = [], 0, None
@@ -214,19 +227,26 @@ def repeated_spans(texts: DataFrame, units: str, window: int, core: int, shared,
     ``texts`` has doc_id and text as bytes, neither null.  Earlier means a smaller doc_id, and with
     ``same_document`` also an earlier start in the same document.  ``shared``
     compares surroundings: it gets their documents, first units and contents
-    and returns (doc_id, first, last) spans of the windows that repeat.
+    and returns (number of the surroundings, first, last) of the windows that repeat.
     """
     ship_package(texts.sparkSession)
-    places = texts.mapInArrow(_places(units, window, core), "h long, around long, doc_id long, place long").repartition("h")
+    places = texts.mapInArrow(_places(units, window, core), "h long, around long, doc_id long, place int, more int").repartition("h")
     alike = Window.partitionBy("h", "around").orderBy("doc_id", "place")
     nth = F.rank().over(alike)
     known = (nth > 1) if same_document else (F.col("doc_id") > F.first("doc_id").over(alike))
     marks = (places.withColumn("nth", nth).withColumn("known", known)
              .withColumn("kinds", F.sum(F.when(F.col("nth") == 1, 1)).over(Window.partitionBy("h")))
              .filter("known or kinds > 1")
-             .groupBy("doc_id").agg(F.collect_list(F.struct("place", "h", "known")).alias("marks")))
+             .groupBy("doc_id").agg(F.collect_list(F.struct("place", "more", "h", "known")).alias("marks")))
     return (texts.join(marks, "doc_id").select("doc_id", "text", "marks")
             .mapInArrow(_cut(units, window, core), _MARKS)
             .repartition("h").sortWithinPartitions("h")
             .mapInArrow(_compare(shared, window), _SPANS)
             .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+
+
+def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """(doc_id, text, spans) of all rows.  Those with a doc_id are dealt as :func:`repeated_spans` deals them, so Spark shuffles the texts once."""
+    named, unnamed = texts.filter("doc_id is not null"), texts.filter("doc_id is null")
+    return (named.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+            .union(unnamed.select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType))))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .repeats import merged, repeated_spans
+from .repeats import merged, repeated_spans, with_spans
 
 
 class SuffixAutomaton:
@@ -83,13 +83,13 @@ class SuffixAutomaton:
 
 
 def shared_words(docs: list[int], firsts: list[int], contents: list[bytes], window: int) -> list[tuple[int, int, int]]:
-    """(doc, first, last) spans of windows that documents with smaller ids among the passages hold."""
+    """(passage, first, last) spans of windows that documents with smaller ids among the passages hold."""
     passages = [np.frombuffer(c, np.uint64).tolist() for c in contents]
     automaton = SuffixAutomaton()
     for words, doc in zip(passages, docs):
         automaton.add(words, doc)
     automaton.close()
-    return [(doc, first + s, first + e) for words, doc, first in zip(passages, docs, firsts)
+    return [(i, first + s, first + e) for i, (words, doc, first) in enumerate(zip(passages, docs, firsts))
             for s, e in merged((end - window, end) for end, holder in automaton.matches(words, window) if holder < doc)]
 
 
@@ -120,7 +120,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13, core: int = 6) -
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     spans = repeated_spans(texts.filter("doc_id is not null"), "words", length, core, shared_words, same_document=False)
-    return (texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    return (with_spans(texts, spans)
             .mapInArrow(_strip, "doc_id long, n_words long, n_removed long, text string, removed array<struct<first: long, last: long>>"))
 
 

@@ -27,6 +27,10 @@ def corpus(seed):
     out[22] = None
     out[23] = "la " * 50
     out[24] = "la " * 40
+    out[25] = "b" + "ab" * 170
+    out[26] = "one two " * 60
+    out[27] = "x two " + "one two " * 50 + "x"
+    out[28] = "abc" * 90 + "x" * 120
     return [(i * 3 + 1, t, "extra") for i, t in enumerate(out)]
 
 
@@ -79,6 +83,17 @@ def test_empty_table_repeated_rows_and_missing_ids(spark, remove):
     assert sorted((r.doc_id or 0, len(r.removed)) for r in got) == [(0, 0), (1, 0), (1, 0), (2, 1)]
 
 
+@pytest.mark.parametrize("remove, size", [(remove_repeated_bytes, 100), (remove_repeated_passages, 0)])
+def test_very_long_text_of_one_repeated_piece(spark, remove, size):
+    text = "x" * 3_000_000 if size else "x " * 3_000_000
+    got = {r.doc_id: r for r in remove(spark.createDataFrame([(2, text, ""), (1, text, "")], SCHEMA)).collect()}
+    if size:
+        # only the first byte of the first window stands in no repeated one
+        assert (bytes(got[1].kept), bytes(got[2].kept)) == (b"x", b"")
+    else:
+        assert (got[1].n_removed, got[2].n_removed) == (0, 3_000_000)
+
+
 def test_prefix_classes_part_at_the_first_difference():
     text = np.frombuffer(b"abcabdabcabe", np.uint8)
     order, cls = common_prefix_classes(text, 3)
