@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .repeats import merged, repeated_spans, with_spans
+from .repeats import byte_texts, merged, repeated_spans, with_spans
 
 
 def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +113,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, core: int = 50) ->
     copies of one document; a null text is empty; a row without a doc_id keeps
     its whole text.  Columns of ``docs`` other than doc_id and text are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    texts = byte_texts(docs)
     spans = repeated_spans(texts.filter("doc_id is not null"), "bytes", length, core, shared_bytes, same_document=True)
     return (with_spans(texts, spans)
             .mapInArrow(_strip, "doc_id long, n_bytes long, kept binary, removed array<struct<first: long, last: long>>"))

@@ -245,6 +245,13 @@ def repeated_spans(texts: DataFrame, units: str, window: int, core: int, shared,
             .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
 
 
+def byte_texts(docs: DataFrame) -> DataFrame:
+    """(doc_id, text) of all rows, with texts as bytes; a null text is empty."""
+    # a cast that changes nothing would hide from Spark that two joins shuffle the same texts
+    doc_id = "doc_id" if docs.schema["doc_id"].dataType.typeName() == "long" else F.col("doc_id").cast("long").alias("doc_id")
+    return docs.select(doc_id, F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+
+
 def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """(doc_id, text, spans) of all rows.  Those with a doc_id are dealt as :func:`repeated_spans` deals them, so Spark shuffles the texts once."""
     named, unnamed = texts.filter("doc_id is not null"), texts.filter("doc_id is null")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .repeats import merged, repeated_spans, with_spans
+from .repeats import byte_texts, merged, repeated_spans, with_spans
 
 
 class SuffixAutomaton:
@@ -118,7 +118,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13, core: int = 6) -
     copies of one document; a null text has no words; a row without a doc_id
     keeps all words.  Columns of ``docs`` other than doc_id and text are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    texts = byte_texts(docs)
     spans = repeated_spans(texts.filter("doc_id is not null"), "words", length, core, shared_words, same_document=False)
     return (with_spans(texts, spans)
             .mapInArrow(_strip, "doc_id long, n_words long, n_removed long, text string, removed array<struct<first: long, last: long>>"))
