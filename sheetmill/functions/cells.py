@@ -279,9 +279,18 @@ def csv_field(c) -> Column:
     return F.when(v.rlike('[,"\r\n]'), quoted).otherwise(v)
 
 
+# Characters that no XML 1.0 document may hold.
+_NOT_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
+
+
+def xml_characters(c) -> Column:
+    """Text without the characters that XML forbids."""
+    return F.regexp_replace(_c(c), _NOT_XML, "")
+
+
 def cdata(c) -> Column:
-    """Text as CDATA sections; ``]]>`` is split and CR kept as a character reference."""
-    v = F.replace(_c(c), F.lit("]]>"), F.lit("]]]]><![CDATA[>"))
+    """Text as CDATA sections; ``]]>`` is split, CR kept as a character reference, and what XML forbids left out."""
+    v = F.replace(xml_characters(c), F.lit("]]>"), F.lit("]]]]><![CDATA[>"))
     v = F.replace(v, F.lit("\r"), F.lit("]]>&#13;<![CDATA["))
     return F.concat(F.lit("<![CDATA["), v, F.lit("]]>"))
 

@@ -88,11 +88,12 @@ def loadable_rows(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
     return data_rows(rows, spec)
 
 
-def loadable_rows_multi(sheet_rows: DataFrame, specs, binary_names_only: bool = True) -> DataFrame:
+def loadable_rows_multi(sheet_rows: DataFrame, specs, binary_names_only: bool = True, headers: bool = False) -> DataFrame:
     """Loadable data rows of several feeds in one pass, with a ``feed`` column.
 
     Feeds that read binary workbooks only load files named so; reports on the
-    sheets themselves look at all files (``binary_names_only=False``).
+    sheets themselves look at all files (``binary_names_only=False``).  With
+    ``headers``, rows above the first data row are returned as well.
 
     One scan reads the rows of every feed (the markers are OR-ed into the
     pushed filter), and each row is checked against its own feed's width and
@@ -115,7 +116,7 @@ def loadable_rows_multi(sheet_rows: DataFrame, specs, binary_names_only: bool =
     first = F.lit(1)
     for spec in specs:
         width = F.when(F.col("feed") == spec.name, F.lit(spec.width if spec.fixed else 0)).otherwise(width)
-        first = F.when(F.col("feed") == spec.name, F.lit(spec.first_data_row)).otherwise(first)
+        first = F.when(F.col("feed") == spec.name, F.lit(1 if headers else spec.first_data_row)).otherwise(first)
     checked = (tagged.filter(F.col("row_no") >= first)
                .filter(F.size("cells") >= width))
     # Cell kinds only matter to feeds with early flag columns; drop them for the rest

@@ -10,14 +10,17 @@ snapshot.
 
 from __future__ import annotations
 
+import functools
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cells as C
 from ..operators import batches, dedup, payloads, profile, responses, rules, shape, target
-from ..sinks import csv_files, delivery, snapshots
+from ..sinks import csv_files, delivery, releases, snapshots
 from ..sources.tables import read_table, specs_of, work_dir
-from ..spec import FIXED_FEEDS, FeedSpec
+from ..spec import ALL_FEEDS, FIXED_FEEDS, FeedSpec
 
 
 def load_ready_rows_multi(rows: DataFrame, specs) -> DataFrame:
@@ -66,30 +69,31 @@ def kept_rows_all(spark, tables_dir: str, feeds=FIXED_FEEDS) -> DataFrame:
 
 
 def loading_files_all(spark, tables_dir: str, feeds=FIXED_FEEDS) -> DataFrame:
-    """(feed, source_file) of the files that load now: a cheap scan, no cleansing."""
+    """(feed, source_file) of the files that load now, those with headers only included: a cheap scan, no cleansing."""
     specs = [specs_of(spark, tables_dir)[n] for n in feeds]
-    rows = shape.loadable_rows_multi(read_table(spark, tables_dir, "sheet_rows"), specs)
+    rows = shape.loadable_rows_multi(read_table(spark, tables_dir, "sheet_rows"), specs, headers=True)
     return rows.select("feed", "source_file").distinct()
 
 
-def _feed(spark, tables_dir: str, name: str) -> DataFrame:
-    specs = specs_of(spark, tables_dir)
-    return kept_rows(read_table(spark, tables_dir, "sheet_rows"), specs[name], specs)
+def _cycled(spark, tables_dir: str, feed: str, root: str | None, table: str) -> DataFrame:
+    """A table that one load cycle of the feed released."""
+    result = run_feed(spark, tables_dir, feed, root or work_dir(spark, "feeds", uuid.uuid4().hex))
+    return releases.released(spark, result["root"], table)
 
 
-def feed_wide105(spark, tables_dir: str) -> DataFrame:
-    """wide105 sheets as cleansed rows, first row per formatted key in each file."""
-    return _feed(spark, tables_dir, "wide105")
+def feed_wide105(spark, tables_dir: str, root: str | None = None) -> DataFrame:
+    """wide105 sheets as cleansed rows, first row per formatted key in each file, loaded by one cycle (:func:`run_feed`)."""
+    return _cycled(spark, tables_dir, "wide105", root, "rows").drop("feed")
 
 
-def feed_wide88(spark, tables_dir: str) -> DataFrame:
-    """wide88 binary sheets as cleansed rows, first row per raw key number in each file."""
-    return _feed(spark, tables_dir, "wide88")
+def feed_wide88(spark, tables_dir: str, root: str | None = None) -> DataFrame:
+    """wide88 binary sheets as cleansed rows, first row per raw key number in each file, loaded by one cycle."""
+    return _cycled(spark, tables_dir, "wide88", root, "rows").drop("feed")
 
 
-def feed_typed101(spark, tables_dir: str) -> DataFrame:
-    """typed101 sheets after early coercion, cleansed, first row per formatted key in each file."""
-    return _feed(spark, tables_dir, "typed101")
+def feed_typed101(spark, tables_dir: str, root: str | None = None) -> DataFrame:
+    """typed101 sheets after early coercion, cleansed, first row per formatted key in each file, loaded by one cycle."""
+    return _cycled(spark, tables_dir, "typed101", root, "rows").drop("feed")
 
 
 def raw_batches(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -107,10 +111,9 @@ def raw_batches(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
     return payloads.json_batches(rows, obj)
 
 
-def feed_raw88(spark, tables_dir: str) -> DataFrame:
-    """raw88 sheets as 1,000-row JSON batches keyed by their own header, in sheet order."""
-    spec = specs_of(spark, tables_dir)["raw88"]
-    return raw_batches(read_table(spark, tables_dir, "sheet_rows"), spec)
+def feed_raw88(spark, tables_dir: str, root: str | None = None) -> DataFrame:
+    """raw88 sheets as 1,000-row JSON batches keyed by their own header, in sheet order, sent by one cycle."""
+    return _cycled(spark, tables_dir, "raw88", root, "batches")
 
 
 def quarantine_of(sheet_rows: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -132,10 +135,12 @@ def _delivered(rows: DataFrame, receipts: DataFrame) -> DataFrame:
 def run_feed(spark, tables_dir: str, feed: str, out_root: str, transport=None, pause: float = 1.0) -> dict:
     """One load cycle of a feed over the decoded sheets, with all its side effects.
 
-    Writes new versions of these tables under ``out_root/<feed>/``: the
+    Writes these tables under ``out_root/<feed>/`` as one release: the
     quarantine report, the per-file audit, headers without a target field
-    (fixed layouts), the receipts of staged CSVs and of deliveries, and the
-    feed's target.  The workbooks are staged as CSV files in ``staged_csv``.
+    (fixed layouts), the receipts of staged CSVs and of deliveries, the rows or
+    batches, and the feed's target, which starts from that of the release before.
+    If the cycle stops halfway, the old release stays current.  The workbooks
+    are staged as CSV files in ``staged_csv``.
 
     Fixed-layout feeds send one XML payload per file through ``transport`` (see
     :func:`sinks.delivery.deliver_bulk`), purge keys above zero and load the
@@ -150,30 +155,31 @@ def run_feed(spark, tables_dir: str, feed: str, out_root: str, transport=None, p
     sheet_rows = read_table(spark, tables_dir, "sheet_rows")
     feed_sheet = shape.feed_rows(sheet_rows, spec).drop("feed")
 
-    snapshots.publish(quarantine_of(sheet_rows, spec), f"{root}/quarantine")
-    snapshots.publish(dedup.audit_of(feed_sheet, specs).filter(F.col("feed") == feed), f"{root}/audit")
-    snapshots.publish(csv_files.stage_csv(feed_sheet, specs, f"{root}/staged_csv"), f"{root}/staged_receipts")
+    release = releases.Release(spark, root)
+    release.add("quarantine", quarantine_of(sheet_rows, spec))
+    release.add("audit", dedup.audit_of(feed_sheet, specs).filter(F.col("feed") == feed))
+    release.add("staged_receipts", csv_files.stage_csv(feed_sheet, specs, f"{root}/staged_csv"))
 
-    current = snapshots.read_current(spark, f"{root}/target")
+    current = releases.released(spark, root, "target")
     if current is None:
         current = read_table(spark, tables_dir, "target_records").filter(F.col("feed") == feed).select(
             *target.SNAPSHOT_COLUMNS)
     result = {"root": root}
     if spec.fixed:
-        drift = profile.schema_drift_of(feed_sheet, specs).filter("expected is null")
-        snapshots.publish(drift, f"{root}/unmapped_headers")
-        kept = snapshots.published(kept_rows(sheet_rows, spec, specs).withColumn("feed", F.lit(feed)), f"{root}/rows")
+        release.add("unmapped_headers", profile.schema_drift_of(feed_sheet, specs).filter("expected is null"))
+        kept = release.add("rows", kept_rows(sheet_rows, spec, specs).withColumn("feed", F.lit(feed)))
         answers = send_bulk(kept, specs, read_table(spark, tables_dir, "feed_layouts"), root, transport)
         accepted = answers.filter("success").select("source_file")
         result["purged"] = 0 if accepted.isEmpty() else current.filter(~target.purge_keeps(F.col("mdm_sort"))).count()
         snapshot = target.refresh(current, kept.join(accepted, "source_file", "left_semi"), accepted, feed)
     else:
-        receipts = delivery.deliver(raw_batches(sheet_rows, spec),
-                                    transport or delivery.FileTransport(f"{root}/delivered"), pause)
-        snapshots.publish(receipts, f"{root}/receipts")
+        payloads_ = release.add("batches", raw_batches(sheet_rows, spec))
+        receipts = release.add("receipts", delivery.deliver(payloads_, transport or delivery.FileTransport(f"{root}/delivered"), pause))
         rows = _delivered(shape.raw_data_cells(sheet_rows, spec, binary_names_only=True), receipts)
         snapshot = current.unionByName(raw_records(rows))
-    result["snapshot"] = snapshots.publish(snapshot, f"{root}/target")
+    release.add("target", snapshot)
+    release.commit()
+    result["snapshot"] = release.paths["target"]
     return result
 
 
@@ -197,6 +203,54 @@ def send_bulk(kept: DataFrame, specs: dict, layouts: DataFrame, root: str, trans
     return responses.judged(delivery.deliver_bulk(bulk, transport or delivery.KeepingTransport(f"{root}/delivered"), root))
 
 
+def publish_accepted(spark, tables_dir: str, root: str | None = None, transport=None, batch_transport=None,
+                     pause: float = 1.0) -> DataFrame:
+    """Send the payloads of all four feeds and release the targets that follow from the service's answers.
+
+    Fixed-layout feeds are purged and reloaded with their accepted files; one
+    without an accepted file keeps its records.  raw88 gains the rows of its
+    accepted batches; a file stops at its first batch that isn't accepted.  By
+    default payloads are kept as files, and the service's last logged answer to
+    each counts as its answer.  The targets, the quarantine report, the receipts
+    and the records purged per feed become one release of tables below ``root``,
+    which starts from the targets of the release before; by default ``root`` is a
+    new folder and the cycle starts from the target table.
+    """
+    root = root or work_dir(spark, "accepted", uuid.uuid4().hex)
+    specs, release = specs_of(spark, tables_dir), releases.Release(spark, root)
+    sheet_rows = read_table(spark, tables_dir, "sheet_rows")
+    judged = [quarantine_of(sheet_rows, specs[n]).withColumn("feed", F.lit(n)) for n in ALL_FEEDS]
+    release.add("quarantine", functools.reduce(DataFrame.unionByName, judged))
+    current = releases.released(spark, root, "target")
+    if current is None:
+        current = read_table(spark, tables_dir, "target_records").select(*target.SNAPSHOT_COLUMNS)
+
+    kept = release.add("rows", kept_rows_all(spark, tables_dir))
+    answers = release.add("bulk_receipts", send_bulk(kept, specs, read_table(spark, tables_dir, "feed_layouts"), root, transport,
+                                                     last_answers(spark, tables_dir, "source_file")))
+    loaded = kept.join(answers.filter("success").select("source_file"), "source_file", "left_semi")
+    loading = loaded.select("feed", "source_file").distinct()
+
+    raw = specs["raw88"]
+    sent = raw_batches(sheet_rows, raw).join(last_answers(spark, tables_dir, "source_file", "batch_no").drop("last_body"), ["source_file", "batch_no"], "left")
+    receipts = release.add("batch_receipts", delivery.deliver(sent, batch_transport or delivery.FileTransport(f"{root}/delivered"), pause))
+    arrived = raw_records(_delivered(shape.raw_data_cells(sheet_rows, raw, binary_names_only=True), receipts))
+
+    fixed = current.filter(F.col("feed").isin(*FIXED_FEEDS))
+    release.add("purged", target.purge_counts(fixed.join(F.broadcast(loading.select("feed").distinct()), "feed", "left_semi")))
+    targets = release.add("target", target.refresh_feeds(fixed, loaded, loading)
+                          .unionByName(current.filter("feed = 'raw88'")).unionByName(arrived))
+    release.commit()
+    return targets
+
+
+def last_answers(spark, tables_dir: str, *keys: str) -> DataFrame:
+    """last_status and last_body: the service's latest logged answer for each value of ``keys``."""
+    return (read_table(spark, tables_dir, "load_responses").groupBy(*keys)
+            .agg(F.max(F.struct("response_id", "status", "body")).alias("a"))
+            .select(*keys, F.col("a.status").alias("last_status"), F.col("a.body").alias("last_body")))
+
+
 def deliver_bulk_loads(spark, tables_dir: str, root: str | None = None, transport=None) -> DataFrame:
     """Send every fixed-layout file's payload once, judge the answers and load what was accepted.
 
@@ -208,10 +262,8 @@ def deliver_bulk_loads(spark, tables_dir: str, root: str | None = None, transpor
     root = root or work_dir(spark, "bulk_loads")
     specs = specs_of(spark, tables_dir)
     kept = snapshots.published(kept_rows_all(spark, tables_dir), f"{root}/rows")
-    last = (read_table(spark, tables_dir, "load_responses").groupBy("source_file")
-            .agg(F.max(F.struct("response_id", "status", "body")).alias("a"))
-            .select("source_file", F.col("a.status").alias("last_status"), F.col("a.body").alias("last_body")))
-    answers = send_bulk(kept, specs, read_table(spark, tables_dir, "feed_layouts"), root, transport, last)
+    answers = send_bulk(kept, specs, read_table(spark, tables_dir, "feed_layouts"), root, transport,
+                        last_answers(spark, tables_dir, "source_file"))
     accepted = answers.filter("success").select("source_file")
     loaded = kept.join(accepted, "source_file", "left_semi")
     current = read_table(spark, tables_dir, "target_records").filter(F.col("feed").isin(*FIXED_FEEDS))
@@ -233,7 +285,7 @@ def resend_open_loads(spark, tables_dir: str) -> DataFrame:
     bulk = payloads.bulk_payloads(payloads.assemble_csv(kept, specs),
                                   payloads.field_ids_of(read_table(spark, tables_dir, "feed_layouts"))).drop("feed")
     arrived = answers.filter("status = 200").select("source_file", "batch_no").distinct()
-    return bulk.unionByName(feed_raw88(spark, tables_dir).join(arrived, ["source_file", "batch_no"], "left_anti"))
+    return bulk.unionByName(raw_batches(read_table(spark, tables_dir, "sheet_rows"), specs["raw88"]).join(arrived, ["source_file", "batch_no"], "left_anti"))
 
 
 def quote_renewals(spark, tables_dir: str, day: str = "2026-07-01") -> DataFrame:

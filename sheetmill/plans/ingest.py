@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import cells as C
 from ..operators import profile, shape, target
-from ..sinks import snapshots
+from ..sinks.releases import Release
 from ..sources import files as _files
 from ..sources.tables import read_table, specs_of, work_dir
 from ..sources.workbooks import decode, extension
@@ -87,12 +87,12 @@ class Cycle:
         """Headers of fixed-layout sheets that no layout column takes."""
         return profile.schema_drift_of(self.rows(FIXED_FEEDS).drop("feed"), self.specs).filter("expected is null")
 
-    def publish(self, root: str) -> DataFrame:
-        """Write the load-ready rows and the cycle's reports as new versions below ``root``; the rows come last."""
-        snapshots.publish(self.quarantine(), f"{root}/quarantine")
-        snapshots.publish(self.unmapped_headers(), f"{root}/unmapped_headers")
-        kept = snapshots.published(self.kept_all(), f"{root}/rows")
-        snapshots.publish(self.audit(kept), f"{root}/audit")
+    def publish(self, release: Release) -> DataFrame:
+        """Add the load-ready rows and the cycle's reports to a release; returns the rows."""
+        release.add("quarantine", self.quarantine())
+        release.add("unmapped_headers", self.unmapped_headers())
+        kept = release.add("rows", self.kept_all())
+        release.add("audit", self.audit(kept))
         return kept
 
     def report(self) -> DataFrame:
@@ -120,10 +120,13 @@ def folder_ingest(spark, tables_dir: str, folder: str = _files.INBOX, root: str
     """Load-ready rows of all fixed-layout feeds from one cycle over the inbox.
 
     The rows, the failed files, the audit per file and the headers without a
-    target field become new versions of tables below ``root`` (default: the
+    target field become a release of tables below ``root`` (default: the
     session's work folder).
     """
-    return _cycle(spark, tables_dir, folder).publish(root or work_dir(spark, "folder_ingest"))
+    release = Release(spark, root or work_dir(spark, "folder_ingest"))
+    kept = _cycle(spark, tables_dir, folder).publish(release)
+    release.commit()
+    return kept
 
 
 def cycle_report(spark, tables_dir: str, folder: str = _files.INBOX) -> DataFrame:
@@ -138,18 +141,21 @@ def load_folder(listing: DataFrame, specs: dict, current: DataFrame, folder: str
     versions, ``current`` holds the target records.  Fixed-layout feeds are
     purged and reloaded, raw88 is appended to, and a feed without a loaded file
     keeps its records.  The reports of :meth:`Cycle.publish`, the records
-    purged per feed and the targets become new versions of tables below ``root``.
+    purged per feed and the targets become one release of tables below ``root``.
     """
     cycle = Cycle(_files.scanned(listing, folder), specs)
-    kept = cycle.publish(root).withColumnRenamed("path", "source_file")
+    release = Release(current.sparkSession, root)
+    kept = cycle.publish(release).withColumnRenamed("path", "source_file")
     loading = cycle.loaded_files().filter(F.col("feed").isin(*FIXED_FEEDS))
     fixed = current.filter(F.col("feed").isin(*FIXED_FEEDS))
     purged = target.purge_counts(fixed.join(F.broadcast(loading.select("feed").distinct()), "feed", "left_semi"))
-    snapshots.publish(purged, f"{root}/purged")
+    release.add("purged", purged)
     raw = shape.distinct_rows(cycle.data(("raw88",))).withColumn("cells", F.slice("cells", 1, specs["raw88"].max_cells))
     records = (target.refresh_feeds(fixed, kept, loading)
                .unionByName(current.filter("feed = 'raw88'").select(*target.SNAPSHOT_COLUMNS)).unionByName(raw_records(raw)))
-    return snapshots.published(records, f"{root}/target")
+    targets = release.add("target", records)
+    release.commit()
+    return targets
 
 
 def _all_listed(spark, tables_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
-def _fs(spark: SparkSession, root: str):
+def filesystem(spark: SparkSession, root: str):
+    """Spark's file system for a path, and the path on it."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
@@ -23,13 +24,13 @@ def _fs(spark: SparkSession, root: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``; an unreachable store is an error."""
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return fs.exists(p)
 
 
 def versions(spark: SparkSession, root: str, complete_only: bool = True) -> list[int]:
     """Version numbers under ``root``, ascending; by default only complete ones."""
-    fs, path = _fs(spark, root)
+    fs, path = filesystem(spark, root)
     if not fs.exists(path):
         return []
     jvm = spark.sparkContext._jvm

@@ -1,14 +1,17 @@
 """Queries over small tables made up for these tests, with results worked out by hand."""
 
 import datetime as dt
+import os
 import tempfile
+from xml.etree import ElementTree as ET
 
 import pytest
 from pyspark.sql import functions as F
 
-from sheetmill.operators import dedup, profile, responses, rules, shape, target
+from sheetmill.functions import cells as C_
+from sheetmill.operators import dedup, payloads, profile, responses, rules, shape, target
 from sheetmill.plans import feeds, ingest
-from sheetmill.sinks import csv_files, snapshots
+from sheetmill.sinks import csv_files, releases, snapshots
 from sheetmill.streaming import audit
 from sheetmill.streaming.runner import stream_dir
 
@@ -124,6 +127,76 @@ def test_only_accepted_files_load(spark, tables, scratch_dir):
     assert values(responses.load_reconciliation(spark, tables), "response_id", "missing_rows") == {(1, 1)}
 
 
+def test_targets_follow_from_what_the_service_accepted(spark, tables, scratch_dir):
+    got = feeds.publish_accepted(spark, tables, scratch_dir, pause=0)
+    rows = [tuple(r) for r in got.select("record_id", "feed", "source_file").collect()]
+    assert sorted(rows, key=str) == sorted([(3, "wide105", None), (None, "wide105", A), (None, "wide105", A), (None, "typed101", C), (None, "typed101", C),
+                                            (5, "wide88", "gone"), (6, "raw88", RAW)], key=str)
+    purged = releases.released(spark, scratch_dir, "purged")
+    assert values(purged, "feed", "n_deleted") == {("wide105", 2), ("typed101", 1)}
+    assert values(releases.released(spark, scratch_dir, "batch_receipts"), "source_file", "batch_no", "status") == {(RAW, 1, 500)}
+    failed = releases.released(spark, scratch_dir, "quarantine").filter("status = 'failed'")
+    assert values(failed, "source_file", "reason") == {(OLD, "unreadable")}
+    # the next cycle starts from these targets and changes nothing
+    assert sorted(map(str, feeds.publish_accepted(spark, tables, scratch_dir, pause=0).collect())) == sorted(map(str, got.collect()))
+
+
+@pytest.mark.parametrize("feed, query", [("wide105", feeds.feed_wide105), ("typed101", feeds.feed_typed101)])
+def test_a_feed_runs_its_whole_cycle(spark, tables, scratch_dir, feed, query):
+    rows = values(query(spark, tables, scratch_dir), "source_file", "row_no", "mdm_sort")
+    assert rows == {"wide105": {(A, 3, "7"), (A, 5, "0"), (B, 3, "7"), (B, 4, "8"), (B, 5, "9")}, "typed101": {(C, 3, "9"), (C, 4, "")}}[feed]
+    table = lambda name: releases.released(spark, f"{scratch_dir}/{feed}", name)
+    files = {f for f in SHEETS if ("NWU" if feed == "wide105" else "SCU") in f}
+    assert values(table("quarantine"), "source_file", "status") == {(f, "loaded") for f in files}
+    assert values(table("staged_receipts"), "source_file") == {(f,) for f in files}
+    assert {r.source_file for r in table("audit").collect()} == {f for f in files if SHEETS[f]}
+    assert len(os.listdir(f"{scratch_dir}/{feed}/delivered")) == len({f for f, *_ in rows})
+    assert table("target").filter("record_id is null").count() == len(rows)
+    assert table("target").filter("record_id is not null and mdm_sort > 0").count() == 0
+
+
+def test_raw_feed_sends_its_batches(spark, tables, scratch_dir):
+    assert values(feeds.feed_raw88(spark, tables, scratch_dir), "source_file", "batch_no", "n_rows") == {(RAW, 1, 1)}
+    assert values(releases.released(spark, f"{scratch_dir}/raw88", "target"), "record_id", "mdm_sort") == {(6, 3.0), (None, 3.0)}
+
+
+def test_tables_become_current_together(spark, scratch_dir):
+    def release(n, commit=True, names=("a", "b")):
+        new = releases.Release(spark, scratch_dir)
+        for name in names:
+            new.add(name, spark.range(n))
+        if commit:
+            new.commit()
+
+    counts = lambda: [t.count() for t in (releases.released(spark, scratch_dir, n) for n in "ab") if t is not None]
+    release(1, commit=False)
+    assert counts() == []
+    release(2)
+    release(3, commit=False)  # a cycle that stops halfway
+    assert counts() == [2, 2]
+    open(f"{scratch_dir}/releases/2.json", "w").close()  # one that stops while it writes its record
+    assert counts() == [2, 2]
+    release(4, names=("b",))
+    assert counts() == [2, 4]
+
+
+def test_a_file_with_headers_only_loads(spark, tmp_path, tables):
+    rows = [(EMPTY, i, c, ["s"] * 4) for i, c in enumerate([["Title", None, None, None], HEAD], 1)]
+    write(spark, tmp_path, "sheet_rows", rows, "source_file string, row_no long, cells array<string>, kinds array<string>")
+    for name in ("feed_layouts", "target_records"):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert values(target.full_refresh(spark, str(tmp_path)), "record_id") == {(3,), (4,), (5,)}
+
+
+def test_payloads_are_xml_whatever_the_cells_hold(spark):
+    # made-up cells with characters that XML forbids
+    cells = spark.createDataFrame([(["a\x07b\uffffc\rd\x00", "]]>\x1f\ue000"],)], "fields array<string>")
+    bulk = ET.fromstring(cells.select(F.concat(F.lit("<x>"), C_.cdata(F.array_join("fields", "|")), F.lit("</x>"))).first()[0])
+    assert bulk.text == "abc\rd|]]>\ue000"
+    record = ET.fromstring(cells.select(payloads.record_xml(F.lit(['<field name="1">', '<field name="2">']))).first()[0])
+    assert [f.text for f in record] == ["abc\rd", "]]\ue000"]
+
+
 def test_open_loads(spark, tables):
     got = {(r.source_file, r.batch_no, r.n_rows): r.payload for r in feeds.resend_open_loads(spark, tables).collect()}
     assert set(got) == {(B, 1, 3), (C, 1, 2), (RAW, 1, 1)}
