@@ -151,7 +151,7 @@ def run_feed(spark, tables_dir: str, feed: str, out_root: str, transport=None, p
     """
     specs = specs_of(spark, tables_dir)
     spec = specs[feed]
-    root = f"{out_root.rstrip('/')}/{feed}"
+    root = f"{snapshots.qualified(spark, out_root)}/{feed}"
     sheet_rows = read_table(spark, tables_dir, "sheet_rows")
     feed_sheet = shape.feed_rows(sheet_rows, spec).drop("feed")
 
@@ -216,7 +216,7 @@ def publish_accepted(spark, tables_dir: str, root: str | None = None, transport=
     which starts from the targets of the release before; by default ``root`` is a
     new folder and the cycle starts from the target table.
     """
-    root = root or work_dir(spark, "accepted", uuid.uuid4().hex)
+    root = snapshots.qualified(spark, root or work_dir(spark, "accepted", uuid.uuid4().hex))
     specs, release = specs_of(spark, tables_dir), releases.Release(spark, root)
     sheet_rows = read_table(spark, tables_dir, "sheet_rows")
     judged = [quarantine_of(sheet_rows, specs[n]).withColumn("feed", F.lit(n)) for n in ALL_FEEDS]
@@ -259,7 +259,7 @@ def deliver_bulk_loads(spark, tables_dir: str, root: str | None = None, transpor
     session's work folder).  By default payloads are kept as files and the
     service's last logged answer for each file is taken as its answer.
     """
-    root = root or work_dir(spark, "bulk_loads")
+    root = snapshots.qualified(spark, root or work_dir(spark, "bulk_loads"))
     specs = specs_of(spark, tables_dir)
     kept = snapshots.published(kept_rows_all(spark, tables_dir), f"{root}/rows")
     answers = send_bulk(kept, specs, read_table(spark, tables_dir, "feed_layouts"), root, transport,

@@ -1,22 +1,22 @@
 """Stage every catalogue sheet as one CSV file named after its workbook.
 
-The CSV text of a file is assembled with native expressions (rows grouped in
-blocks of sheet rows, then per file) and written by the task that holds it.
+The lines of a file are built with native expressions and written in order by
+Spark, to whatever store the folder is in.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cells as C
 from ..operators import rules, shape
-from ..operators.payloads import BLOCK_ROWS, _ordered_concat, csv_text
-from ..sources.tables import read_table, ship_package, specs_of, work_dir
+from ..operators.payloads import csv_text
+from ..sources.tables import read_table, specs_of, work_dir
 from ..spec import FIXED_FEEDS, file_name
-from .files_out import filesystem, write_file
-
-RECEIPT_SCHEMA = "source_file string, csv_name string, n_rows bigint"
+from .snapshots import only_file, remove_own, replace_file
 
 
 def csv_name(path: F.Column) -> F.Column:
@@ -49,27 +49,30 @@ def staged_lines(sheet_rows: DataFrame, specs: dict) -> DataFrame:
     return shape._union(parts)
 
 
-def _writer(folder: str):
-    def write(it):
-        fs, root = filesystem(folder)
-        for pdf in it:
-            for name, text in zip(pdf["csv_name"], pdf["text"]):
-                write_file(fs, root, name, text.encode("utf-8"))
-            yield pdf[["source_file", "csv_name", "n_rows"]]
-    return write
-
-
 def stage_csv(sheet_rows: DataFrame, specs: dict, folder: str) -> DataFrame:
-    """Write one CSV per workbook into ``folder``; returns one receipt row per file."""
-    lines = staged_lines(sheet_rows, specs).withColumn("_block", F.floor(F.col("row_no") / BLOCK_ROWS))
-    blocks = (lines.groupBy("source_file", "header", "_block")
-              .agg(F.when(F.count("line") > 0, _ordered_concat("line", "row_no", "\n")).alias("text"), F.count("line").alias("n")))
-    files = (blocks.groupBy("source_file", "header")
-             .agg(_ordered_concat("text", "_block", "\n").alias("body"), F.sum("n").alias("n_rows"))
-             .select("source_file", csv_name(F.col("source_file")).alias("csv_name"), F.col("n_rows").cast("long"),
-                     F.concat("header", F.lit("\n"), F.when(F.col("n_rows") > 0, F.concat("body", F.lit("\n"))).otherwise("")).alias("text")))
-    ship_package(sheet_rows.sparkSession)
-    return files.repartition("source_file").mapInPandas(_writer(folder), RECEIPT_SCHEMA)
+    """Write one CSV per workbook into ``folder``; returns one receipt row per file.
+
+    Lines are dealt by file, sorted and written one after the other, so no task
+    holds a whole file.  Spark writes them next to the old files; then each new
+    file takes its name in one step.
+    """
+    spark = sheet_rows.sparkSession
+    lines = staged_lines(sheet_rows, specs)
+    files = lines.groupBy("source_file", "header").agg(F.count("line").alias("n_rows"))
+    path = work_dir(spark, "staged_receipts", uuid.uuid4().hex)
+    files.select("source_file", csv_name(F.col("source_file")).alias("csv_name"), "n_rows", "header").write.parquet(path)
+    receipts = spark.read.parquet(path)
+
+    key = F.sha1("source_file").alias("file")
+    text = (receipts.select(key, F.lit(0).cast("long").alias("row_no"), F.col("header").alias("line"))
+            .union(lines.filter("line is not null").select(key, "row_no", "line")))
+    staging = f"{folder.rstrip('/')}/.staging-{uuid.uuid4().hex}"
+    (text.repartition("file").sortWithinPartitions("file", "row_no").select("line", "file")
+     .write.partitionBy("file").option("compression", "none").text(staging))
+    for r in receipts.select(key, "csv_name").toLocalIterator():
+        replace_file(spark, only_file(spark, f"{staging}/file={r.file}"), f"{folder.rstrip('/')}/{r.csv_name}")
+    remove_own(spark, staging)
+    return receipts.select("source_file", "csv_name", "n_rows")
 
 
 def sink_csv(spark, tables_dir: str, folder: str | None = None) -> DataFrame:

@@ -22,6 +22,40 @@ def filesystem(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its store: a plain path lies in Spark's default file system."""
+    fs, p = filesystem(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def only_file(spark: SparkSession, folder: str) -> str:
+    """The one data file in a folder that Spark wrote."""
+    fs, p = filesystem(spark, folder)
+    (found,) = [st.getPath().toString() for st in fs.listStatus(p) if not st.getPath().getName().startswith(("_", "."))]
+    return found
+
+
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to ``target`` in one step, over the file that may be there."""
+    jvm = spark.sparkContext._jvm
+    fs, to = filesystem(spark, target)
+    source = jvm.org.apache.hadoop.fs.Path(source)
+    if fs.getScheme() == "file":  # without the checksum file that Spark keeps beside local files
+        if not fs.getRawFileSystem().rename(source, to):
+            raise OSError(f"could not write {target}")
+        return
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(source, to, options)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    fs, p = filesystem(spark, folder)
+    fs.delete(p, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``; an unreachable store is an error."""
     fs, p = filesystem(spark, path)

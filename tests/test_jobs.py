@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sheetmill.functions import cells as C_
 from sheetmill.operators import dedup, payloads, profile, responses, rules, shape, target
 from sheetmill.plans import feeds, ingest
-from sheetmill.sinks import csv_files, releases, snapshots
+from sheetmill.sinks import csv_files, delivery, releases, snapshots
 from sheetmill.streaming import audit
 from sheetmill.streaming.runner import stream_dir
 
@@ -234,6 +234,17 @@ def test_sheets_with_headers_only_are_staged(spark, tables, scratch_dir):
         assert f.read() == ",".join(HEAD) + "\n"
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_files_are_written_to_any_form_of_path(spark, tables, scratch_dir, scheme):
+    for _ in range(2):  # a rerun overwrites
+        csv_files.sink_csv(spark, tables, scheme + scratch_dir + "/csv")
+        delivery.deliver_batches(spark, tables, scheme + scratch_dir + "/sent", pause=0)
+    assert sorted(os.listdir(f"{scratch_dir}/csv")) == sorted(f[4:].rsplit(".", 1)[0] + ".csv" for f in SHEETS)
+    assert len(os.listdir(f"{scratch_dir}/sent")) == 1
+    with open(f"{scratch_dir}/csv/NWU WCDM a.csv") as f:
+        assert f.read() == ",".join(HEAD) + "\n7,45292, Ann@X.com,1234.5\n7,45300,late@x.com,2\n0,,,nan\n"
+
+
 def test_streams_start_afresh_when_their_input_was_replaced(spark, scratch_dir):
     schema = "response_id long, source_file string, batch_no int, n_rows long, status int, body string, received_at timestamp"
 
