@@ -68,3 +68,9 @@ class Release:
         out = fs.create(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"{number}.json"), False)
         out.write(text.encode())
         out.close()
+
+    def remove(self) -> None:
+        """Remove the tables that this release wrote, except those that are still current."""
+        in_use = set(current_tables(self.spark, self.root).values())
+        for path in set(self.paths.values()) - in_use:
+            snapshots.remove_own(self.spark, path)

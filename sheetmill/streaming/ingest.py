@@ -1,11 +1,12 @@
 """Continuous ingest of a landed folder, and continuously republished feed snapshots.
 
-The folder listing arrives as a stream of file versions.  Each micro-batch
-runs one ingest cycle over its own versions and appends
-the versions it saw, their quarantine rows, audit counts and load-ready rows to
-logs in the stream's work folder; of a batch that runs again, one attempt counts.  The current result keeps, for every path, the rows of its
-newest version seen so far, so a rewritten file replaces its earlier rows and
-a late older version replaces nothing.
+The folder listing arrives as a stream of file versions.  Each micro-batch runs
+one ingest cycle over its own versions and merges the result into the current
+tables: the load-ready rows, failures and counts of every path's newest version
+seen so far.  A rewritten file replaces its earlier rows and a late older version
+replaces nothing.  The merged tables are released together, so a batch costs what
+its own files and the current rows cost, however long the stream has run, and a
+batch that runs again changes nothing.
 """
 
 from __future__ import annotations
@@ -18,53 +19,74 @@ from pyspark.sql import functions as F
 from ..operators import target as _target
 from ..plans.ingest import Cycle
 from ..sinks import snapshots
+from ..sinks.releases import Release, released
 from ..sources import files as _files
 from ..sources.tables import read_table, specs_of
 from ..spec import FIXED_FEEDS
 from .audit import read_stream
 from .runner import run, stream_dir, trigger_options
 
-_VERSION = "path string, file_id long, modificationTime timestamp, attempt string, batch_id long"
-# The logs of a stream: load-ready rows, failed and loaded files, and counts per file.
-_LOGS = {"rows": "feed string, path string, row_no long, mdm_sort string, fields array<string>",
-         "quarantine": "feed string, path string, status string, reason string",
-         "audit": "feed string, path string, rows_read long, rows_kept long, rows_removed long"}
+# The current tables of a stream: the newest version of each path, load-ready rows, failed and loaded files, and counts per file.
+_TABLES = {"versions": "path string, modificationTime timestamp, file_id long, fresh boolean",
+           "rows": "feed string, path string, row_no long, mdm_sort string, fields array<string>",
+           "quarantine": "feed string, path string, status string, reason string",
+           "audit": "feed string, path string, rows_read long, rows_kept long, rows_removed long"}
+# Releases that stay readable while the stream that made them goes on.
+_KEPT_RELEASES = 3
 
 
-def ingest_batch(listing: DataFrame, specs: dict, work: str, batch_id: int, folder: str) -> list[str]:
-    """Process one micro-batch of file versions and log its results; returns the feeds it loaded files of.
+def ingest_batch(listing: DataFrame, specs: dict, work: str, batch_id: int, folder: str) -> tuple[Release, list[str]]:
+    """Merge one micro-batch of file versions into the current tables; returns their release and the feeds it loaded files of.
 
-    Each attempt at a batch logs under a name of its own, and counts once its
-    versions are logged, which happens last.
+    What failed and how much was read in this batch is also added to the tables
+    ``batch_quarantine`` and ``batch_audit``, under a name for each attempt at it.
     """
-    attempt = uuid.uuid4().hex
+    spark = listing.sparkSession
+    release = Release(spark, f"{work}/current")
     cycle = Cycle(_files.scanned(listing, folder), specs)
-    rows = cycle.kept_all()
-    for name, df in (("rows", rows), ("quarantine", cycle.quarantine()), ("audit", cycle.audit(rows))):
-        df.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{work}/{name}")
-    versions = _files.latest_ids(listing.filter(_files.in_folder(F.col("path"), folder)))
-    (versions.select("path", "file_id", "modificationTime", F.lit(attempt).alias("attempt"), F.lit(batch_id).cast("long").alias("batch_id"))
-     .write.mode("append").parquet(f"{work}/versions"))
-    return [r.feed for r in cycle.loaded_files().select("feed").distinct().collect()]  # four at most
+    rows = release.add("batch_rows", cycle.kept_all())
+    found = {"rows": rows, "quarantine": cycle.quarantine(), "audit": cycle.audit(rows)}
+    attempt = uuid.uuid4().hex
+    for name in ("quarantine", "audit"):
+        found[name] = release.add(f"batch_{name}", found[name])
+        (found[name].withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
+         .write.mode("append").parquet(f"{work}/batch_{name}"))
+
+    seen = _files.latest_ids(listing.filter(_files.in_folder(F.col("path"), folder)))
+    # of equal versions the one just read counts, as after a batch that runs again
+    known = current(spark, work, "versions").withColumn("fresh", F.lit(False)).unionByName(
+        seen.select("path", "modificationTime", "file_id", F.lit(True).alias("fresh")))
+    versions = release.add("versions", known.groupBy("path").agg(F.max(F.struct("modificationTime", "file_id", "fresh")).alias("v"))
+                           .select("path", "v.*"))
+    fresh = versions.filter("fresh").select("path")
+    for name, new in found.items():
+        columns = new.columns
+        release.add(name, current(spark, work, name).select(*columns).join(fresh, "path", "left_anti").select(*columns)
+                    .unionByName(new.join(fresh, "path", "left_semi").select(*columns)))
+    release.commit()
+    return release, [r.feed for r in found["quarantine"].filter("status = 'loaded'").select("feed").distinct().collect()]  # four at most
 
 
 def current(spark: SparkSession, work: str, name: str = "rows") -> DataFrame:
-    """The log ``name`` of each path's newest version seen so far."""
-    if not snapshots.exists(spark, f"{work}/versions"):  # nothing ingested yet
-        return spark.createDataFrame([], _LOGS[name])
-    newest = (spark.read.schema(_VERSION).parquet(f"{work}/versions").groupBy("path")
-              .agg(F.max(F.struct("modificationTime", "file_id", "attempt")).alias("v"))
-              .select("path", F.col("v.attempt").alias("attempt")))
-    log = spark.read.schema(f"{_LOGS[name]}, attempt string").parquet(f"{work}/{name}")
-    return log.join(newest, ["path", "attempt"], "left_semi").select(*spark.createDataFrame([], _LOGS[name]).columns)
+    """The current table ``name`` of a stream, empty if nothing was ingested yet."""
+    table = released(spark, f"{work}/current", name)
+    empty = spark.createDataFrame([], _TABLES[name])
+    return empty if table is None else table.select(*empty.columns)
 
 
 def run_ingest(spark: SparkSession, listing_stream: DataFrame, specs: dict, work: str, folder: str = _files.INBOX,
                once: bool = True, on_batch=None) -> DataFrame:
-    """Run the ingest stream; ``on_batch(feeds)`` runs after each batch is logged, with the feeds it loaded files of."""
+    """Run the ingest stream; ``on_batch(feeds)`` runs after each batch is merged, with the feeds it loaded files of.
+
+    Tables that this run made are removed once a few later batches have replaced them.
+    """
+    own: list[Release] = []
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        feeds = ingest_batch(batch, specs, work, batch_id, folder)
+        release, feeds = ingest_batch(batch, specs, work, batch_id, folder)
+        own.append(release)
+        if len(own) > _KEPT_RELEASES:
+            own.pop(0).remove()
         if on_batch is not None:
             on_batch(feeds)
 

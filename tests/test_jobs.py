@@ -234,6 +234,31 @@ def test_sheets_with_headers_only_are_staged(spark, tables, scratch_dir):
         assert f.read() == ",".join(HEAD) + "\n"
 
 
+def test_stream_keeps_what_each_path_holds_now(spark, tables_dir, scratch_dir):
+    from sheetmill.sources import files
+    from sheetmill.sources.tables import read_table, specs_of
+    from sheetmill.streaming import ingest as stream
+    specs, day = specs_of(spark, tables_dir), dt.datetime(2026, 1, 1)
+    grid = ingest.folder_ingest(spark, tables_dir, root=f"{scratch_dir}/batch")
+    path = grid.filter("feed = 'wide105'").first().path
+    one = files.scanned(files.listing_of(read_table(spark, tables_dir, "landed_files"))).filter(F.col("path") == path)
+    version = lambda n, content=F.col("content"): one.withColumn("modificationTime", F.lit(day + dt.timedelta(n))).withColumn("content", content)
+    work = f"{scratch_dir}/stream"
+    counts = lambda: [stream.current(spark, work, name).count() for name in ("rows", "quarantine")]
+
+    first, feeds_ = stream.ingest_batch(version(5), specs, work, 0, files.INBOX)
+    full = grid.filter(F.col("path") == path).count()
+    assert feeds_ == ["wide105"] and counts() == [full, 1]
+    stream.ingest_batch(version(5), specs, work, 0, files.INBOX)  # the batch runs again
+    assert counts() == [full, 1]
+    stream.ingest_batch(version(3, F.lit(b"")), specs, work, 1, files.INBOX)  # an older version comes late
+    assert counts() == [full, 1] and stream.current(spark, work, "quarantine").first().status == "loaded"
+    stream.ingest_batch(version(9, F.lit(b"")), specs, work, 2, files.INBOX)
+    assert counts() == [0, 1] and stream.current(spark, work, "quarantine").first().status == "failed"
+    first.remove()
+    assert counts() == [0, 1] and not os.path.exists(first.paths["rows"].removeprefix("file:"))
+
+
 @pytest.mark.parametrize("scheme", ["", "file:", "file://"])
 def test_files_are_written_to_any_form_of_path(spark, tables, scratch_dir, scheme):
     for _ in range(2):  # a rerun overwrites
