@@ -29,13 +29,18 @@ def decoder_for(feed: F.Column, path: F.Column) -> F.Column:
 
 
 class Cycle:
-    """The frames of one ingest cycle over ``files``, listing rows with one version per path."""
+    """The frames of one ingest cycle over ``files``, listing rows with one version per path.
 
-    def __init__(self, files: DataFrame, specs: dict):
+    Files from :func:`sources.files.scanned` are ``dealt`` out to tasks already.
+    """
+
+    def __init__(self, files: DataFrame, specs: dict, dealt: bool = True):
         self.specs = specs
         self.routed = _files.routes(files).distinct().withColumn("decoder", decoder_for(F.col("feed"), F.col("path")))
-        jobs = self.routed.select("path", "decoder").distinct()
-        self.grid = decode(files.join(jobs, "path"), F.col("decoder")).checkpoint(eager=True)
+        # the path alone tells who reads a file, so its content joins nothing
+        decoders = F.array_distinct(F.transform(_files.feeds_of(F.col("path")), lambda feed: decoder_for(feed, F.col("path"))))
+        jobs = files.select("path", "content", F.explode(decoders).alias("decoder"))
+        self.grid = decode(jobs, F.col("decoder"), dealt).checkpoint(eager=True)
 
     def _by_feed(self, value) -> F.Column:
         return F.create_map(*[F.lit(x) for n in ALL_FEEDS for x in (n, value(self.specs[n]))])[F.col("feed")]
@@ -196,6 +201,6 @@ def item_history(spark, tables_dir: str, folder: str = _files.INBOX) -> DataFram
                       F.unix_micros(F.col("modificationTime").cast("timestamp")), file_name(F.col("path")))
     versions = listing.withColumn("own", own)
     names = versions.select("own", "path", F.col("modificationTime").alias("modified_at"), "file_id").distinct()
-    cycle = Cycle(versions.drop("path").withColumnRenamed("own", "path"), specs_of(spark, tables_dir))
+    cycle = Cycle(versions.drop("path").withColumnRenamed("own", "path"), specs_of(spark, tables_dir), dealt=False)
     rows = cycle.kept_all().filter(F.col("mdm_sort").try_cast("double") > 0).withColumnRenamed("path", "own")
     return item_states(rows.join(names, "own"))

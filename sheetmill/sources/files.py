@@ -70,12 +70,16 @@ def latest_ids(listing: DataFrame) -> DataFrame:
 
 
 def latest_versions(listing: DataFrame) -> DataFrame:
-    """The listing rows (content included) of each path's newest version."""
+    """The listing rows (content included) of each path's newest version.
+
+    Versions are chosen by the small columns alone; the join then deals the
+    contents out to tasks, which is the one time that they move.
+    """
     ids = latest_ids(listing).select(F.col("path").alias("_p"), F.col("file_id").alias("_id"),
                                      F.col("modificationTime").alias("_t"))
     cond = ((listing["path"] == ids["_p"]) & listing["file_id"].eqNullSafe(ids["_id"])
             & (listing["modificationTime"] == ids["_t"]))
-    return listing.join(ids, cond, "left_semi")
+    return listing.join(ids.hint("merge"), cond, "left_semi")
 
 
 def scanned(listing: DataFrame, folder: str = INBOX) -> DataFrame:
@@ -83,10 +87,14 @@ def scanned(listing: DataFrame, folder: str = INBOX) -> DataFrame:
     return latest_versions(listing.filter(in_folder(F.col("path"), folder)))
 
 
+def feeds_of(path: Column, feeds=None) -> Column:
+    """The feeds whose marker and extension rules a file name meets."""
+    return marker_feeds(path, [PRESETS[n] for n in (feeds or PRESETS)], require_extension=True)
+
+
 def routes(files: DataFrame, feeds=None) -> DataFrame:
     """(path, feed) for every feed whose marker and extension rules a file name meets."""
-    specs = [PRESETS[n] for n in (feeds or PRESETS)]
-    return files.select("path", F.explode(marker_feeds(F.col("path"), specs, require_extension=True)).alias("feed"))
+    return files.select("path", F.explode(feeds_of(F.col("path"), feeds)).alias("feed"))
 
 
 def _listing(spark, tables_dir):
