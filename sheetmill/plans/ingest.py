@@ -8,7 +8,7 @@ load-ready rows read it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import cells as C
@@ -175,6 +175,43 @@ def inbox_to_target(spark, tables_dir: str, folder: str = _files.INBOX, root: st
                        read_table(spark, tables_dir, "target_records"), folder, root or work_dir(spark, "inbox_to_target"))
 
 
+def recognised(headers: Column, specs: dict) -> Column:
+    """The layout that a header row fits best, as a struct (layout, n_fits); a null layout if none fits by half.
+
+    A header fits if it equals the label at its position, whatever its case and the
+    space around it.  The largest share of fitting labels wins, then the longer
+    layout, then the first by name.
+    """
+    plain = lambda text: F.lower(C.strip(text))
+    found = []
+    for spec in (specs[n] for n in FIXED_FEEDS if specs[n].columns):
+        labels = F.lit([c.label for c in spec.columns])
+        same = F.zip_with(headers, labels, lambda header, label: plain(header) == plain(label))
+        fits = F.coalesce(F.size(F.filter(same, lambda fit: F.coalesce(fit, F.lit(False)))), F.lit(0))
+        found.append(F.struct((-fits / spec.width).alias("share"), F.lit(-spec.width).alias("size"), F.lit(spec.name).alias("layout"), fits.alias("n_fits")))
+    best = F.array_min(F.array(*found))
+    return F.when(best["share"] <= -0.5, F.struct(best["layout"].alias("layout"), best["n_fits"].alias("n_fits"))).otherwise(
+        F.struct(F.lit(None).cast("string").alias("layout"), F.lit(0).alias("n_fits")))
+
+
+def recognise_workbooks(spark, tables_dir: str, folder: str = _files.INBOX) -> DataFrame:
+    """Which layout each readable workbook of the inbox has by its headers, and whether its name says so.
+
+    The status is ``right``, ``misfiled`` (named for another feed), ``missed``
+    (named for none) or ``unknown`` (no layout fits).  raw88 sheets look like wide88.
+    """
+    files = _files.scanned(_all_listed(spark, tables_dir), folder)
+    grid = decode(files, F.lit("headers"), dealt=True)
+    heads = grid.filter("error is not null or row_no = 2").select("path", "error", "cells").checkpoint(eager=True)
+    readable = files.select("path").join(heads.filter("error is not null"), "path", "left_anti")
+    best = recognised(F.coalesce("cells", F.array().cast("array<string>")), specs_of(spark, tables_dir))
+    named = F.array_sort(_files.feeds_of(F.col("path")))
+    right = F.array_contains("named", F.col("layout")) | (F.array_contains("named", "raw88") & (F.col("layout") == "wide88"))
+    status = (F.when(F.col("layout").isNull(), "unknown").when(right, "right").when(F.size("named") == 0, "missed").otherwise("misfiled"))
+    return (readable.join(heads, "path", "left").select("path", named.alias("named"), best.alias("best"))
+            .select("path", "named", "best.*").withColumn("status", status))
+
+
 def item_states(rows: DataFrame) -> DataFrame:
     """Each state of every item with the time it held.
 

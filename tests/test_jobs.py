@@ -12,6 +12,7 @@ from sheetmill.functions import cells as C_
 from sheetmill.operators import dedup, payloads, profile, responses, rules, shape, target
 from sheetmill.plans import feeds, ingest
 from sheetmill.sinks import csv_files, delivery, releases, snapshots
+from sheetmill.sources.tables import specs_of
 from sheetmill.streaming import audit
 from sheetmill.streaming.runner import stream_dir
 
@@ -293,11 +294,27 @@ def test_streams_equal_their_batch_queries(spark, tables_dir):
     assert rows(audit.stream_load_outcomes(spark, tables_dir)) == rows(responses.load_outcomes(spark, tables_dir))
 
 
+def test_workbooks_are_recognised_by_their_headers(spark, tables_dir):
+    specs = specs_of(spark, tables_dir)
+    labels = {n: [c.label for c in specs[n].columns] for n in ("wide105", "wide88", "typed101")}
+    half = labels["wide105"][:52]
+    heads = [(n, [f" {x.upper()}\t" for x in row] + ["Notes", None]) for n, row in labels.items()]
+    heads += [("too few", half), ("enough", half + [labels["wide105"][52]]), ("empty", [])]
+    got = {r.name: (r.b.layout, r.b.n_fits) for r in spark.createDataFrame(heads, "name string, cells array<string>")
+           .select("name", ingest.recognised(F.col("cells"), specs).alias("b")).collect()}
+    assert {n: got[n] for n in labels} == {n: (n, len(row)) for n, row in labels.items()}
+    assert got["enough"] == ("wide105", 53) and got["empty"] == (None, 0) and got["too few"][0] != "wide105"
+
+    found = {r.path: r for r in ingest.recognise_workbooks(spark, tables_dir).collect()}
+    status = {r.path: r for r in ingest.quarantine_files(spark, tables_dir).filter("status = 'loaded'").collect()}
+    assert status and all(found[path].status == "right" for path in status)
+
+
 def test_a_real_folder_loads(spark, tables, tables_dir, scratch_dir):
     from sheetmill.sources import files
     from sheetmill.sources.tables import read_table, specs_of
-    listed = files.listing_of(read_table(spark, tables_dir, "landed_files")).filter(F.col("path").contains("NWU WCDM"))
-    for r in files.scanned(listed).limit(2).collect():
+    listed = files.listing_of(read_table(spark, tables_dir, "landed_files")).filter(F.col("path").rlike("/NWU WCDM[^/]*[.]xlsm$"))
+    for r in files.scanned(listed).orderBy("path").limit(2).collect():
         with open(f"{scratch_dir}/{r.path.rsplit('/', 1)[1]}", "wb") as f:
             f.write(r.content)
     got = ingest.load_folder(files.read_folder(spark, scratch_dir), specs_of(spark, tables_dir),
