@@ -13,6 +13,7 @@ from ..sources.tables import work_dir
 # Words are runs of characters other than these ASCII spaces.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -20,11 +21,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps start from the files, so they neither repeat the work before
     them nor depend on the executors that did it.  Every call writes a folder
-    of its own below ``spark.checkpoint.dir``.
+    of its own below ``spark.checkpoint.dir``.  Shuffle files of the job are
+    removed from the executors' disks once the table is complete.
     """
-    path = work_dir(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, "llm", f"{name}-{uuid.uuid4().hex}")
+    before = spark.conf.get(_REMOVE_SHUFFLES, "false")
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def with_place(df: DataFrame) -> DataFrame:
