@@ -118,12 +118,13 @@ def _met(sets: DataFrame, similarity: float) -> DataFrame:
     if _prefix(similarity)[0] == 2:
         rest = F.size("rare") - 1
         key = F.zip_with(F.slice(key, 1, rest), F.slice(key, 2, rest), lambda x, y: F.shiftleft(x, 32).bitwiseOR(y))
-    keys = sets.filter(F.size("rare") > 0).select("set", F.explode(key).alias("key"))
-    # most keys belong to one set; only the others go on, with the sizes and bits of their sets
-    holders = Window.partitionBy("key")
-    common = stored(keys.withColumn("least", F.min("set").over(holders)).withColumn("most", F.max("set").over(holders))
-                    .filter("least < most").select("key", "set"), "shared-keys")
-    entries = common.join(sets.select("set", "size", "odd0", "odd1"), "set")
+    keys = sets.filter(F.size("rare") > 0).select("set", "size", F.explode(key).alias("key"))
+    # most keys belong to one set, or to sets of other sizes; if any set is close enough in size, so is the next smaller or larger one
+    by_size = Window.partitionBy("key").orderBy("size")
+    close = ((F.lag("size").over(by_size) >= F.col("size") * F.lit(similarity) - 1e-9)
+             | (F.col("size") >= F.lead("size").over(by_size) * F.lit(similarity) - 1e-9))
+    common = stored(keys.withColumn("close", close).filter("close").select("key", "set"), "shared-keys")
+    entries = stored(common.join(sets.select("set", "size", "odd0", "odd1"), "set"), "shared-entries")
     return entries.alias("a").join(entries.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.set") != F.col("b.set")) & _alike(similarity),
                                    "left_semi").select("set").distinct()
 
