@@ -24,8 +24,6 @@ from .common import stored
 
 # Labelled documents that the lexicon and the model are learned from, at most.
 LABELLED = 20_000
-# Terms in the lexicon, at most; the ones seen most often go first.
-TERMS = 2_000
 _WORD = re.compile(r"\w+")
 _QUOTES = re.compile('["“”„«»]')
 _NEAR = 10
@@ -143,7 +141,7 @@ def learn_terms(texts: DataFrame) -> list[str]:
              .groupBy("stem").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
     # at least ten times as common in toxic texts, and in one of a hundred of them
     telling = stems.filter((F.col("bad") >= max(5, of[1] / 100)) & (F.col("bad") / of[1] >= 10 * F.col("good") / of[0]))
-    counts = {r.stem: r.bad for r in telling.orderBy(F.desc("bad"), "stem").limit(TERMS * 8).collect()}
+    counts = {r.stem: r.bad for r in telling.orderBy(F.desc("bad"), "stem").collect()}
     children: dict[str, list[str]] = {}
     for s in counts:
         children.setdefault(s[:-1], []).append(s)
@@ -156,7 +154,7 @@ def learn_terms(texts: DataFrame) -> list[str]:
             s = most
         whole = next((c for c in counts if len(s) == 10 and c.endswith("$") and c.startswith(s) and counts[c] >= 0.8 * counts[s]), s)
         terms.append(whole[:-1] if whole.endswith("$") else s + "*")
-    return list(dict.fromkeys(terms))[:TERMS]
+    return list(dict.fromkeys(terms))
 
 
 def _reading(terms: list[str], weights: list[float] | None, carried: int):
