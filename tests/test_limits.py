@@ -1,13 +1,18 @@
 """Values and failures beyond the usual sizes."""
 
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sheetmill.functions import cells
+from sheetmill.operators import payloads
 from sheetmill.operators.responses import parse_responses
+from sheetmill.sinks import delivery
 from sheetmill.sources import files
 from sheetmill.sources.csv_strings import parse_listing
+from sheetmill.spec import PRESETS, LayoutColumn
 from sheetmill.streaming.runner import run
 
 
@@ -64,3 +69,28 @@ def test_streams_start_again_after_failures(once):
     assert stream.starts == 6
     with pytest.raises(StreamingQueryException):
         run(FailingStream(5).start, once, retries=2, retry_seconds=0)
+
+
+def test_bulk_payloads_are_sent_in_parts(spark, scratch_dir, monkeypatch):
+    class Counting(delivery.KeepingTransport):
+        def stream(self, row, parts):
+            sizes = []
+            status, _ = super().stream(row, (sizes.append(len(p)) or p for p in parts))
+            return status, f"{len(sizes)} {max(sizes)}"
+
+    monkeypatch.setattr(payloads, "BLOCK_ROWS", 100)
+    layout = spark.createDataFrame([("wide105", 0, "1.2")], "feed string, n_fields int, clist string")
+    specs = {"wide105": PRESETS["wide105"].with_columns((LayoutColumn(0, "Key", "number", None, 1), LayoutColumn(1, "Note", "text", None, 2)))}
+    kept = spark.range(3, 1003).select(F.lit("wide105").alias("feed"), F.concat(F.lit("f"), F.col("id") % 2).alias("source_file"), F.col("id").alias("row_no"),
+                                       F.array(F.col("id").cast("string"), F.lit("made-up ]]> note\r")).alias("fields"))
+    whole = {r.source_file: r.payload for r in payloads.bulk_payloads(payloads.assemble_csv(kept, specs), layout).collect()}
+    parts = payloads.bulk_parts(kept, specs, layout)
+    answers = delivery.deliver_bulk(parts, Counting(f"{scratch_dir}/kept"), f"{scratch_dir}/a").collect()
+    assert {(r.source_file, r.n_rows, r.status) for r in answers} == {("f0", 500, 200), ("f1", 500, 200)}
+    assert all(n == 13 and longest < len(whole["f0"]) / 5 for n, longest in (map(int, r.body.split()) for r in answers))
+    for name, text in whole.items():
+        with open(f"{scratch_dir}/kept/{delivery.idem_key(name, 1, text)}.xml", newline="") as f:
+            assert f.read() == text
+    # a plain transport gets the same payload whole
+    answers = delivery.deliver_bulk(parts, lambda row, key: (row["n_rows"], f"{key} {row['payload']}"), f"{scratch_dir}/b").collect()
+    assert {(r.source_file, r.status, r.body) for r in answers} == {(n, 500, f"{delivery.idem_key(n, 1, t)} {t}") for n, t in whole.items()}
