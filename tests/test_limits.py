@@ -94,3 +94,20 @@ def test_bulk_payloads_are_sent_in_parts(spark, scratch_dir, monkeypatch):
     # a plain transport gets the same payload whole
     answers = delivery.deliver_bulk(parts, lambda row, key: (row["n_rows"], f"{key} {row['payload']}"), f"{scratch_dir}/b").collect()
     assert {(r.source_file, r.status, r.body) for r in answers} == {(n, 500, f"{delivery.idem_key(n, 1, t)} {t}") for n, t in whole.items()}
+
+
+def test_payloads_reach_a_task_few_at_a_time(spark, scratch_dir):
+    def resident(*_):
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * 4096 >> 20
+
+    def transport(src, batch, payload, key):
+        with open(f"{scratch_dir}/{batch}", "w") as f:
+            f.write(str(resident()))
+        return 200
+
+    before = max(spark.sparkContext.parallelize(range(8), 8).map(resident).collect())
+    rows = spark.range(1, 61, numPartitions=1).select(F.lit("f").alias("source_file"), F.col("id").cast("int").alias("batch_no"), F.lit(1).cast("long").alias("n_rows"),
+                                                      F.repeat(F.lit("x"), 2_000_000).alias("payload"))
+    assert delivery.deliver(rows, transport, pause=0).count() == 60
+    assert max(int(open(f"{scratch_dir}/{b}").read()) for b in range(1, 61)) < before + 60
