@@ -96,6 +96,26 @@ def test_bulk_payloads_are_sent_in_parts(spark, scratch_dir, monkeypatch):
     assert {(r.source_file, r.status, r.body) for r in answers} == {(n, 500, f"{delivery.idem_key(n, 1, t)} {t}") for n, t in whole.items()}
 
 
+def test_other_files_are_sent_while_one_pauses(spark, scratch_dir):
+    def transport(src, batch, payload, key):
+        with open(f"{scratch_dir}/sent", "a") as f:
+            f.write(f"{src} {batch} {time.monotonic()}\n")
+        return 200
+
+    rows = spark.createDataFrame([(f"f{i}", b, 1, "p") for i in range(6) for b in (1, 2, 3)], "source_file string, batch_no int, n_rows long, payload string")
+    spark.conf.set("spark.sql.shuffle.partitions", 1)
+    try:
+        assert delivery.deliver(rows, transport, pause=0.5).count() == 18
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    with open(f"{scratch_dir}/sent") as f:
+        sent = [(src, int(batch), float(at)) for src, batch, at in map(str.split, f)]
+    for i in range(6):
+        batches, times = zip(*[(b, at) for src, b, at in sent if src == f"f{i}"])
+        assert batches == (1, 2, 3) and times[1] - times[0] >= 0.5 and times[2] - times[1] >= 0.5
+    assert sent[-1][2] - sent[0][2] < 3  # one file after the other takes 6
+
+
 def test_payloads_reach_a_task_few_at_a_time(spark, scratch_dir):
     def resident(*_):
         with open("/proc/self/statm") as f:
