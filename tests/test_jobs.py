@@ -322,3 +322,13 @@ def test_a_real_folder_loads(spark, tables, tables_dir, scratch_dir):
     status = snapshots.read_current(spark, f"{scratch_dir}/out/quarantine")
     assert status.count() == 2
     assert got.filter("record_id is null").count() == snapshots.read_current(spark, f"{scratch_dir}/out/rows").count()
+
+
+def test_a_feed_sends_its_files_in_parts(spark, tables, scratch_dir):
+    class Counting(delivery.KeepingTransport):
+        def stream(self, row, parts):
+            assert sum(1 for _ in parts) == 3  # what stands before the records, one block of them, and what stands after
+            return 200, "<errcode>0</errcode>"
+
+    sent = feeds.run_feed(spark, tables, "wide105", scratch_dir, transport=Counting(f"{scratch_dir}/kept"))
+    assert values(spark.read.parquet(sent["snapshot"]).filter("record_id is null"), "source_file") == {(A,), (B,)}
