@@ -1,10 +1,11 @@
 """The main text of web pages, without what surrounds it.
 
-Markup settles most pages: the text of an <article> or <main> element is what the
-page is about, and menus, forms, adverts and the like name themselves.  Where a
-page marks no main element, text that the host repeats is told apart by a suffix
-array: the words of the host's pages are put in a row, places that share their next
-words become neighbours, and runs of words that distinct pages share are removed.
+Text that a host repeats is found by a suffix array: the words of all its pages are
+put in a row, places that share their next words become neighbours, and runs of words
+that distinct pages share may be menus, notices or the like.  Markup then checks them:
+the text of an <article> or <main> element is what a page is about, so it stays whole,
+and runs that it holds are not taken from other pages either.  All other runs are removed.
+Menus, forms, adverts and the like that name themselves are left out from the start.
 
 Pages of one host are dealt into shards of bounded size, each with a suffix array
 of its own; what shards of one host share is found by the hashes of their windows.
@@ -126,8 +127,12 @@ def suffix_array(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     return np.argsort(name, kind="stable"), name
 
 
-def shard_windows(texts: list[str], length: int):
-    """Windows of ``length`` words of some pages: (hash, least and largest digest of the texts that hold it, [(text, place)])."""
+def shard_windows(texts: list[str], length: int, wanted=None):
+    """Windows of ``length`` words of some pages: (hash, least and largest digest of the texts that hold it, [(text, place)]).
+
+    ``wanted`` chooses among them: it takes the text of each place, where each window's
+    places begin, and the windows' least and largest digests.
+    """
     codes = [word_codes(t.encode()) for t in texts]
     words, sizes = np.concatenate(codes), np.array([len(c) for c in codes])
     if not len(words):
@@ -140,22 +145,38 @@ def shard_windows(texts: list[str], length: int):
         return
     digest = np.array([xxhash.xxh3_64_intdigest(t) >> 1 for t in texts], np.int64)[owner[order]]
     heads = np.flatnonzero(np.diff(name[order], prepend=-1))
+    ends, least, most = np.append(heads[1:], len(order)), np.minimum.reduceat(digest, heads), np.maximum.reduceat(digest, heads)
+    if wanted:
+        chosen = wanted(owner[order], heads, least, most)
+        heads, ends, least, most = heads[chosen], ends[chosen], least[chosen], most[chosen]
+        if not len(heads):
+            return
     hashes = mixed(Hashes(words).of(order[heads], order[heads] + length)).view(np.int64)
-    yield from zip(hashes.tolist(), np.minimum.reduceat(digest, heads).tolist(), np.maximum.reduceat(digest, heads).tolist(),
-                   (list(zip(owner[o].tolist(), place[o].tolist())) for o in np.split(order, heads[1:])))
+    yield from zip(hashes.tolist(), least.tolist(), most.tolist(),
+                   (list(zip(owner[order[s:e]].tolist(), place[order[s:e]].tolist())) for s, e in zip(heads, ends)))
 
 
-_WINDOWS = "host string, window long, least long, most long, places array<struct<row: long, at: long>>"
+_WINDOWS = "host string, window long, least long, most long, held boolean, places array<struct<row: long, at: long>>"
 
 
 def _windows(length: int):
     def run(table):
         rows, host, alone = table.column("row").to_pylist(), table.column("host")[0].as_py(), table.column("shards")[0].as_py() == 1
-        out = [(host, h, least, most, [{"row": rows[i], "at": at} for i, at in places])
-               for h, least, most, places in shard_windows(table.column("text").to_pylist(), length) if least < most or not alone]
-        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.struct([("row", pa.int64()), ("at", pa.int64())])))
-        columns = zip(*out) if out else [[]] * 5
-        return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], ["host", "window", "least", "most", "places"])
+        sure, checked = np.array(table.column("sure").to_pylist(), bool), table.column("all_sure")[0].as_py()
+
+        def removable(owner, heads, least, most):
+            """Windows that settle what goes from a page or stays, or that other shards must know to tell."""
+            if checked:  # every page of the host marks its main text
+                return np.zeros(len(heads), bool)
+            if not alone:
+                return np.ones(len(heads), bool)
+            return np.logical_or.reduceat(~sure[owner], heads) & (np.logical_or.reduceat(sure[owner], heads) | (least < most))
+
+        out = [(host, h, least, most, any(sure[i] for i, _ in places), [{"row": rows[i], "at": at} for i, at in places if not sure[i]])
+               for h, least, most, places in shard_windows(table.column("text").to_pylist(), length, removable)]
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.struct([("row", pa.int64()), ("at", pa.int64())])))
+        columns = zip(*out) if out else [[]] * 6
+        return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], ["host", "window", "least", "most", "held", "places"])
     return run
 
 
@@ -163,10 +184,14 @@ def _unique(length: int):
     def run(batches):
         for batch in batches:
             texts = []
-            for text, at in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            for text, at, held in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4))):
+                if not at:
+                    texts.append(text)
+                    continue
                 gone = np.zeros(len(text.split()) + 1, bool)
-                for s, e in merged((a, a + length) for a in at or ()):
-                    gone[s:e] = True
+                for places, away in ((at, True), (held, False)):
+                    for s, e in merged((a, a + length) for a in places):
+                        gone[s:e] = away
                 left, n = [], 0
                 for block in text.split("\n"):
                     words = block.split()
@@ -180,17 +205,21 @@ def _unique(length: int):
 def without_host_repeats(pages: DataFrame, length: int = 8) -> DataFrame:
     """(page_id, url, text) without the runs of ``length`` words or more that different texts of the same host share.
 
-    ``pages`` is a stored table with these columns and row, a number for each row.
+    ``pages`` is a stored table with these columns, row, a number for each row, and sure,
+    whether markup tells that the text is main text.  Such text stays, on all pages of the host.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
-    sized = pages.select("row", "text", host.alias("host"), F.size(F.split("text", r"\s")).alias("words"))
-    shards = sized.groupBy("host").agg(F.ceil(F.sum("words") / _SHARD_WORDS).cast("int").alias("shards"))
-    dealt = sized.join(shards, "host").withColumn("shard", F.pmod(F.xxhash64("row"), F.col("shards")))
+    sized = pages.select("row", "text", "sure", host.alias("host"), F.size(F.split("text", r"\s")).alias("words"))
+    crowded = (sized.groupBy("host").agg(F.ceil(F.sum("words") / _SHARD_WORDS).cast("int").alias("shards"), F.bool_and("sure").alias("all_sure"))
+               .filter("shards > 1"))
+    dealt = (sized.join(F.broadcast(crowded), "host", "left")  # at most one row for each shard's worth of words
+             .withColumns({"shards": F.coalesce("shards", F.lit(1)), "all_sure": F.coalesce("all_sure", F.lit(False))})
+             .withColumn("shard", F.pmod(F.xxhash64("row"), F.col("shards"))))
     windows = stored(dealt.groupBy("host", "shard").applyInArrow(_windows(length), _WINDOWS), "host-windows")
-    shared = windows.groupBy("host", "window").agg(F.min("least").alias("a"), F.max("most").alias("b")).filter("a < b")
-    spans = (windows.join(shared, ["host", "window"], "left_semi").select(F.explode("places").alias("p"))
-             .groupBy("p.row").agg(F.collect_list("p.at").alias("at")))
-    return pages.join(spans, "row", "left").select("page_id", "url", "text", "at").mapInArrow(_unique(length), "page_id long, url string, text string")
+    shared = windows.groupBy("host", "window").agg(F.min("least").alias("a"), F.max("most").alias("b"), F.bool_or("held").alias("held")).filter("a < b or held")
+    spans = (windows.drop("held").join(shared, ["host", "window"]).select("held", F.explode("places").alias("p")).groupBy("p.row")
+             .agg(F.collect_list(F.when(~F.col("held"), F.col("p.at"))).alias("at"), F.collect_list(F.when(F.col("held"), F.col("p.at"))).alias("held")))
+    return pages.join(spans, "row", "left").select("page_id", "url", "text", "at", "held").mapInArrow(_unique(length), "page_id long, url string, text string")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -206,7 +235,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     parsed = stored(pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), "html")
                     .mapInArrow(_parsed, "page_id long, url string, text string, sure boolean")
                     .withColumn("row", F.monotonically_increasing_id()), "pages")
-    return parsed.filter("sure").select("page_id", "url", "text").union(without_host_repeats(parsed.filter("not sure")))
+    return without_host_repeats(parsed)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

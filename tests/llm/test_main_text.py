@@ -46,3 +46,12 @@ def test_windows_of_a_shard_match_a_plain_count():
     got = list(main.shard_windows(pages, 3))
     assert sorted(sorted(places) for *_, places in got) == sorted(want.values())
     assert {len({i for i, _ in places}) > 1 for _, least, most, places in got if least < most} == {True}
+
+
+def test_repeats_are_checked_against_marked_text_of_the_host(spark, monkeypatch):
+    menu, quote = "home news sport weather travel money and much more", "a passage that an article and two other pages quote"
+    pages = [(1, "http://a/1", f"<article>{quote}</article>"), (2, "http://a/2", f"<div>{menu}</div><p>{quote}<p>two"),
+             (3, "http://a/3", f"<div>{menu}</div><p>{quote}<p>three"), (4, "http://a/4", f"<main>{quote}<p>four</main>")]
+    for words in (1 << 19, 10):
+        monkeypatch.setattr(main, "_SHARD_WORDS", words)
+        assert texts(spark, pages) == [(1, quote), (2, f"{quote}\ntwo"), (3, f"{quote}\nthree"), (4, f"{quote}\nfour")]
