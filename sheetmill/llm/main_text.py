@@ -205,16 +205,19 @@ def _unique(length: int):
 def without_host_repeats(pages: DataFrame, length: int = 8) -> DataFrame:
     """(page_id, url, text) without the runs of ``length`` words or more that different texts of the same host share.
 
-    ``pages`` is a stored table with these columns, row, a number for each row, and sure,
-    whether markup tells that the text is main text.  Such text stays, on all pages of the host.
+    ``pages`` has these columns and sure, whether markup tells that the text is main text.
+    Such text stays, on all pages of the host.  ``pages`` is worked out several times, which
+    takes less disk than to store it.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
-    sized = pages.select("row", "text", "sure", host.alias("host"), F.size(F.split("text", r"\s")).alias("words"))
+    # equal texts of a host lose the same runs, so they may share a number
+    pages = pages.withColumn("row", F.xxhash64(host, "text", "sure"))
+    sized = pages.select("page_id", "row", "text", "sure", host.alias("host"), F.size(F.split("text", r"\s")).alias("words"))
     crowded = (sized.groupBy("host").agg(F.ceil(F.sum("words") / _SHARD_WORDS).cast("int").alias("shards"), F.bool_and("sure").alias("all_sure"))
                .filter("shards > 1"))
     dealt = (sized.join(F.broadcast(crowded), "host", "left")  # at most one row for each shard's worth of words
              .withColumns({"shards": F.coalesce("shards", F.lit(1)), "all_sure": F.coalesce("all_sure", F.lit(False))})
-             .withColumn("shard", F.pmod(F.xxhash64("row"), F.col("shards"))))
+             .withColumn("shard", F.pmod(F.xxhash64("page_id", "row"), F.col("shards"))).drop("page_id", "words"))
     windows = stored(dealt.groupBy("host", "shard").applyInArrow(_windows(length), _WINDOWS), "host-windows")
     shared = windows.groupBy("host", "window").agg(F.min("least").alias("a"), F.max("most").alias("b"), F.bool_or("held").alias("held")).filter("a < b or held")
     spans = (windows.drop("held").join(shared, ["host", "window"]).select("held", F.explode("places").alias("p")).groupBy("p.row")
@@ -232,9 +235,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     pages; pages without a url form a host of their own.  Other columns are ignored.
     """
     ship_package(pages.sparkSession)
-    parsed = stored(pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), "html")
-                    .mapInArrow(_parsed, "page_id long, url string, text string, sure boolean")
-                    .withColumn("row", F.monotonically_increasing_id()), "pages")
+    parsed = (pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), "html")
+              .mapInArrow(_parsed, "page_id long, url string, text string, sure boolean"))
     return without_host_repeats(parsed)
 
 

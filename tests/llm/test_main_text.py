@@ -55,3 +55,12 @@ def test_repeats_are_checked_against_marked_text_of_the_host(spark, monkeypatch)
     for words in (1 << 19, 10):
         monkeypatch.setattr(main, "_SHARD_WORDS", words)
         assert texts(spark, pages) == [(1, quote), (2, f"{quote}\ntwo"), (3, f"{quote}\nthree"), (4, f"{quote}\nfour")]
+
+
+def test_texts_are_not_stored_and_copies_lose_the_same_runs(spark, monkeypatch):
+    columns, store = [], main.stored
+    monkeypatch.setattr(main, "stored", lambda df, name: columns.extend(df.columns) or store(df, name))
+    menu = "home news sport weather travel money and much more"
+    pages = [(i, f"http://a/{i}", f"<div>{menu}</div><p>{own}") for i, own in enumerate(("one", "one", "two"))]
+    assert texts(spark, pages) == [(0, "one"), (1, "one"), (2, "two")]
+    assert columns and "text" not in columns
