@@ -2,30 +2,26 @@
 
 A line is the set of its words.  Two sets can only be as similar as asked if
 their rarest words overlap, so only these are compared: words are put in one
-order for all lines, rarest first, and sets meet if they share two neighbours in
-this order among their first few (prefix filter), are close in size (length
-filter) and nearly agree in 128 bits that tell which groups hold an odd number of
-their words.  Sets that met are compared again by single words, which must leave
-enough words after them (position filter).  The Jaccard similarity of those that
-remain is worked out from the lines themselves.
-
-Why two neighbours: a word that only one of two sets has parts at most two pairs
-of neighbours of that set, so similar sets still share one of their first pairs.
-Pairs of rare words are much rarer than words, so few sets meet by chance.
+order for all lines, rarest first, and sets meet if they share one of their first
+words (prefix filter) with enough words after it (position filter), are close in
+size (length filter) and nearly agree in 128 bits that tell which groups hold an
+odd number of their words.  The Jaccard similarity of those that remain is worked
+out from the lines themselves.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .common import let, stored
 
 # Words are counted by groups of their hashes, so that the table of counts has a fixed size.
-_GROUPS = 4096
+# Few words share one of so many groups, so rare words are told from common ones and few sets meet by chance.
+_GROUPS = 1 << 18
 
 
 def _words(text: Column) -> Column:
@@ -43,23 +39,26 @@ def _lines(docs: DataFrame) -> DataFrame:
             .filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")))
 
 
-def _rarity(docs: DataFrame) -> str:
-    """SQL array with the rarity of each group of words, in the top 8 bits: a small number for few occurrences in the corpus."""
+def _rarity(docs: DataFrame) -> Column:
+    """Array with the rarity of each group of words: a small number for few occurrences in the corpus."""
     words = _lines(docs).select(F.explode(_words(F.col("line"))).alias("word"))
     counts = dict(words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(_GROUPS - 1))).count().collect())
     ranks = (min(int(4 * math.log2(counts.get(g, 0) + 1)), 127) for g in range(_GROUPS))
-    return f"array({', '.join(f'{rank << 56}L' for rank in ranks)})"
+    # one text, as an expression for each number would take long to plan
+    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<tinyint>")
 
 
-def _ordered(words: Column, rarity: str) -> Column:
-    """Hashes of the distinct words, those of the rarest first; the same order for every line."""
-    place = F.expr(rarity)
+def _hashes(line: Column) -> Column:
+    """Hashes of the distinct words of a line."""
+    return F.array_distinct(F.transform(_words(line), lambda w: F.xxhash64(w)))
+
 
-    def key(word):
-        h = F.xxhash64(word)
-        return place[h.bitwiseAND(F.lit(_GROUPS - 1))].bitwiseOR(h.bitwiseAND(F.lit((1 << 56) - 1)))
+def _ordered(line: Column, rarity: Column) -> Column:
+    """Hashes of the distinct words, those of the rarest first; the same order for every line."""
+    def key(h):
+        return F.shiftleft(rarity[h.bitwiseAND(F.lit(_GROUPS - 1))].cast("long"), 56).bitwiseOR(h.bitwiseAND(F.lit((1 << 56) - 1)))
 
-    return F.sort_array(F.array_distinct(F.transform(words, key)))
+    return F.sort_array(F.transform(_hashes(line), key))
 
 
 def _odd_groups(keys: Column, half: int) -> Column:
@@ -69,28 +68,16 @@ def _odd_groups(keys: Column, half: int) -> Column:
     return F.aggregate(keys, F.lit(0).cast("bigint"), lambda odd, k: odd.bitwiseXOR(flips[k.bitwiseAND(F.lit(127))]))
 
 
-def _prefix(similarity: float) -> tuple[int, float]:
-    """(words in a key, most keys that a set can have and a similar one lacks, as a share of its words)."""
-    lost = (1 - similarity) * max(2, 1 / similarity)
-    least = math.ceil(similarity / (1 - similarity) - 1e-9)
-    # low similarities may part all pairs of a small set; single words serve there
-    if lost < 1 and all(n - 1 > math.floor(lost * n + 1e-9) for n in range(max(least, 1), math.ceil(2 / (1 - lost)) + 1)):
-        return 2, lost
-    return 1, 1 - similarity
-
-
-def _signature(line: Column, rarity: str, similarity: float) -> Column:
+def _signature(line: Column, rarity: Column, similarity: float) -> Column:
     """A struct of the set's hash and size, the first words that decide whom it meets, and 128 bits on its words."""
-    width, lost = _prefix(similarity)
-
     def parts(keys):
         n = F.size(keys)
-        first = F.floor(n * F.lit(lost) + 1e-9).cast("int") + width
+        first = F.floor(n * F.lit(1 - similarity) + 1e-9).cast("int") + 1
         # sets of fewer words are only as similar as asked if they are equal
         meets = F.when(n >= similarity / (1 - similarity) - 1e-9, F.slice(keys, 1, first)).otherwise(F.slice(keys, 1, 0))
         short = F.transform(meets, lambda k: k.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
         return F.struct(F.xxhash64(keys).alias("set"), n.alias("size"), short.alias("rare"), _odd_groups(keys, 0).alias("odd0"), _odd_groups(keys, 1).alias("odd1"))
-    return let(_ordered(_words(line), rarity), parts)
+    return let(_ordered(line, rarity), parts)
 
 
 def _shared(similarity: float) -> Column:
@@ -98,35 +85,22 @@ def _shared(similarity: float) -> Column:
     return F.ceil((F.col("a.size") + F.col("b.size")) * F.lit(similarity / (1 + similarity)) - 1e-9)
 
 
-def _alike(similarity: float) -> Column:
-    """Whether the sizes and bits of ``a`` and ``b`` leave their sets a chance to be similar."""
-    smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
+def _may_match(similarity: float) -> Column:
+    """Whether entries ``a`` and ``b`` share a word, and sizes, places and bits leave their sets a chance to be similar."""
+    # most entries of a word differ in size, so that comes first
+    close = (F.col("a.size") >= F.col("b.size") * F.lit(similarity) - 1e-9) & (F.col("b.size") >= F.col("a.size") * F.lit(similarity) - 1e-9)
     # each word that only one set has changes one bit
     apart = F.bit_count(F.col("a.odd0").bitwiseXOR(F.col("b.odd0"))) + F.bit_count(F.col("a.odd1").bitwiseXOR(F.col("b.odd1")))
-    return (smaller >= larger * F.lit(similarity) - 1e-9) & (apart <= F.col("a.size") + F.col("b.size") - 2 * _shared(similarity))
-
-
-def _may_match(similarity: float) -> Column:
-    """Whether entries ``a`` and ``b`` share a word that leaves their sets a chance to be similar."""
     reachable = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    return (F.col("a.word") == F.col("b.word")) & (reachable >= _shared(similarity)) & _alike(similarity)
+    return ((F.col("a.word") == F.col("b.word")) & close & (apart <= F.col("a.size") + F.col("b.size") - 2 * _shared(similarity))
+            & (reachable >= _shared(similarity)))
 
 
 def _met(sets: DataFrame, similarity: float) -> DataFrame:
-    """The sets that share a key with another set and may be similar to it."""
-    key = F.col("rare").cast("array<bigint>")
-    if _prefix(similarity)[0] == 2:
-        rest = F.size("rare") - 1
-        key = F.zip_with(F.slice(key, 1, rest), F.slice(key, 2, rest), lambda x, y: F.shiftleft(x, 32).bitwiseOR(y))
-    keys = sets.filter(F.size("rare") > 0).select("set", "size", F.explode(key).alias("key"))
-    # most keys belong to one set, or to sets of other sizes; if any set is close enough in size, so is the next smaller or larger one
-    by_size = Window.partitionBy("key").orderBy("size")
-    close = ((F.lag("size").over(by_size) >= F.col("size") * F.lit(similarity) - 1e-9)
-             | (F.col("size") >= F.lead("size").over(by_size) * F.lit(similarity) - 1e-9))
-    common = stored(keys.withColumn("close", close).filter("close").select("key", "set"), "shared-keys")
-    entries = stored(common.join(sets.select("set", "size", "odd0", "odd1"), "set"), "shared-entries")
-    return entries.alias("a").join(entries.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.set") != F.col("b.set")) & _alike(similarity),
-                                   "left_semi").select("set").distinct()
+    """The sets that share one of their first words with another set and may be similar to it."""
+    entries = sets.select("set", "size", "odd0", "odd1", F.posexplode("rare").alias("at", "word"))
+    return (entries.alias("a").join(entries.alias("b"), _may_match(similarity) & (F.col("a.set") != F.col("b.set")), "left_semi")
+            .select("set").distinct())
 
 
 def _resembling(entries: DataFrame, earlier: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
@@ -152,14 +126,14 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                    .select("doc_id", "line_no", "s.set", "s.size", "s.rare", "s.odd0", "s.odd1"), "lines")
     # equal sets are compared once, by the first line that has them
     sets = stored(lines.groupBy("set").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), *[F.first(c).alias(c) for c in ("size", "rare", "odd0", "odd1")]), "line-sets")
-    met = _met(sets, similarity)
+    # stored by itself, so that its shuffle is gone before the sets are shuffled again
+    met = stored(_met(sets, similarity), "met-sets")
     # only sets that met another go on, with their words from the first line that has them
     # (stored, so that Spark knows its size and need not shuffle the texts if it is small)
     wanted = stored(sets.join(met, "set").groupBy("first.doc_id").agg(F.collect_list(F.struct("set", "first", "size", "odd0", "odd1", "rare")).alias("wanted")), "met-lines")
-    found = let(F.split("text", "\n"), lambda x: F.transform("wanted", lambda w: w.withField("words", F.array_distinct(_words(x[w["first"]["line_no"]])))))
+    found = let(F.split("text", "\n"), lambda x: F.transform("wanted", lambda w: w.withField("words", _hashes(x[w["first"]["line_no"]]))))
     few = stored(docs.join(wanted, "doc_id").select(F.explode(found).alias("w")).select("w.*"), "line-words")
-    first = F.floor(F.col("size") * F.lit(1 - similarity) + 1e-9).cast("int") + 1
-    entries = few.select("set", "first", "size", "odd0", "odd1", F.posexplode(F.slice("rare", 1, first)).alias("at", "word"))
+    entries = few.select("set", "first", "size", "odd0", "odd1", F.posexplode("rare").alias("at", "word"))
     # variants of one line all meet each other, but most resemble the earliest of them: comparing with that one settles them
     heads = entries.groupBy("word").agg(F.min(F.struct("first", "set", "size", "odd0", "odd1", "at")).alias("h")).select("word", "h.*")
     late = stored(_resembling(entries, heads, few, similarity), "late-lines")
